@@ -9,9 +9,8 @@ storage root (see `shopstar.sources.store`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopstar.operators import analytics, dashboard, kpi, model, profiling, quality, staging
+from shopstar.operators import analytics, approx, dashboard, kpi, learning, profiling, quality
 from shopstar.plans.shop import Shop
 from shopstar.sources.raw import RAW_TABLES
 
@@ -156,10 +155,6 @@ def check_review_score_range(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_review_score_range(Shop(spark, root).fact)
 
 
-def qa_results_of(shop: Shop) -> DataFrame:
-    return quality.qa_results(shop.fact, shop.dim_date, shop.dim_customer, shop.dim_product, shop.dim_seller)
-
-
 # --------------------------------------------------------------------- KPIs
 
 
@@ -257,3 +252,48 @@ def seller_rank_by_state(spark: SparkSession, root: str) -> DataFrame:
 def category_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return analytics.category_revenue_yoy(shop.fact, shop.dim_product)
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return approx.approx_distinct_buyers_by_month(shop.orders, shop.customers)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return approx.approx_delivery_days_quantiles(shop.distinct_orders, shop.customers)
+
+
+def approx_top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitter_products(Shop(spark, root).fact)
+
+
+def approx_cohort_activity(spark: SparkSession, root: str, max_month: int = 12) -> DataFrame:
+    return approx.approx_cohort_activity(Shop(spark, root).fact, max_month)
+
+
+# ----------------------------------------------------------------- models
+
+
+def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return learning.delivery_days_model(
+        shop.distinct_orders, shop.items, shop.customers, shop.sellers, shop.products
+    )
+
+
+def low_review_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return learning.low_review_risk_model(shop.reviews, shop.orders, shop.items)
+
+
+def review_text_low_score_model(spark: SparkSession, root: str) -> DataFrame:
+    return learning.review_text_low_score_model(Shop(spark, root).raw("order_reviews"))
+
+
+def buyer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return learning.buyer_rfm_segments(shop.distinct_orders, shop.customers, shop.payment_rollup)

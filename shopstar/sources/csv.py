@@ -44,10 +44,10 @@ def read_csv_all_text(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
-        .option("emptyValue", None)
         .csv(paths)
     )
-    return df.select(*[F.col(f"`{c}`") for c in columns])
+    # A quoted empty field ("") reads as an empty string; treat it as NULL too.
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
 def read_raw_csv(spark: SparkSession, path: str | list[str], table: str, multiline: bool = True) -> DataFrame:

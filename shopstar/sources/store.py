@@ -55,23 +55,13 @@ def new_version_path(spark: SparkSession, layer: str, name: str, root: str | Non
     return f"{base}/{_check(layer)}/{_check(name)}/v-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, layer: str, name: str, path: str) -> DataFrame:
-    """Point `<layer>.<name>` at the complete table stored at `path`.
-
-    Dropping the previous entry removes only catalog metadata: every entry is
-    external (it has an explicit location), so no data is deleted.
-    """
-    ensure_layer(spark, layer)
+def _drop_entry(spark: SparkSession, layer: str, name: str) -> None:
+    """Remove the catalog entry `<layer>.<name>` if present. Entries made here
+    are external (explicit location), so this drops metadata only."""
     qualified = f"{_check(layer)}.{_check(name)}"
     if spark.catalog.tableExists(qualified):
-        if _is_view(spark, layer, name):
-            spark.sql(f"DROP VIEW {qualified}")
-        else:
-            spark.sql(f"DROP TABLE {qualified}")
-    spark.catalog.createTable(qualified, path=path, source="parquet")
-    if spark.table(qualified).schema != spark.read.parquet(path).schema:
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    return spark.table(qualified)
+        kind = "VIEW" if _is_view(spark, layer, name) else "TABLE"
+        spark.sql(f"DROP {kind} {qualified}")
 
 
 def _is_view(spark: SparkSession, layer: str, name: str) -> bool:
@@ -81,41 +71,39 @@ def _is_view(spark: SparkSession, layer: str, name: str) -> bool:
     return False
 
 
-def replace_table(
-    df: DataFrame,
-    layer: str,
-    name: str,
-    root: str | None = None,
-    partition_by: list[str] | None = None,
+def publish_path(spark: SparkSession, layer: str, name: str, path: str) -> DataFrame:
+    """Point `<layer>.<name>` at the complete table stored at `path`."""
+    ensure_layer(spark, layer)
+    _drop_entry(spark, layer, name)
+    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    return spark.table(f"{layer}.{name}")
+
+
+def publish_partitioned(
+    spark: SparkSession, layer: str, name: str, path: str, partition_cols: list[str]
 ) -> DataFrame:
+    """Point `<layer>.<name>` at a Hive-style partitioned Parquet folder,
+    declaring its partition columns so that filters on them prune folders."""
+    ensure_layer(spark, layer)
+    _drop_entry(spark, layer, name)
+    cols = ", ".join(f"`{_check(c)}`" for c in partition_cols)
+    fields = spark.read.parquet(path).schema.fields
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(
+        f"CREATE TABLE {layer}.{name} ({ddl}) USING parquet PARTITIONED BY ({cols}) LOCATION '{path}'"
+    )
+    spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
+    return spark.table(f"{layer}.{name}")
+
+
+def replace_table(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
     """Store `df` as `<layer>.<name>`, replacing any earlier content, and return
     the table read back by name. The layer is created if missing."""
     spark = df.sparkSession
     ensure_layer(spark, layer, root)
     path = new_version_path(spark, layer, name, root)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    qualified = f"{layer}.{name}"
-    if spark.catalog.tableExists(qualified):
-        if _is_view(spark, layer, name):
-            spark.sql(f"DROP VIEW {qualified}")
-        else:
-            spark.sql(f"DROP TABLE {qualified}")
-    if partition_by:
-        cols = ", ".join(partition_by)
-        schema_ddl = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields
-        )
-        spark.sql(
-            f"CREATE TABLE {qualified} ({schema_ddl}) USING parquet "
-            f"PARTITIONED BY ({cols}) LOCATION '{path}'"
-        )
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    else:
-        spark.catalog.createTable(qualified, path=path, source="parquet")
-    return spark.table(qualified)
+    df.write.mode("errorifexists").parquet(path)
+    return publish_path(spark, layer, name, path)
 
 
 def table_location(spark: SparkSession, layer: str, name: str) -> str:
