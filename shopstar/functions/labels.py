@@ -44,10 +44,22 @@ def elapsed_days(later: Column, earlier: Column) -> Column:
     return seconds.cast("double") / F.lit(86400.0)
 
 
+def exact_money(c: Column) -> Column:
+    """Money as DECIMAL(38,10): sums of it are exact and independent of the
+    order in which partial sums are combined, unlike double sums."""
+    return c.cast("decimal(38,10)")
+
+
+def elapsed_micros(later: Column, earlier: Column) -> Column:
+    """Whole microseconds between two zone-less timestamps, as an exact decimal."""
+    seconds = (later - earlier).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("decimal(38,0)")
+
+
 def round_half_away(c: Column, digits: int = 2) -> Column:
-    """Round a double to `digits` places, halves away from zero. Spark rounds
-    the shortest decimal text of the double, so 1.005 gives 1.01."""
-    return F.round(c, digits)
+    """Round to `digits` places, halves away from zero, returned as a double.
+    Pass an exact decimal to round true halves (410.795 -> 410.80)."""
+    return F.round(c, digits).cast("double")
 
 
 def null_count(c: Column) -> Column:

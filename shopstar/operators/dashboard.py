@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions.labels import elapsed_days, month_start, round_half_away
+from shopstar.functions.labels import elapsed_days, elapsed_micros, exact_money, month_start, round_half_away
 from shopstar.operators.kpi import _top_labels, cohort_offsets
 
 
@@ -36,11 +36,15 @@ def state_totals(
     zero), by revenue descending (NULL last) then state.
 
     Each order counts once; orders with a NULL or unknown customer drop.
-    Revenue is the order-level payment total, so it is additive.
+    Revenue is the order-level payment total, so it is additive. Money and
+    durations are summed exactly (decimal money, integer microseconds) so
+    that rounding sees true halves whatever the order of partial sums.
     """
-    o = delivery_days(distinct_orders.select(
-        "order_id", "customer_id", "order_purchase_ts", "order_delivered_customer_ts"
-    ))
+    delivered, bought = F.col("order_delivered_customer_ts"), F.col("order_purchase_ts")
+    o = distinct_orders.select(
+        "order_id", "customer_id",
+        F.when(delivered >= bought, elapsed_micros(delivered, bought)).alias("_us"),
+    )
     c = unique_customers(customers).select("customer_id", "customer_unique_id", "customer_state")
     pay = payment_rollup.select("order_id", "payment_total")
     per_state = (
@@ -48,19 +52,21 @@ def state_totals(
         .join(pay, "order_id", "left")
         .groupBy("customer_state")
         .agg(
-            F.sum("payment_total").alias("_revenue"),
+            F.sum(exact_money(F.col("payment_total"))).alias("_revenue"),
             F.count(F.lit(1)).alias("orders"),
             F.count_distinct("customer_unique_id").alias("customers"),
-            F.avg("days").alias("_days"),
+            F.sum("_us").alias("_us"),
+            F.count("_us").alias("_timed"),
         )
     )
+    days = F.col("_us") / F.col("_timed").cast("decimal(20,0)") / F.lit(86_400_000_000).cast("decimal(12,0)")
     return per_state.select(
         "customer_state",
         round_half_away(F.col("_revenue")).alias("revenue"),
         "orders",
         "customers",
-        round_half_away(F.try_divide(F.col("_revenue"), F.col("orders"))).alias("aov"),
-        round_half_away(F.col("_days")).alias("delivery_days"),
+        round_half_away(F.col("_revenue") / F.col("orders").cast("decimal(20,0)")).alias("aov"),
+        round_half_away(F.when(F.col("_timed") > 0, days)).alias("delivery_days"),
     ).orderBy(F.desc_nulls_last("revenue"), F.asc("customer_state"))
 
 

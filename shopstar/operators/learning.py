@@ -45,14 +45,21 @@ def order_purchase_features(
 ) -> DataFrame:
     """Per order, only what is known at purchase: calendar parts of the
     purchase time, the customer's state, and totals over its lines (items,
-    price, freight, weight, sellers, the sellers' states)."""
+    price, freight, weight, sellers, the sellers' states, and the lead time
+    from purchase to the lines' shipping limit, which the seller commits to
+    when the order is placed)."""
     prod = products.dropDuplicates(["product_id"]).select("product_id", "product_weight_g")
     sell = sellers.select("seller_id", "seller_state")
+    bought = distinct_orders.select("order_id", F.col("order_purchase_ts").alias("_bought"))
+    lead = elapsed_days(F.col("shipping_limit_ts"), F.col("_bought"))
     lines = (
-        items.join(prod, "product_id", "left")
+        items.join(bought, "order_id")
+        .join(prod, "product_id", "left")
         .join(sell, "seller_id", "left")
         .groupBy("order_id")
         .agg(
+            F.max(lead).alias("max_ship_lead"),
+            F.min(lead).alias("min_ship_lead"),
             F.count(F.lit(1)).alias("n_items"),
             F.sum("price").alias("total_price"),
             F.sum("freight_value").alias("total_freight"),
@@ -81,6 +88,8 @@ def order_purchase_features(
             F.coalesce(F.col("total_freight"), F.lit(0.0)).alias("total_freight"),
             F.coalesce(F.col("total_weight"), F.lit(0)).cast("double").alias("total_weight"),
             F.coalesce(F.col("n_sellers"), F.lit(0)).cast("double").alias("n_sellers"),
+            F.coalesce(F.col("max_ship_lead"), F.lit(-1.0)).alias("max_ship_lead"),
+            F.coalesce(F.col("min_ship_lead"), F.lit(-1.0)).alias("min_ship_lead"),
         )
     )
 
@@ -95,14 +104,22 @@ def delivery_days_model(
 ) -> DataFrame:
     """Predict delivery days of held-out orders from purchase-time facts.
 
-    A gradient-boosted tree regressor with absolute loss (it targets the
-    conditional median, the best predictor under mean absolute error), on
-    indexed customer/seller states and numeric order features.
+    The model learns the time from the latest shipping limit of the order's
+    lines to delivery, and the prediction adds back the purchase-to-limit
+    lead time. Anchoring on the shipping limit keeps predictions sensible when
+    a purchase time carries a wrong year, which would otherwise dominate the
+    error. A gradient-boosted tree regressor with absolute loss targets the
+    conditional median, the best predictor under mean absolute error.
     """
     feats = order_purchase_features(distinct_orders, items, customers, sellers, products)
-    labelled = delivery_days(feats).where(F.col("days").isNotNull()).withColumnRenamed("days", "label")
+    base = F.when(F.col("max_ship_lead") >= 0, F.col("max_ship_lead")).otherwise(F.lit(0.0))
+    labelled = (
+        delivery_days(feats).where(F.col("days").isNotNull())
+        .withColumn("base", base)
+        .withColumn("label", F.col("days") - F.col("base"))
+    )
     numeric = ["purchase_month", "purchase_dow", "purchase_hour", "same_state", "n_items",
-               "total_price", "total_freight", "total_weight", "n_sellers"]
+               "total_price", "total_freight", "total_weight", "n_sellers", "max_ship_lead", "min_ship_lead"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["customer_state", "seller_state"], outputCols=["cs_idx", "ss_idx"],
                       handleInvalid="keep"),
@@ -112,7 +129,9 @@ def delivery_days_model(
     train = labelled.where(~is_held_out("order_id"))
     test = labelled.where(is_held_out("order_id"))
     fitted = pipeline.fit(train)
-    return fitted.transform(test).select("order_id", F.col("prediction").alias("predicted_days"))
+    return fitted.transform(test).select(
+        "order_id", (F.col("base") + F.col("prediction")).alias("predicted_days")
+    )
 
 
 # ------------------------------------------------------ low review (facts)
