@@ -95,5 +95,6 @@ def approx_cohort_activity(fact: DataFrame, max_month: int = 12, customer_col: s
         .where(F.col("month_offset").between(0, max_month))
         .groupBy(F.date_format("cohort", "yyyy-MM").alias("cohort_ym"), "month_offset")
         .agg(F.approx_count_distinct("_who", DISTINCT_RSD).cast("double").alias("active_customers_estimate"))
+        .coalesce(1)
         .orderBy("cohort_ym", "month_offset")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.labels import elapsed_days, elapsed_micros, exact_money, month_start, round_half_away
-from shopstar.operators.kpi import _top_labels, cohort_offsets
+from shopstar.operators.kpi import _top_labels, cohort_offsets, sorted_small
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
@@ -60,14 +60,15 @@ def state_totals(
         )
     )
     days = F.col("_us") / F.col("_timed").cast("decimal(20,0)") / F.lit(86_400_000_000).cast("decimal(12,0)")
-    return per_state.select(
+    totals = per_state.select(
         "customer_state",
         round_half_away(F.col("_revenue")).alias("revenue"),
         "orders",
         "customers",
         round_half_away(F.col("_revenue") / F.col("orders").cast("decimal(20,0)")).alias("aov"),
         round_half_away(F.when(F.col("_timed") > 0, days)).alias("delivery_days"),
-    ).orderBy(F.desc_nulls_last("revenue"), F.asc("customer_state"))
+    )
+    return sorted_small(totals, F.desc_nulls_last("revenue"), F.asc("customer_state"))
 
 
 def delivery_histogram(
@@ -84,15 +85,12 @@ def delivery_histogram(
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     all_bins = spark.range(bins).select(F.col("id").alias("bin"))
-    return (
-        all_bins.join(counted, "bin", "left")
-        .select(
-            (F.col("bin") * width).cast("double").alias("bin_start"),
-            ((F.col("bin") + 1) * width).cast("double").alias("bin_end"),
-            F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-        )
-        .orderBy("bin_start")
+    hist = all_bins.join(F.broadcast(counted), "bin", "left").select(
+        (F.col("bin") * width).cast("double").alias("bin_start"),
+        ((F.col("bin") + 1) * width).cast("double").alias("bin_end"),
+        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
     )
+    return sorted_small(hist, "bin_start")
 
 
 def person_cohort_counts(

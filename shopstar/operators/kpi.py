@@ -25,28 +25,35 @@ def additive_revenue() -> Column:
     return F.col("item_price") + F.col("freight_value")
 
 
+def sorted_small(df: DataFrame, *cols) -> DataFrame:
+    """Globally sort a result whose size is bounded by the calendar or a
+    fixed cut (months, bins, states, a top-N). One partition holds it, so the
+    sort needs no range-partitioning pass and no sampling job."""
+    return df.coalesce(1).orderBy(*cols)
+
+
 def year_month_rollup(fact: DataFrame, dim_date: DataFrame, year: int = 2020) -> DataFrame:
     """Item count and summed payment per month of one year (the benchmark query).
 
-    The year is applied twice: as a date range on the fact, which reaches the
-    Parquet scan as a pushed filter (and prunes year partitions and row groups
-    of a laid-out fact), and on the calendar. The fact is reduced to one row
-    per purchase day before it meets the calendar, so the join and the final
-    grouping handle at most 366 rows whatever the data volume.
+    The year is applied to the fact as a date range, which reaches the Parquet
+    scan as a pushed filter (skipping row groups of a date-ordered layout),
+    and, when the fact carries a `purchase_year` partition column, as a
+    partition filter that skips other years' folders entirely. The calendar
+    is cut to that year, at most 366 rows whatever the data volume, so it is
+    broadcast and the fact is aggregated map-side without being shuffled.
     """
     lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    daily = (
-        fact.where(F.col("purchase_date_key").between(F.lit(lo), F.lit(hi)))
-        .groupBy("purchase_date_key")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("payment_total").alias("_rev"))
-    )
-    d = dim_date.where(F.col("year") == year).select("date_key", "year", "month")
-    return (
-        daily.join(d, daily["purchase_date_key"] == d["date_key"])
+    in_year = F.col("purchase_date_key").between(F.lit(lo), F.lit(hi))
+    if "purchase_year" in fact.columns:
+        in_year = (F.col("purchase_year") == year) & in_year
+    f = fact.where(in_year).select("purchase_date_key", "payment_total")
+    d = F.broadcast(dim_date.where(F.col("year") == year).select("date_key", "year", "month"))
+    totals = (
+        f.join(d, f["purchase_date_key"] == d["date_key"])
         .groupBy("year", "month")
-        .agg(F.sum("_n").alias("order_items"), F.sum("_rev").alias("revenue"))
-        .orderBy("year", "month")
+        .agg(F.count(F.lit(1)).alias("order_items"), F.sum("payment_total").alias("revenue"))
     )
+    return sorted_small(totals, "year", "month")
 
 
 def revenue_by_month(
@@ -69,12 +76,12 @@ def revenue_by_month(
         .agg(F.sum(rev.cast("double")).alias("_rev"))
     )
     cal = dim_date.select(F.col(calendar_date_col).cast("date").alias("_cal_day")).distinct()
-    return (
+    monthly = (
         daily.join(cal, daily["_day"] == cal["_cal_day"])
         .groupBy(month_start(F.col("_day")).alias("month_start"))
         .agg(F.sum("_rev").alias("revenue"))
-        .orderBy("month_start")
     )
+    return sorted_small(monthly, "month_start")
 
 
 def revenue_rolling_3m(monthly: DataFrame) -> DataFrame:
@@ -85,7 +92,7 @@ def revenue_rolling_3m(monthly: DataFrame) -> DataFrame:
     month, so its single partition is bounded by the calendar.
     """
     w = Window.orderBy("month_start").rowsBetween(-2, 0)
-    return monthly.withColumn("rev_roll3", F.avg("revenue").over(w)).orderBy("month_start")
+    return sorted_small(monthly.withColumn("rev_roll3", F.avg("revenue").over(w)), "month_start")
 
 
 def _top_labels(
@@ -177,12 +184,12 @@ def cohort_activity(
         .select(F.col(customer_col).alias("_who"), month_start(F.col("purchase_date_key")).alias("month"))
         .distinct()
     )
-    return (
+    counts = (
         cohort_offsets(active, "_who", max_month)
         .groupBy(F.date_format("cohort", "yyyy-MM").alias("cohort_ym"), "month_offset")
         .agg(F.count(F.lit(1)).alias("active_customers"))
-        .orderBy("cohort_ym", "month_offset")
     )
+    return sorted_small(counts, "cohort_ym", "month_offset")
 
 
 def cohort_pivot(activity: DataFrame, max_month: int = 12) -> DataFrame:
@@ -199,7 +206,7 @@ def cohort_pivot(activity: DataFrame, max_month: int = 12) -> DataFrame:
         .agg(F.sum("active_customers"))
     )
     cols = [F.coalesce(F.col(str(j)), F.lit(0)).cast("long").alias(str(j)) for j in offsets]
-    return grid.select("cohort_ym", *cols).orderBy("cohort_ym")
+    return sorted_small(grid.select("cohort_ym", *cols), "cohort_ym")
 
 
 # ---------------------------------------------------------------- resolvers

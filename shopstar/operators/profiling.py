@@ -25,7 +25,7 @@ def staging_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("table_name")
+    return out.coalesce(1).orderBy("table_name")
 
 
 def timestamp_parse_profile(typed_orders: DataFrame, label: str = "orders") -> DataFrame:

@@ -127,7 +127,7 @@ def qa_results(
 def qa_report(results: DataFrame) -> DataFrame:
     """Results with PASS/FAIL; PASS first, then failures descending, then name."""
     status = F.when(F.col("failing_rows") == 0, "PASS").otherwise("FAIL")
-    return results.select("test_name", "failing_rows", status.alias("status")).orderBy(
+    return results.select("test_name", "failing_rows", status.alias("status")).coalesce(1).orderBy(
         F.desc("status"), F.desc("failing_rows"), F.asc("test_name")
     )
 

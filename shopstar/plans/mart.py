@@ -264,6 +264,9 @@ def write_fact_layout(fact: DataFrame, layer: str = MART, name: str = "fact_orde
     within its files, with Parquet bloom filters on the customer, product and
     seller keys, and return it read back (same rows and columns as `fact`).
 
+    The returned table keeps the `purchase_year` partition column, so that
+    queries can filter on it and skip whole years.
+
     Range partitioning on (date, order id) gives tasks of even size even when
     one day or one year holds much of the data; sorting within each task makes
     row-group min/max statistics on the date tight, so a date-range filter
@@ -282,14 +285,13 @@ def write_fact_layout(fact: DataFrame, layer: str = MART, name: str = "fact_orde
     for c in BLOOM_COLUMNS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
-    store.publish_partitioned(spark, layer, name, path, [LAYOUT_PARTITION])
-    stored = spark.table(f"{layer}.{name}")
-    return stored.select(*model.FACT_COLUMNS)
+    return store.publish_partitioned(spark, layer, name, path, [LAYOUT_PARTITION])
 
 
 def fact_layout(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The fact rewritten in the skip-friendly layout and read back."""
-    return write_fact_layout(Shop(spark, raw_root).fact)
+    """The fact rewritten in the skip-friendly layout and read back, with the
+    fact's own columns."""
+    return write_fact_layout(Shop(spark, raw_root).fact).select(*model.FACT_COLUMNS)
 
 
 def benchmark_rollup_with_layout(spark: SparkSession, raw_root: str, year: int = 2020) -> DataFrame:
