@@ -1,4 +1,4 @@
-"""Size-checked broadcast and skew-safe top-k helpers."""
+"""Skew-safe top-k per group."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by `broadcast_if_small`.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint `df` for broadcast only after counting that it has at most
-    `max_rows` rows; otherwise return it unchanged so the join falls back to
-    a shuffle join (sort-merge, with adaptive skew handling).
-
-    The check runs a bounded job (`limit(max_rows + 1).count()`), so a side
-    that turns out large is never materialised on the driver.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def top_k_per_group(
     df: DataFrame,

@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.operators import dashboard, kpi, model, profiling, quality, staging
@@ -304,6 +304,37 @@ def benchmark_rollup_with_layout(spark: SparkSession, raw_root: str, year: int =
 
 # ------------------------------------------------------ incremental merge
 
+MERGE_BUCKET = "order_bucket"
+MERGE_BUCKETS_PROPERTY = "merge_buckets"
+
+
+def order_bucket(buckets: int) -> Column:
+    """Hash bucket of the order id: all rows of an order share a bucket."""
+    return F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
+
+
+def _write_bucketed(df: DataFrame, path: str) -> None:
+    # Range partitioning on (bucket, order, item) keeps each task to a few
+    # buckets (few files) and splits a hot order across tasks by item.
+    (
+        df.repartitionByRange(MERGE_BUCKET, "order_id", "order_item_id")
+        .write.mode("errorifexists")
+        .partitionBy(MERGE_BUCKET)
+        .parquet(path)
+    )
+
+
+def store_mergeable_fact(fact: DataFrame, layer: str = MART, name: str = "fact_order_item",
+                         buckets: int = 64) -> DataFrame:
+    """Store the fact partitioned by a hash bucket of order id, so later
+    merges rewrite only the buckets their rows fall into."""
+    spark = fact.sparkSession
+    path = store.new_version_path(spark, layer, name)
+    _write_bucketed(fact.withColumn(MERGE_BUCKET, order_bucket(buckets)), path)
+    table = store.publish_partitioned(spark, layer, name, path, [MERGE_BUCKET])
+    spark.sql(f"ALTER TABLE {layer}.{name} SET TBLPROPERTIES ('{MERGE_BUCKETS_PROPERTY}' = '{buckets}')")
+    return table
+
 
 def merge_into_fact(
     spark: SparkSession,
@@ -312,23 +343,46 @@ def merge_into_fact(
     name: str = "fact_order_item",
     keys: tuple[str, ...] = ("order_id", "order_item_id"),
 ) -> DataFrame:
-    """Upsert `updates` into the stored fact by key: every stored row whose key
-    appears in `updates` is replaced by the rows `updates` has for it, and new
-    keys are added. Repeating the same merge changes nothing.
-
-    The stored fact is anti-joined with the distinct update keys (a shuffle
-    of the key columns only on the update side) and the result is published
-    as a new version, so readers of the previous version are undisturbed.
+    """Upsert `updates` into a fact stored by `store_mergeable_fact`: every
+    stored row whose key appears in `updates` is replaced by the rows
+    `updates` has for it, and new keys are added.
+
+    Only the order buckets that the updates touch are read and rewritten
+    (copy-on-write at partition level): the merged rows of those buckets go
+    to a new folder and the catalog's partitions are pointed at it, so the
+    cost follows the size of the batch and the buckets it touches, not the
+    whole fact. Merging the same batch again, or again after a failure at
+    any point, gives the same table, because each touched bucket is always
+    rebuilt as (stored rows without the batch's keys) + (batch rows).
     """
-    current = spark.table(f"{layer}.{name}")
-    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+    qualified = f"{layer}.{name}"
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+    buckets = int(props[MERGE_BUCKETS_PROPERTY])
+    current = spark.table(qualified)
+    upd = updates.select(*[c for c in current.columns if c != MERGE_BUCKET]).withColumn(
+        MERGE_BUCKET, order_bucket(buckets)
+    )
+    # At most `buckets` small integers reach the driver.
+    touched = sorted(r[0] for r in upd.select(MERGE_BUCKET).distinct().collect())
+    if not touched:
+        return current
+    upd_keys = upd.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
         c = current[k].eqNullSafe(upd_keys[f"_u_{k}"])
         cond = c if cond is None else cond & c
-    kept = current.join(upd_keys, cond, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    return store.replace_table(merged, layer, name)
+    kept = current.where(F.col(MERGE_BUCKET).isin(touched)).join(upd_keys, cond, "left_anti")
+    path = store.new_version_path(spark, layer, name)
+    _write_bucketed(kept.unionByName(upd), path)
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+    for b in touched:
+        spec, location = f"{MERGE_BUCKET}={b}", f"{path}/{MERGE_BUCKET}={b}"
+        if spec in existing:
+            spark.sql(f"ALTER TABLE {qualified} PARTITION ({MERGE_BUCKET} = {b}) SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({MERGE_BUCKET} = {b}) LOCATION '{location}'")
+    spark.catalog.refreshTable(qualified)
+    return spark.table(qualified)
 
 
 def fact_from_batch(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:

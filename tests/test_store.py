@@ -51,11 +51,42 @@ def test_merge_into_fact_is_idempotent_and_equals_full_build(spark, sf0001):
     o1, o2 = shop.orders.where(first), shop.orders.where(~first)
     ids1 = o1.select("order_id").distinct()
     i1, i2 = shop.items.join(ids1, "order_id", "left_semi"), shop.items.join(ids1, "order_id", "left_anti")
-    store.replace_table(mart.fact_from_batch(o1, i1, shop.payments, shop.reviews), "mart", "fact_merge_test")
+    mart.store_mergeable_fact(mart.fact_from_batch(o1, i1, shop.payments, shop.reviews),
+                              name="fact_merge_test", buckets=8)
+    before = {r[0] for r in spark.sql("SHOW PARTITIONS mart.fact_merge_test").collect()}
     batch2 = mart.fact_from_batch(o2, i2, shop.payments, shop.reviews)
-    once = multiset(mart.merge_into_fact(spark, batch2, name="fact_merge_test"))
-    twice = multiset(mart.merge_into_fact(spark, batch2, name="fact_merge_test"))
+    cols = shop.fact.columns
+    once = multiset(mart.merge_into_fact(spark, batch2, name="fact_merge_test").select(*cols))
+    twice = multiset(mart.merge_into_fact(spark, batch2, name="fact_merge_test").select(*cols))
     assert once == twice == multiset(shop.fact)
+    after = {r[0] for r in spark.sql("SHOW PARTITIONS mart.fact_merge_test").collect()}
+    assert before <= after
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf0001):
+    shop = Shop(spark, sf0001)
+    fact = shop.fact
+    mart.store_mergeable_fact(fact, name="fact_bucket_test", buckets=16)
+    one_order = fact.select("order_id").first()[0]
+    update = fact.where(F.col("order_id") == one_order).withColumn("order_status", F.lit("updated"))
+    before = version_by_bucket(spark.table("mart.fact_bucket_test"))
+    merged = mart.merge_into_fact(spark, update, name="fact_bucket_test")
+    assert merged.where(F.col("order_status") == "updated").count() == update.count()
+    assert merged.count() == fact.count()
+    after = version_by_bucket(merged)
+    changed = {b for b in before if before[b] != after[b]}
+    touched = {r.order_bucket for r in merged.where(F.col("order_id") == one_order).select("order_bucket").collect()}
+    assert changed == touched and len(touched) == 1
+
+
+def version_by_bucket(df):
+    """Version folder each bucket's rows are read from."""
+    folder = F.regexp_extract(F.input_file_name(), r"/(v-[0-9a-f]+)/", 1)
+    pairs = df.select("order_bucket", folder.alias("folder")).distinct().collect()
+    out = {}
+    for bucket, name in pairs:
+        out.setdefault(bucket, set()).add(name)
+    return out
 
 
 def test_json_document_keeps_nulls_and_order(spark, tmp_path):
