@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.functions.labels import category_label, month_start
+from shopstar.functions.labels import category_label, elapsed_days, month_start
 from shopstar.functions.sizing import top_k_per_group
 from shopstar.operators.dashboard import unique_customers
 
@@ -184,3 +184,82 @@ def category_revenue_yoy(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
         F.col("revenue") / F.col("prev_revenue") - 1,
     )
     return out.select("category", F.col("year").cast("int").alias("year"), "revenue", "prev_revenue", growth.alias("growth"))
+
+
+def delivery_route_times(
+    distinct_orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Per shipping route (seller state, customer state): delivered orders,
+    mean delivery days and the share delivered after the estimate.
+
+    An order counts once per route it uses (an order with sellers in two
+    states counts on both routes). Only orders with both purchase and
+    delivery times, delivered not before purchase, count; the late share is
+    taken over those that also have an estimate. Order-to-state pairs are made
+    distinct before the join, so a route is never multiplied by item count.
+    """
+    delivered, bought, estimated = (
+        F.col("order_delivered_customer_ts"), F.col("order_purchase_ts"), F.col("order_estimated_delivery_ts")
+    )
+    days = elapsed_days(delivered, bought)
+    timed = distinct_orders.where(days >= 0).select(
+        "order_id", "customer_id", days.alias("days"),
+        F.when(estimated.isNotNull(), F.when(delivered > estimated, 1.0).otherwise(0.0)).alias("late"),
+    )
+    c = unique_customers(customers).select("customer_id", "customer_state")
+    routes = (
+        items.select("order_id", "seller_id")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    return (
+        timed.join(c, "customer_id")
+        .join(routes, "order_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg("days").alias("avg_delivery_days"),
+            F.avg("late").alias("late_share"),
+        )
+    )
+
+
+def review_response_times(reviews: DataFrame) -> DataFrame:
+    """Per month of review creation: review rows, rows with an answer time,
+    and mean hours from creation to answer (answers not before creation)."""
+    created, answered = F.col("review_creation_ts"), F.col("review_answer_ts")
+    hours = elapsed_days(answered, created) * 24.0
+    return (
+        reviews.where(created.isNotNull())
+        .groupBy(month_start(created).alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count(answered).alias("answered"),
+            F.avg(F.when(hours >= 0, hours)).alias("mean_answer_hours"),
+        )
+    )
+
+
+def repeat_buyer_rate(orders: DataFrame, customers: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per first-purchase month of people (customer_unique_id): people, people
+    with a later order within `window_days` of their first purchase, and the
+    share. Each person's first purchase time is a per-person minimum
+    (combined map-side); the later-order test is a join on the person."""
+    c = unique_customers(customers).select("customer_id", "customer_unique_id")
+    person_orders = (
+        orders.where(F.col("order_purchase_ts").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_ts")
+        .distinct()
+        .join(c, "customer_id")
+        .select(F.col("customer_unique_id").alias("_who"), F.col("order_purchase_ts").alias("_ts"))
+    )
+    first = person_orders.groupBy("_who").agg(F.min("_ts").alias("_first"))
+    horizon = F.col("_first") + F.expr(f"INTERVAL {int(window_days)} DAYS")
+    again = F.when((F.col("_ts") > F.col("_first")) & (F.col("_ts") <= horizon), 1).otherwise(0)
+    per_person = person_orders.join(first, "_who").groupBy("_who", "_first").agg(F.max(again).alias("_again"))
+    return (
+        per_person.groupBy(month_start(F.col("_first")).alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("people"), F.sum("_again").cast("long").alias("repeat_buyers"))
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("people"))
+    )

@@ -16,9 +16,10 @@ from shopstar.operators.kpi import _top_labels, cohort_offsets, sorted_small
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer_id (repeated customer rows are identical copies),
-    so joining orders to customers never multiplies an order."""
-    return customers.dropDuplicates(["customer_id"])
+    """One row per customer_id, so joining orders to customers never
+    multiplies an order. Rows sharing a customer id are identical copies in
+    these exports, so a whole-row hash `distinct` suffices."""
+    return customers.distinct()
 
 
 def delivery_days(orders: DataFrame) -> DataFrame:

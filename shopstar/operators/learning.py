@@ -48,7 +48,7 @@ def order_purchase_features(
     price, freight, weight, sellers, the sellers' states, and the lead time
     from purchase to the lines' shipping limit, which the seller commits to
     when the order is placed)."""
-    prod = products.dropDuplicates(["product_id"]).select("product_id", "product_weight_g")
+    prod = products.select("product_id", "product_weight_g").distinct()
     sell = sellers.select("seller_id", "seller_state")
     bought = distinct_orders.select("order_id", F.col("order_purchase_ts").alias("_bought"))
     lead = elapsed_days(F.col("shipping_limit_ts"), F.col("_bought"))
@@ -150,7 +150,7 @@ def order_review_features(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.col("order_delivered_customer_ts"), F.col("order_estimated_delivery_ts"), F.col("order_purchase_ts")
     )
     late_days = elapsed_days(delivered, estimated)
-    return orders.dropDuplicates(["order_id"]).join(lines, "order_id", "left").select(
+    return orders.distinct().join(lines, "order_id", "left").select(
         "order_id",
         F.lower(F.trim(F.col("order_status"))).alias("status"),
         F.coalesce(late_days, F.lit(0.0)).alias("days_late"),
@@ -175,7 +175,7 @@ def low_review_risk_model(reviews: DataFrame, orders: DataFrame, items: DataFram
     held-out reviews: (review_id, order_id, p_low)."""
     examples = reviews.where(F.col("review_score").between(1, 5)).select(
         "review_id", "order_id", F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0).alias("label")
-    ).dropDuplicates(["review_id", "order_id"])
+    ).distinct()
     data = examples.join(order_review_features(orders, items), "order_id", "left").fillna(
         {"status": "?", "days_late": 0.0, "is_late": 0.0, "not_delivered": 1.0, "delivery_days": 0.0,
          "promised_days": 0.0, "n_items": 0.0, "total_price": 0.0, "total_freight": 0.0, "n_sellers": 0.0}
@@ -228,7 +228,7 @@ def review_text_low_score_model(raw_reviews: DataFrame, seed: int = 7) -> DataFr
             review_text(raw_reviews).alias("text"),
             F.when(F.col("review_score") <= 2, 1.0).otherwise(0.0).alias("label"),
         )
-        .dropDuplicates(["review_id", "order_id"])
+        .distinct()
     )
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}]+", minTokenLength=2),

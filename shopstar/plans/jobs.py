@@ -254,6 +254,20 @@ def category_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
     return analytics.category_revenue_yoy(shop.fact, shop.dim_product)
 
 
+def delivery_route_times(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analytics.delivery_route_times(shop.distinct_orders, shop.items, shop.sellers, shop.customers)
+
+
+def review_response_times(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.review_response_times(Shop(spark, root).reviews)
+
+
+def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analytics.repeat_buyer_rate(shop.orders, shop.customers)
+
+
 # ------------------------------------------------------------ approximate
 
 

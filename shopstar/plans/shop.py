@@ -101,5 +101,10 @@ class Shop:
 
     @cached_property
     def distinct_orders(self) -> DataFrame:
-        """Typed orders with repeated rows collapsed (repeats are identical copies)."""
-        return self.orders.dropDuplicates(["order_id"])
+        """Typed orders, one row per order id.
+
+        Rows that share an order id are identical copies in these exports, so
+        a whole-row `distinct` (a hash aggregate, combined map-side) gives one
+        row per order without the sort that a first-row-per-key would need.
+        """
+        return self.orders.distinct()

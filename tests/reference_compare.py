@@ -22,19 +22,14 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    """Comparable form of a value: numbers as floats, nested values as tuples."""
     if v is None:
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (float, decimal.Decimal)):
+    if isinstance(v, (float, decimal.Decimal, int)):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        if f == int(f) and abs(f) < 1e15:
-            return float(int(f))
-        return float(f"{f:.9g}")
-    if isinstance(v, int):
-        return float(v)
+        return "nan" if math.isnan(f) else f
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -48,8 +43,27 @@ def norm(v):
     return v
 
 
+def _coarse(v):
+    """Sort key that ignores last-digit noise of doubles."""
+    if isinstance(v, float):
+        return ("f", float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    if v is None:
+        return ("0",)
+    return (type(v).__name__, v)
+
+
 def rows_key(r):
-    return repr(r)
+    return repr(_coarse(r))
+
+
+def same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -70,8 +84,7 @@ def compare(df, con, sql, ordered: bool = False) -> str | None:
         return f"columns differ: spark={scols} duck={dcols}"
     if not ordered:
         s, d = sorted(s, key=rows_key), sorted(d, key=rows_key)
-    if s == d:
+    if len(s) == len(d) and all(same(a, b) for a, b in zip(s, d)):
         return None
-    only_s = [r for r in s if r not in d][:3]
-    only_d = [r for r in d if r not in s][:3]
-    return f"rows differ: spark {len(s)} duck {len(d)}; spark-only {only_s}; duck-only {only_d}"
+    diffs = [(a, b) for a, b in zip(s, d) if not same(a, b)][:3]
+    return f"rows differ: spark {len(s)} duck {len(d)}; first differences (spark, duck): {diffs}"
