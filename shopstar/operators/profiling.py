@@ -87,18 +87,37 @@ def exact_duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: all rows, distinct rows (every column compared, NULL equal
     to NULL) and the number of distinct rows that occur two or more times.
 
-    Grouping by every column shuffles on the whole row, so no single value
-    concentrates the work; a map-side combine collapses local repeats first.
+    Two passes keep the shuffle small when rows are wide (long review texts):
+    the first groups a 64-bit hash of the whole row, moving only hashes and
+    counts; rows whose hash occurs once are distinct and unrepeated. Only rows
+    that share a hash with another row are then grouped by their full
+    content, which settles repeats exactly and separates hash collisions.
     """
     parts = []
     for name, df in sorted(tables.items()):
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+        per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+        singles = per_hash.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_rows"),
+            F.count(F.when(F.col("_n") == 1, 1)).alias("_single"),
+        )
+        shared = per_hash.where(F.col("_n") > 1).select("_h")
+        exact = (
+            hashed.join(shared, "_h", "left_semi")
+            .groupBy("_h", *df.columns)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .agg(
+                F.count(F.lit(1)).alias("_distinct"),
+                F.count(F.when(F.col("_n") >= 2, 1)).alias("_repeated"),
+            )
+        )
         parts.append(
-            groups.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.coalesce(F.sum(F.when(F.col("_n") >= 2, 1).otherwise(0)), F.lit(0)).cast("long").alias("repeated"),
-            ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "repeated")
+            singles.crossJoin(exact).select(
+                F.lit(name).alias("table_name"),
+                F.col("_rows").alias("rows"),
+                (F.col("_single") + F.col("_distinct")).alias("distinct_rows"),
+                F.col("_repeated").alias("repeated"),
+            )
         )
     out = parts[0]
     for p in parts[1:]:

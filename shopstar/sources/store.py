@@ -106,14 +106,6 @@ def replace_table(df: DataFrame, layer: str, name: str, root: str | None = None)
     return publish_path(spark, layer, name, path)
 
 
-def table_location(spark: SparkSession, layer: str, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_check(layer)}.{_check(name)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    raise RuntimeError(f"{layer}.{name} has no location")
-
-
 def replace_view(spark: SparkSession, layer: str, name: str, select_sql: str) -> DataFrame:
     """Publish `select_sql` as the persistent view `<layer>.<name>`, replacing
     an earlier definition. Rows are not stored: readers always see the

@@ -90,3 +90,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_command_line_runs_a_job(spark, sf0001, capsys):
+    from shopstar.__main__ import available_jobs, main
+
+    assert "build_and_store_mart" not in available_jobs()
+    assert main(["timestamp_parse_profile", sf0001, "--show", "5"]) == 0
+    assert "null_purchase_ts" in capsys.readouterr().out
