@@ -3,9 +3,10 @@ and its rolling mean, top categories, customer cohorts, and schema-resolving
 variants that run on marts of different shapes.
 
 Revenue defaults to `payment_total`, the order's whole payment repeated on
-each of its items, so multi-item orders are overcounted exactly as the source
-model does. Pass `item_price + freight_value` (see `additive_revenue`) for
-additive item revenue.
+each of its items, so multi-item orders are overcounted: these KPIs keep the
+established definition on purpose, for continuity with earlier reports. Pass
+`item_price + freight_value` (see `additive_revenue`) for additive item
+revenue.
 """
 
 from __future__ import annotations

@@ -50,8 +50,8 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with both category names, weight, sizes and photo count.
 
     A left join on the exact category name: repeated product or translation
-    rows multiply, as in the source model; name and description lengths are
-    dropped.
+    rows multiply (the dimension keeps the exact join result); name and
+    description lengths are dropped.
     """
     tr = translation.select(
         F.col("product_category_name").alias("_tr_name"),
