@@ -4,11 +4,16 @@ delivery-time quantiles per state, heavy-hitter products and cohort activity.
 Distinct counts use HyperLogLog++ (`approx_count_distinct`), quantiles use
 the Greenwald-Khanna sketch behind `percentile_approx`; both are mergeable
 partial aggregates, so per-task memory stays fixed however large a group is,
-and a hot group is combined map-side before the shuffle.
+and a hot group is combined map-side before the shuffle. Heavy hitters use
+weighted Misra-Gries summaries built per partition with pandas inside
+`mapInPandas`, then an exact pass over the few candidates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,25 +60,71 @@ def approx_delivery_days_quantiles(distinct_orders: DataFrame, customers: DataFr
     )
 
 
-def heavy_hitter_products(fact: DataFrame, share: float = 0.0075) -> DataFrame:
+def _reduce_summary(counts: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries reduction: keep at most `counters` keys by subtracting the
+    (counters + 1)-th largest count from all and dropping non-positive ones."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def misra_gries_partitions(counters: int):
+    """mapInPandas function: one weighted Misra-Gries summary per partition.
+
+    Each Arrow batch is first summed per key with pandas, then merged into
+    the running summary, which never holds more than `counters` keys. A key's
+    summary count underestimates its partition weight by at most
+    (partition weight) / (counters + 1).
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="float64")
+        for pdf in batches:
+            positive = pdf[pdf["weight"] > 0]
+            batch = positive.groupby("key")["weight"].sum()
+            summary = _reduce_summary(summary.add(batch, fill_value=0.0), counters)
+        yield pd.DataFrame({"key": summary.index.astype(str), "weight": summary.to_numpy(dtype="float64")})
+
+    return summarise
+
+
+def heavy_hitter_products(fact: DataFrame, share: float = 0.0075, counters: int = 2000) -> DataFrame:
     """Products whose item revenue is at least `share` of all item revenue,
-    with their revenue.
-
-    Two passes over the fact: per-product sums (a hash aggregate whose
-    memory per task is bounded, spilling when needed, with hot products
-    combined map-side) and the overall total; only products above the
-    threshold are returned, so the result has at most 1/share rows. The
-    estimates are exact sums, which meet any stated error bound. The default
-    threshold sits between the "must report" (1%) and "must not report"
-    (0.5%) shares so floating-point noise cannot flip a decision.
+    with their revenue, found in memory bounded by `counters` per task.
+
+    Pass 1 builds a weighted Misra-Gries summary in every partition (at most
+    `counters` products each), sums the summaries per product and reduces the
+    result once more to at most `counters` candidates; any product holding
+    more than 2 / (counters + 1) of the positive revenue survives. Pass 2
+    computes the exact revenue of just those candidates (a broadcast of at
+    most `counters` ids, then a map-side aggregate) and keeps the products
+    above `share` of the total. The shuffle carries summaries, never one row
+    per product. The default threshold sits between the "must report" (1%)
+    and "must not report" (0.5%) shares, and negative prices only count in
+    the exact pass.
     """
-    rows = fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull())
-    per_product = rows.groupBy("product_id").agg(F.sum("item_price").alias("revenue_estimate"))
-    total = rows.agg(F.sum("item_price").alias("_total"))
+    rows = fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull()).select(
+        F.col("product_id").alias("key"), F.col("item_price").alias("weight")
+    )
+    summaries = rows.mapInPandas(misra_gries_partitions(counters), "key string, weight double")
+    merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
+    cut_row = merged.orderBy(F.desc("weight")).limit(counters + 1).agg(
+        F.min("weight").alias("_cut"), F.count(F.lit(1)).alias("_n")
+    )
+    cut = F.when(F.col("_n") > counters, F.col("_cut")).otherwise(F.lit(0.0))
+    candidates = merged.crossJoin(cut_row).where(F.col("weight") > cut).select(F.col("key").alias("product_id"))
+    exact = (
+        rows.join(F.broadcast(candidates), rows["key"] == candidates["product_id"], "left_semi")
+        .groupBy("key")
+        .agg(F.sum("weight").alias("revenue_estimate"))
+    )
+    total = rows.agg(F.sum("weight").alias("_total"))
     return (
-        per_product.crossJoin(total)
+        exact.crossJoin(total)
         .where(F.col("revenue_estimate") >= F.lit(share) * F.col("_total"))
-        .select("product_id", "revenue_estimate")
+        .select(F.col("key").alias("product_id"), "revenue_estimate")
     )
 
 

@@ -63,11 +63,18 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert lo <= v <= hi or abs(v - exact) <= 0.05 * abs(exact)
 
 
-def test_heavy_hitters(spark, sf001):
-    fact = Shop(spark, sf001).fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull())
+@pytest.mark.parametrize("counters", [None, 300])
+def test_heavy_hitters(spark, sf001, counters):
+    from shopstar.operators.approx import heavy_hitter_products
+
+    shop = Shop(spark, sf001)
+    fact = shop.fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull())
     exact = fact.groupBy("product_id").agg(F.sum("item_price").alias("rev")).toPandas().set_index("product_id").rev
     total = exact.sum()
-    got = jobs.approx_top_products_by_revenue(spark, sf001).toPandas().set_index("product_id").revenue_estimate
+    assert counters is None or counters < len(exact)
+    result = (jobs.approx_top_products_by_revenue(spark, sf001) if counters is None
+              else heavy_hitter_products(shop.fact, counters=counters))
+    got = result.toPandas().set_index("product_id").revenue_estimate
     assert set(exact[exact >= 0.01 * total].index) <= set(got.index)
     assert not set(exact[exact < 0.005 * total].index) & set(got.index)
     for p, v in got.items():
@@ -112,3 +119,17 @@ def test_rfm_segments_are_stable(spark, sf001):
     d = ((z.to_numpy()[:, None, :] - centres.to_numpy()[None, :, :]) ** 2).sum(-1)
     own = d[np.arange(len(seg)), seg.segment.map({s: i for i, s in enumerate(centres.index)}).to_numpy()]
     assert (own <= d.min(axis=1) + 1e-9).all()
+
+
+def test_misra_gries_summary_keeps_heavy_keys():
+    from shopstar.operators.approx import misra_gries_partitions
+
+    # Made-up weights: one key holds a third of the weight, the rest is spread thin.
+    rng = np.random.default_rng(5)
+    keys = np.concatenate([np.full(3000, "hot"), rng.integers(0, 5000, 6000).astype(str)])
+    weights = np.ones(len(keys))
+    batches = [pd.DataFrame({"key": keys[i:i + 1000], "weight": weights[i:i + 1000]}) for i in range(0, len(keys), 1000)]
+    (summary,) = list(misra_gries_partitions(50)(iter(batches)))
+    assert len(summary) <= 50
+    hot = summary.set_index("key").weight["hot"]
+    assert 3000 - len(keys) / 51 <= hot <= 3000
