@@ -40,15 +40,16 @@ def year_month_rollup(fact: DataFrame, dim_date: DataFrame, year: int = 2020) ->
     scan as a pushed filter (skipping row groups of a date-ordered layout),
     and, when the fact carries a `purchase_year` partition column, as a
     partition filter that skips other years' folders entirely. The calendar
-    is cut to that year, at most 366 rows whatever the data volume, so it is
-    broadcast and the fact is aggregated map-side without being shuffled.
+    is cut to that year, at most 366 rows whatever the data volume, so the
+    planner's size estimate broadcasts it and the fact is aggregated map-side
+    without being shuffled.
     """
     lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
     in_year = F.col("purchase_date_key").between(F.lit(lo), F.lit(hi))
     if "purchase_year" in fact.columns:
         in_year = (F.col("purchase_year") == year) & in_year
     f = fact.where(in_year).select("purchase_date_key", "payment_total")
-    d = F.broadcast(dim_date.where(F.col("year") == year).select("date_key", "year", "month"))
+    d = dim_date.where(F.col("year") == year).select("date_key", "year", "month")
     totals = (
         f.join(d, f["purchase_date_key"] == d["date_key"])
         .groupBy("year", "month")
