@@ -24,7 +24,7 @@ def arrive_in_two_rounds(spark, sf_dir, table, run):
     base = tempfile.mkdtemp(prefix=f"shopstar-stream-{table}-")
     source, output, checkpoint = (os.path.join(base, p) for p in ("source", "output", "checkpoint"))
     raw = read_raw(spark, sf_dir, table).withColumn("_i", F.monotonically_increasing_id())
-    cut = raw.approxQuantile("_i", [0.5], 0.0)[0]
+    cut = raw.approxQuantile("_i", [0.5], 0.01)[0]
     raw.where(F.col("_i") <= cut).drop("_i").coalesce(1).write.parquet(source, mode="append")
     run(source, output, checkpoint)
     raw.where(F.col("_i") > cut).drop("_i").coalesce(2).write.parquet(source, mode="append")
