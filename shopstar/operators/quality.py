@@ -101,26 +101,33 @@ def qa_results(
     """One row per check with its failure count, zeros included.
 
     The primary-key check counts duplicate key groups; the others count fact
-    rows (not distinct values). The two row-level checks share one scan.
+    rows (not distinct values). The two row-level checks and the calendar
+    check share one scan of the fact: the calendar's distinct days (bounded
+    by its date span) are joined on, and rows without a matching day are
+    counted alongside the negative-money and score-range rows.
     """
     pk = check_pk_unique(fact).agg(*_named(PK_UNIQUE, F.count(F.lit(1))))
-    flags = fact.agg(
+    days = dim_date.select(F.col("date_key").alias("_day")).distinct()
+    dated = fact.join(days, fact["purchase_date_key"] == days["_day"], "left")
+    flags = dated.agg(
         F.sum(F.when(negative_money(fact), 1).otherwise(0)).alias("_neg"),
         F.sum(F.when(review_out_of_range(fact), 1).otherwise(0)).alias("_rng"),
+        F.sum(F.when(F.col("_day").isNull(), 1).otherwise(0)).alias("_nodate"),
     )
-    neg = flags.select(*_named(NON_NEGATIVE_MONEY, F.col("_neg")))
-    rng = flags.select(*_named(REVIEW_RANGE, F.col("_rng")))
+    # One aggregate row becomes three result rows, so the scan runs once.
+    row_checks = flags.selectExpr(
+        f"stack(3, '{NON_NEGATIVE_MONEY}', _neg, '{DATE_FK}', _nodate, '{REVIEW_RANGE}', _rng)"
+        " AS (test_name, failing_rows)"
+    ).select("test_name", F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long").alias("failing_rows"))
 
     def fk(name: str, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:
         return orphan_key_counts(fact, dim, fact_key, dim_key).agg(*_named(name, F.sum("_rows")))
 
     return (
-        pk.unionByName(neg)
-        .unionByName(fk(DATE_FK, dim_date, "purchase_date_key", "date_key"))
+        pk.unionByName(row_checks)
         .unionByName(fk(CUSTOMER_FK, dim_customer, "customer_id"))
         .unionByName(fk(PRODUCT_FK, dim_product, "product_id"))
         .unionByName(fk(SELLER_FK, dim_seller, "seller_id"))
-        .unionByName(rng)
     )
 
 
