@@ -45,12 +45,11 @@ class MartBuild:
 
 
 def stage_raw(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store each raw table as `stg.<entity>` (all text), replacing earlier copies."""
-    out = {}
-    for table, df in raw.items():
-        name = staging.TYPED_VIEW_NAMES[table]
-        out[table] = store.replace_table(df, STAGING, name)
-    return out
+    """Store each raw table as `stg.<entity>` (all text), replacing earlier
+    copies; the nine writes run as concurrent jobs."""
+    names = {table: staging.TYPED_VIEW_NAMES[table] for table in raw}
+    stored = store.replace_tables({names[t]: df for t, df in raw.items()}, STAGING)
+    return {table: stored[names[table]] for table in raw}
 
 
 def stage_csv_exports(
@@ -74,24 +73,26 @@ def publish_typed_views(spark: SparkSession, tables=RAW_TABLES) -> dict[str, Dat
 
 
 def build_star(spark: SparkSession, typed: dict[str, DataFrame]) -> MartBuild:
-    """Build and store the five dimensions and the fact from typed views."""
+    """Build and store the five dimensions and the fact from typed views
+    (six independent writes, run as concurrent jobs)."""
     orders, items = typed["shop_orders"], typed["order_lines"]
     products, translation = typed["shop_products"], typed["category_translation"]
-    dims = {
-        "dim_category": store.replace_table(model.dim_category(products, translation), MART, "dim_category"),
-        "dim_product": store.replace_table(model.dim_product(products, translation), MART, "dim_product"),
-        "dim_seller": store.replace_table(model.dim_seller(typed["shop_sellers"]), MART, "dim_seller"),
-        "dim_customer": store.replace_table(model.dim_customer(typed["shop_customers"]), MART, "dim_customer"),
-        "dim_date": store.replace_table(model.dim_date(orders), MART, "dim_date"),
-    }
     fact = model.fact_order_item(
         items,
         orders,
         model.order_payment_rollup(typed["order_payments"]),
         model.order_review_rollup(typed["order_reviews"]),
     )
-    stored_fact = store.replace_table(fact, MART, "fact_order_item")
-    return MartBuild(fact=stored_fact, dims=dims, typed=typed)
+    stored = store.replace_tables({
+        "dim_category": model.dim_category(products, translation),
+        "dim_product": model.dim_product(products, translation),
+        "dim_seller": model.dim_seller(typed["shop_sellers"]),
+        "dim_customer": model.dim_customer(typed["shop_customers"]),
+        "dim_date": model.dim_date(orders),
+        "fact_order_item": fact,
+    }, MART)
+    dims = {n: stored[n] for n in ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date")}
+    return MartBuild(fact=stored["fact_order_item"], dims=dims, typed=typed)
 
 
 def build_and_store_mart(spark: SparkSession, raw_root: str, show_report: bool = True) -> MartBuild:

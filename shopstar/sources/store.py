@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -65,17 +67,20 @@ def _drop_entry(spark: SparkSession, layer: str, name: str) -> None:
 
 
 def _is_view(spark: SparkSession, layer: str, name: str) -> bool:
-    for t in spark.catalog.listTables(layer):
-        if t.name == name:
-            return t.tableType == "VIEW"
-    return False
+    return spark.catalog.getTable(f"{_check(layer)}.{_check(name)}").tableType == "VIEW"
 
 
-def publish_path(spark: SparkSession, layer: str, name: str, path: str) -> DataFrame:
-    """Point `<layer>.<name>` at the complete table stored at `path`."""
+def publish_path(
+    spark: SparkSession, layer: str, name: str, path: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Point `<layer>.<name>` at the complete table stored at `path`. Passing
+    the schema that was written saves reading it back from the files."""
     ensure_layer(spark, layer)
     _drop_entry(spark, layer, name)
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    if schema is None:
+        spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    else:
+        spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet", schema=schema)
     return spark.table(f"{layer}.{name}")
 
 
@@ -103,7 +108,31 @@ def replace_table(df: DataFrame, layer: str, name: str, root: str | None = None)
     ensure_layer(spark, layer, root)
     path = new_version_path(spark, layer, name, root)
     df.write.mode("errorifexists").parquet(path)
-    return publish_path(spark, layer, name, path)
+    return publish_path(spark, layer, name, path, df.schema)
+
+
+def replace_tables(frames: dict[str, DataFrame], layer: str, root: str | None = None,
+                   max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Store several independent results as `<layer>.<name>` tables.
+
+    The writes are submitted as concurrent Spark jobs from a small thread
+    pool, so small tables do not wait on each other and large ones share the
+    cluster under the scheduler's policy; the catalog entries are published
+    afterwards, one by one.
+    """
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    ensure_layer(spark, layer, root)
+    paths = {name: new_version_path(spark, layer, name, root) for name in frames}
+
+    def write(name: str) -> None:
+        frames[name].write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        for future in [pool.submit(write, name) for name in frames]:
+            future.result()
+    return {name: publish_path(spark, layer, name, paths[name], frames[name].schema) for name in frames}
 
 
 def replace_view(spark: SparkSession, layer: str, name: str, select_sql: str) -> DataFrame:
