@@ -101,30 +101,43 @@ def heavy_hitter_products(fact: DataFrame, share: float = 0.0075, counters: int
     computes the exact revenue of just those candidates (a broadcast of at
     most `counters` ids, then a map-side aggregate) and keeps the products
     above `share` of the total. The shuffle carries summaries, never one row
-    per product. The default threshold sits between the "must report" (1%)
-    and "must not report" (0.5%) shares, and negative prices only count in
-    the exact pass.
+    per product.
+
+    The candidate cap never drops a qualifying product: the overall and the
+    positive revenue are computed first (one small aggregate), and when
+    negative prices are so large that the summary's guarantee would not
+    cover `share`, exact per-product sums are used instead. The default
+    threshold sits between the "must report" (1%) and "must not report"
+    (0.5%) shares.
     """
     rows = fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull()).select(
         F.col("product_id").alias("key"), F.col("item_price").alias("weight")
     )
-    summaries = rows.mapInPandas(misra_gries_partitions(counters), "key string, weight double")
-    merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
-    cut_row = merged.orderBy(F.desc("weight")).limit(counters + 1).agg(
-        F.min("weight").alias("_cut"), F.count(F.lit(1)).alias("_n")
-    )
-    cut = F.when(F.col("_n") > counters, F.col("_cut")).otherwise(F.lit(0.0))
-    candidates = merged.crossJoin(cut_row).where(F.col("weight") > cut).select(F.col("key").alias("product_id"))
-    exact = (
-        rows.join(F.broadcast(candidates), rows["key"] == candidates["product_id"], "left_semi")
-        .groupBy("key")
-        .agg(F.sum("weight").alias("revenue_estimate"))
-    )
-    total = rows.agg(F.sum("weight").alias("_total"))
-    return (
-        exact.crossJoin(total)
-        .where(F.col("revenue_estimate") >= F.lit(share) * F.col("_total"))
-        .select(F.col("key").alias("product_id"), "revenue_estimate")
+    total, positive = rows.agg(
+        F.sum("weight"), F.sum(F.when(F.col("weight") > 0, F.col("weight")))
+    ).first()
+    if total is None or total <= 0:
+        return fact.sparkSession.createDataFrame([], "product_id string, revenue_estimate double")
+    threshold = F.lit(share * total)
+    if 2.0 * (positive or 0.0) / (counters + 1) >= share * total:
+        exact = rows.groupBy("key").agg(F.sum("weight").alias("revenue_estimate"))
+    else:
+        summaries = rows.mapInPandas(misra_gries_partitions(counters), "key string, weight double")
+        merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
+        cut_row = merged.orderBy(F.desc("weight")).limit(counters + 1).agg(
+            F.min("weight").alias("_cut"), F.count(F.lit(1)).alias("_n")
+        )
+        cut = F.when(F.col("_n") > counters, F.col("_cut")).otherwise(F.lit(0.0))
+        candidates = merged.crossJoin(cut_row).where(F.col("weight") > cut).select(
+            F.col("key").alias("product_id")
+        )
+        exact = (
+            rows.join(F.broadcast(candidates), rows["key"] == candidates["product_id"], "left_semi")
+            .groupBy("key")
+            .agg(F.sum("weight").alias("revenue_estimate"))
+        )
+    return exact.where(F.col("revenue_estimate") >= threshold).select(
+        F.col("key").alias("product_id"), "revenue_estimate"
     )
 
 

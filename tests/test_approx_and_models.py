@@ -133,3 +133,15 @@ def test_misra_gries_summary_keeps_heavy_keys():
     assert len(summary) <= 50
     hot = summary.set_index("key").weight["hot"]
     assert 3000 - len(keys) / 51 <= hot <= 3000
+
+
+def test_heavy_hitters_fall_back_when_negatives_dominate(spark):
+    from shopstar.operators.approx import heavy_hitter_products
+
+    # Made-up fact rows: large refunds make the net total small, so a summary
+    # with few counters could not guarantee the 0.75% share; exact sums take over.
+    rows = [("p1", 50.0), ("p2", 40.0), ("p3", -80.0)] + [(f"q{i}", 1.0) for i in range(100)]
+    fact = spark.createDataFrame(rows, "product_id string, item_price double")
+    got = {r.product_id: r.revenue_estimate for r in heavy_hitter_products(fact, counters=5).collect()}
+    total = sum(w for _, w in rows)
+    assert got == {p: w for p, w in rows if w >= 0.0075 * total}
