@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shopstar.plans import jobs, mart
+from shopstar.settings import apply_recommended
 
 
 def available_jobs() -> dict:
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"shopstar-{args.job}").getOrCreate()
+    apply_recommended(spark)
     fn = registry[args.job]
     kwargs = {"year": args.year} if args.year is not None and "year" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.raw_root, **kwargs)

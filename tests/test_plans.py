@@ -98,3 +98,20 @@ def test_command_line_runs_a_job(spark, sf0001, capsys):
     assert "build_and_store_mart" not in available_jobs()
     assert main(["timestamp_parse_profile", sf0001, "--show", "5"]) == 0
     assert "null_purchase_ts" in capsys.readouterr().out
+
+
+def test_recommended_settings_do_not_override(spark):
+    from shopstar.settings import RECOMMENDED, apply_recommended
+
+    for k in RECOMMENDED:
+        spark.conf.unset(k)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+    try:
+        applied = apply_recommended(spark)
+        assert "spark.sql.files.maxPartitionBytes" not in applied
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+        assert applied["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "256m"
+    finally:
+        for k in RECOMMENDED:
+            spark.conf.unset(k)
