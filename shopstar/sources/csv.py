@@ -26,6 +26,10 @@ def read_csv_all_text(
     `multiline=True` is needed when quoted values contain line breaks; it
     reads each file in one task. For large exports without embedded line
     breaks, pass `multiline=False` so files split across tasks.
+
+    The record separator is detected from the first line. With LF-separated
+    records, CR/LF line breaks inside quoted values are kept as they are;
+    with CRLF-separated records the parser reads such breaks as LF.
     """
     paths = [path] if isinstance(path, str) else list(path)
     header = spark.read.option("header", True).option("multiLine", multiline).csv(paths[0]).columns
