@@ -141,11 +141,12 @@ def qa_report(results: DataFrame) -> DataFrame:
 
 def qa_gate(results: DataFrame) -> DataFrame:
     """One row `ok = 1`, or an error raised when the row is computed if any
-    check failed. No checks at all is a pass."""
+    check failed. No checks at all is a pass. The gate sits in a filter, so
+    even a plain row count evaluates it."""
     failed = results.agg(F.sum(F.when(F.col("failing_rows") > 0, 1).otherwise(0)).alias("_failed"))
-    return failed.select(
+    ok = (
         F.when(F.coalesce(F.col("_failed"), F.lit(0)) > 0, F.raise_error(F.lit(GATE_MESSAGE)))
         .otherwise(F.lit(1))
         .cast("int")
-        .alias("ok")
     )
+    return failed.select(ok.alias("ok")).where(F.col("ok") == 1)

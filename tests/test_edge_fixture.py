@@ -87,6 +87,8 @@ def test_results_count_rows_and_gate_raises(spark, edge):
     }
     with pytest.raises(Exception, match="QA tests failed. See qa.test_results."):
         mart.qa_gate(spark, edge).collect()
+    with pytest.raises(Exception, match="QA tests failed. See qa.test_results."):
+        mart.qa_gate(spark, edge).count()
     stored = dict(rows(spark.table("qa.test_results")))
     assert stored == results
 
@@ -98,6 +100,7 @@ def test_gate_passes_on_clean_results(spark):
     empty = spark.createDataFrame([], "test_name string, failing_rows bigint")
     assert rows(qa_gate(clean)) == [(1,)]
     assert rows(qa_gate(empty)) == [(1,)]
+    assert qa_gate(clean).count() == 1
 
 
 def test_report_order(spark, edge):
