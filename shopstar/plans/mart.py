@@ -195,10 +195,11 @@ def kpi_refresh(spark: SparkSession, raw_root: str | None = None, max_month: int
         "top_categories": kpi.top_categories(fact, d["dim_product"]),
         "cohort_pivot": kpi.cohort_pivot(kpi.cohort_activity(fact, max_month), max_month),
     }
-    parts = []
-    for name, df in datasets.items():
-        stored = store.replace_table(df.coalesce(1), KPI, name)
-        parts.append(stored.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows")))
+    stored = store.replace_tables({name: df.coalesce(1) for name, df in datasets.items()}, KPI)
+    parts = [
+        table.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))
+        for name, table in stored.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
