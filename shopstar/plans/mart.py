@@ -19,6 +19,7 @@ plan.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -216,16 +217,27 @@ def dashboard_export(spark: SparkSession, raw_root: str, out_root: str | None =
 
     A new folder per export keeps earlier exports intact for readers that are
     still using them; the latest export replaces them as the current one.
+    The four documents are independent, so they are written as concurrent
+    jobs.
     """
     shop = Shop(spark, raw_root)
     base = store.storage_root(spark, out_root) + f"/dashboard/v-{uuid.uuid4().hex}"
-    st = dashboard.state_totals(shop.distinct_orders, shop.customers, shop.payment_rollup)
-    store.write_json_document(st, f"{base}/state_totals.json")
-    hist = dashboard.delivery_histogram(spark, shop.distinct_orders)
-    store.write_json_document(hist, f"{base}/delivery_hist.json", order_by=[F.col("bin_start")])
-    store.write_json_record(dashboard.cohort_matrix(shop.orders, shop.customers), f"{base}/cohort_matrix.json")
-    store.write_json_value(dashboard.top_category_names(shop.fact, shop.dim_product), "categories",
-                           f"{base}/top_categories.json")
+    writes = [
+        lambda: store.write_json_document(
+            dashboard.state_totals(shop.distinct_orders, shop.customers, shop.payment_rollup),
+            f"{base}/state_totals.json"),
+        lambda: store.write_json_document(
+            dashboard.delivery_histogram(spark, shop.distinct_orders),
+            f"{base}/delivery_hist.json", order_by=[F.col("bin_start")]),
+        lambda: store.write_json_record(
+            dashboard.cohort_matrix(shop.orders, shop.customers), f"{base}/cohort_matrix.json"),
+        lambda: store.write_json_value(
+            dashboard.top_category_names(shop.fact, shop.dim_product), "categories",
+            f"{base}/top_categories.json"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
     return read_dashboard_counts(spark, base)
 
 
