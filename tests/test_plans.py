@@ -115,3 +115,13 @@ def test_recommended_settings_do_not_override(spark):
     finally:
         for k in RECOMMENDED:
             spark.conf.unset(k)
+
+
+def test_command_line_writes_output(spark, sf0001, tmp_path):
+    from shopstar.__main__ import main
+
+    out = str(tmp_path / "rollup")
+    assert main(["year_month_rollup", sf0001, "--year", "2020", "--output", out]) == 0
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(
+        map(tuple, jobs.year_month_rollup(spark, sf0001, 2020).collect())
+    )
