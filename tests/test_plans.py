@@ -125,3 +125,10 @@ def test_command_line_writes_output(spark, sf0001, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(
         map(tuple, jobs.year_month_rollup(spark, sf0001, 2020).collect())
     )
+
+
+def test_seller_ranking_is_salted(spark, sf0001):
+    text = plan(jobs.seller_rank_by_state(spark, sf0001))
+    keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
+    assert any("seller_state" in k and "_salt" in k for k in keys)
+    assert any(k.startswith("seller_state") and "_salt" not in k for k in keys)
