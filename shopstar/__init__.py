@@ -1,0 +1 @@
+"""Analytics for a marketplace shop's raw exports, on Spark."""
