@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstar.llm.common import whole_row
+
 #: Words of the filter: 2^21 rows of 16 bytes, 134 million bits.
 WORDS = 1 << 21
 
@@ -53,7 +55,7 @@ def split(rows: DataFrame, h: Column, table: DataFrame) -> tuple[DataFrame, Data
 
     The filter is broadcast, so no row moves.
     """
-    marked = rows.withColumn("_h", h).withColumn("_word", _word(F.col("_h"))).join(
+    marked = rows.select(whole_row(rows), h.alias("_h")).withColumn("_word", _word(F.col("_h"))).join(
         F.broadcast(table), "_word", "left")
     inside = F.coalesce(F.col("_filter").bitwiseAND(_bits(F.col("_h"))) == _bits(F.col("_h")), F.lit(False))
-    return marked.where(inside).select(*rows.columns), marked.where(~inside).select(*rows.columns)
+    return marked.where(inside).select("_row.*"), marked.where(~inside).select("_row.*")

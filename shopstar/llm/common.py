@@ -46,6 +46,12 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, n_rows: str, total: int
     return by_broadcast.unionByName(by_shuffle)
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, so that columns made along the way can't
+    clash with those of `df`; `select("_row.*")` gives them back."""
+    return F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns]).alias("_row")
+
+
 def n_words(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

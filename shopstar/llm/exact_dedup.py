@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm import bloom
-from shopstar.llm.common import attach, documents, stored
+from shopstar.llm.common import attach, documents, stored, whole_row
 
 
 def text_sha256(text: Column) -> Column:
@@ -68,11 +68,11 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     sha = text_sha256(F.col("text"))
     repeated = stored(bloom.containing_repeated(docs.select(_hash(sha).alias("h")), "h"), "repeated-texts")
     maybe, single = bloom.split(docs, _hash(sha), repeated)
-    order = Window.partitionBy("_sha").orderBy(
-        F.coalesce(F.length("text"), F.lit(0)).desc(), F.col("doc_id").asc_nulls_last(), F.col("text"))
+    order = Window.partitionBy("sha").orderBy(
+        F.coalesce(F.length("_row.text"), F.lit(0)).desc(), F.col("_row.doc_id").asc_nulls_last(), F.col("_row.text"))
     best = (
-        maybe.withColumn("_sha", sha).withColumn("_rank", F.row_number().over(order))
-        .where("_rank = 1").select(*docs.columns)
+        maybe.select(whole_row(maybe), sha.alias("sha")).withColumn("rank", F.row_number().over(order))
+        .where("rank = 1").select("_row.*")
     )
     return single.unionByName(best)
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shopstar.llm.common import documents
 
 #: Identifier and sentence. Sentences are compared in lower case, with runs of
-#: anything but letters, digits, "+" and "." as one space, and no full stop.
+#: anything but letters, digits, "+" and "." as one space, and no full stop. One
+#: ends at "v", where "v. 2.0" splits.
 SENTENCES: list[tuple[str, str]] = [
     ("mit-name", "released under the mit license"),
     ("mit-name", "licensed under the mit license"),
@@ -44,7 +45,7 @@ SENTENCES: list[tuple[str, str]] = [
     ("cc-by-sa-name", "this work is licensed under a creative commons attribution sharealike 4.0 international license"),
     ("cc-by-name", "licensed under cc by 4.0"),
     ("cc-by-name", "this work is licensed under a creative commons attribution 4.0 international license"),
-    ("mpl2-name", "this source code form is subject to the terms of the mozilla public license v. 2.0"),
+    ("mpl2-name", "this source code form is subject to the terms of the mozilla public license v"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("all-rights", "all rights reserved"),
 ]

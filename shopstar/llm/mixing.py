@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstar.llm.common import documents, n_words, stored
+from shopstar.llm.common import documents, n_words, stored, whole_row
 
 #: Histogram bins of the rank within a source.
-BINS = 1 << 16
+BINS = 1 << 12
 
 
 def source_key(source: Column) -> Column:
@@ -106,8 +106,8 @@ def first_to_meet(ranked: DataFrame, budget: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, weights: list[float], total_times: float = 1.0, most_times: float = 2.0,
         seed: int = 7, preference: Column | None = None) -> DataFrame:
-    """`docs` with size, source_size, target (of its source, in words) and
-    copies: how often the mix takes the document.
+    """One row per row of `docs`: _row (all its columns), size, source_size,
+    target (of its source, in words) and copies: how often the mix takes it.
 
     Sources get targets by `cyclic_weights` and `share_out`. Within a source,
     `preference` makes documents likelier to be taken (all alike by default; a
@@ -141,17 +141,11 @@ def mix(docs: DataFrame, weights: list[float], total_times: float = 1.0, most_ti
         .select("source_key", "source_size", "target", "long_from", "whole", "part", "long_cut", "short_cut"),
         "mix-plan")
 
-    own = {"_size": scratch["size"], "_key": scratch["source_key"], "_rank": scratch["rank"]}
-    cut = F.when(F.col("_size") > F.col("p.long_from"), F.col("p.long_cut")).otherwise(F.col("p.short_cut"))
-    extra = (F.col("p.part") > 0) & (F.col("_rank") <= cut)
-    return (
-        docs.withColumns(own).alias("d").join(plan.alias("p"), F.col("_key") == F.col("p.source_key"))
-        .select(
-            *[F.col(f"d.`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "copies")],
-            F.col("_size").alias("size"), "p.source_size", "p.target",
-            (F.col("p.whole") + F.coalesce(extra.cast("long"), F.lit(0))).alias("copies"),
-        )
-    )
+    cut = F.when(F.col("size") > F.col("long_from"), F.col("long_cut")).otherwise(F.col("short_cut"))
+    extra = (F.col("part") > 0) & (F.col("rank") <= cut)
+    rows = docs.select(whole_row(docs), *[c.alias(name) for name, c in scratch.items()])
+    return rows.join(plan, "source_key").select(
+        "_row", "size", "source_size", "target", (F.col("whole") + F.coalesce(extra.cast("long"), F.lit(0))).alias("copies"))
 
 
 def by_length() -> Column:
@@ -161,7 +155,7 @@ def by_length() -> Column:
 
 def mixed_documents(docs: DataFrame, weights: list[float], **options) -> DataFrame:
     """The mix itself: each row of `docs` as often as the mix takes it."""
-    taken = mix(docs.withColumn("_row", F.struct(*docs.columns)), weights, **options).where("copies > 0")
+    taken = mix(docs, weights, **options).where("copies > 0")
     return taken.select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")
 
 
@@ -169,4 +163,4 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes,
     with sources weighing 5, 2 and 1 in turn and none taken more than twice."""
     taken = mix(documents(spark, root), [5.0, 2.0, 1.0], total_times=1.5, most_times=2.0, preference=by_length())
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return taken.select("_row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

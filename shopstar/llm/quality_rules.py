@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.common import documents, stored
+from shopstar.llm.common import documents, stored, whole_row
 
 MOST_REJECTED = 0.05
 RISK = 0.05
@@ -200,8 +200,8 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that stay, with their columns. Null and empty texts go;
     null languages are a stratum of their own."""
     cutoffs = cutoffs_for(measured(docs), labels)
-    packed = docs.select(F.struct(*docs.columns).alias("row"), counts(F.col("text")).alias("c"))
-    return packed.where(verdict(cutoffs, F.coalesce("row.lang", F.lit("")))).select("row.*")
+    rows = docs.select(whole_row(docs), counts(F.col("text")).alias("c"))
+    return rows.where(verdict(cutoffs, stratum_of("_row.lang"))).select("_row.*")
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm import bloom
-from shopstar.llm.common import attach, documents, stored
+from shopstar.llm.common import attach, documents, stored, whole_row
 from shopstar.llm.components import connected
 
 SHINGLE = 3
@@ -115,12 +115,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int =
     """
     drop = near_duplicate_groups(docs, shingle, radius).where(
         ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
-    ).select(F.xxhash64("doc_id", "text_key").alias("row_key"), F.col("doc_id").alias("drop_id"), "text_key")
+    ).select(F.xxhash64("doc_id", "text_key").alias("row_key"), "doc_id", "text_key")
     drop = stored(drop, "near-duplicates")
     key = F.xxhash64("doc_id", F.xxhash64("text"))
     maybe, stay = bloom.split(docs, key, stored(bloom.containing(drop, "row_key"), "near-duplicates-filter"))
-    same = F.col("doc_id").eqNullSafe(F.col("drop_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return stay.unionByName(maybe.join(drop.drop("row_key"), same, "left_anti"))
+    maybe = maybe.select(whole_row(maybe), key.alias("row_key"), F.xxhash64("text").alias("text_hash"))
+    same = (
+        (F.col("m.row_key") == F.col("d.row_key")) & F.col("m._row.doc_id").eqNullSafe(F.col("d.doc_id"))
+        & (F.col("m.text_hash") == F.col("d.text_key")))
+    return stay.unionByName(maybe.alias("m").join(drop.alias("d"), same, "left_anti").select("_row.*"))
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
