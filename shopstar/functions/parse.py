@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp shapes: YYYY-MM-DD, optionally followed by HH:MM:SS and
 # fractional seconds; '-' or '/' between date parts. Hours 00-23, minutes and
-# seconds 00-59. The date itself is validated by the cast (2021-02-30 -> NULL).
+# seconds 00-59; nothing may follow, not even a line break. The date itself is validated by the cast (2021-02-30 -> NULL).
 TIMESTAMP_SHAPE = (
     "^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}"
-    "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$"
+    "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?\\\\z"
 )
 
 # Accepted number shape: optional minus, digits, optional dot and digits.
 # Decimal commas, currency signs, blanks and words do not match.
-NUMBER_SHAPE = "^-?[0-9]+([.][0-9]+)?$"
+NUMBER_SHAPE = "^-?[0-9]+([.][0-9]+)?\\\\z"
 
 
 def _q(name: str) -> str:

@@ -14,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.labels import month_start, months_apart
 from shopstar.operators.dashboard import delivery_days, unique_customers
+from shopstar.operators.kpi import sorted_small
 
 # Relative standard deviation of the distinct-count sketches (1%).
 DISTINCT_RSD = 0.01
@@ -144,21 +145,19 @@ def heavy_hitter_products(fact: DataFrame, share: float = 0.0075, counters: int
 def approx_cohort_activity(fact: DataFrame, max_month: int = 12, customer_col: str = "customer_id") -> DataFrame:
     """Cohort activity with estimated distinct customers per (cohort, offset).
 
-    Each customer's cohort (first purchase month) is exact: a per-customer
-    minimum, combined map-side. The activity rows are then counted with a
-    distinct-count sketch per (cohort, offset) instead of a second shuffle
-    that makes (customer, month) distinct.
+    Purchases are first reduced to one row per customer and month, combined
+    map-side, so that a busy customer's rows don't meet in one task. The
+    customer's first month is then exact, and a distinct-count sketch counts
+    the customers per (cohort, offset).
     """
-    rows = fact.where(F.col(customer_col).isNotNull() & F.col("purchase_date_key").isNotNull()).select(
+    months = fact.where(F.col(customer_col).isNotNull() & F.col("purchase_date_key").isNotNull()).select(
         F.col(customer_col).alias("_who"), month_start(F.col("purchase_date_key")).alias("month")
-    )
-    cohorts = rows.groupBy("_who").agg(F.min("month").alias("cohort"))
-    return (
-        rows.join(cohorts, "_who")
+    ).distinct()
+    counted = (
+        months.withColumn("cohort", F.min("month").over(Window.partitionBy("_who")))
         .withColumn("month_offset", months_apart(F.col("cohort"), F.col("month")))
         .where(F.col("month_offset").between(0, max_month))
         .groupBy(F.date_format("cohort", "yyyy-MM").alias("cohort_ym"), "month_offset")
         .agg(F.approx_count_distinct("_who", DISTINCT_RSD).cast("double").alias("active_customers_estimate"))
-        .coalesce(1)
-        .orderBy("cohort_ym", "month_offset")
     )
+    return sorted_small(counted, "cohort_ym", "month_offset")

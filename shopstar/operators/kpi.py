@@ -28,9 +28,9 @@ def additive_revenue() -> Column:
 
 def sorted_small(df: DataFrame, *cols) -> DataFrame:
     """Globally sort a result whose size is bounded by the calendar or a
-    fixed cut (months, bins, states, a top-N). One partition holds it, so the
-    sort needs no range-partitioning pass and no sampling job."""
-    return df.coalesce(1).orderBy(*cols)
+    fixed cut (months, bins, states, a top-N). Only its finished rows move to
+    one partition; the sort needs no range-partitioning pass and no sampling job."""
+    return df.repartition(1).orderBy(*cols)
 
 
 def year_month_rollup(fact: DataFrame, dim_date: DataFrame, year: int = 2020) -> DataFrame:

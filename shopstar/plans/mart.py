@@ -54,12 +54,16 @@ def stage_raw(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataF
 
 
 def stage_csv_exports(
-    spark: SparkSession, paths: dict[str, str | list[str]], multiline: bool = True
+    spark: SparkSession, paths: dict[str, str | list[str]],
+    with_line_breaks: tuple[str, ...] = ("order_reviews",),
 ) -> DataFrame:
     """Load raw exports from headed CSV files (every column as text, bound by
     header name, malformed records failing the job), store them as `stg`
-    tables in place of earlier copies, and return their row counts."""
-    raw = {t: read_raw_csv(spark, p, t, multiline=multiline) for t, p in paths.items()}
+    tables in place of earlier copies, and return their row counts.
+
+    Only tables `with_line_breaks` inside values read each file in one task;
+    large files of the others are split."""
+    raw = {t: read_raw_csv(spark, p, t, multiline=t in with_line_breaks) for t, p in paths.items()}
     return profiling.staging_row_counts(stage_raw(spark, raw))
 
 

@@ -20,11 +20,13 @@ then stop; running them again resumes from the checkpoint.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.labels import elapsed_days
-from shopstar.functions.parse import parse_double
+from shopstar.functions.parse import parse_double, parse_timestamp
 from shopstar.operators import model, staging
 from shopstar.sources.raw import raw_schema
 
@@ -115,17 +117,40 @@ def build_fact_stream(spark: SparkSession, source_dir: str, output: str, checkpo
     return read_sink(spark, output)
 
 
+ARRIVALS = "order_id string, order_purchase_timestamp string, arrived_at string"
+
+
+def _arrivals(spark: SparkSession, source_dir: str, lateness: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Arriving orders with event_time and set_aside: null for an order that
+    counts, else why it doesn't ("no time", "in the future" of its arrival, or
+    "late", by more than `lateness`)."""
+    reader = spark.readStream.schema(ARRIVALS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    bought = parse_timestamp("order_purchase_timestamp").cast("timestamp")
+    arrived = parse_timestamp("arrived_at").cast("timestamp")
+    why = (
+        F.when(bought.isNull() | arrived.isNull(), "no time")
+        .when(bought > arrived, "in the future")
+        .when(bought < arrived - F.expr(f"INTERVAL {lateness}"), "late")
+    )
+    return reader.parquet(source_dir).select(bought.alias("event_time"), why.alias("set_aside"))
+
+
 def hourly_orders_watermarked(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                              lateness: str = "1 day", max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Hourly order counts by purchase time. Each hour is emitted once, after
-    the watermark (latest purchase time seen minus `lateness`) passes its
-    end; rows for hours already closed are dropped. Orders without a parsed
-    purchase time are ignored."""
-    orders = staging.typed(raw_stream(spark, source_dir, "shop_orders", max_files_per_trigger), "shop_orders")
-    ts = F.col("order_purchase_ts").cast("timestamp")
+                              lateness: str = "2 days", max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Hourly order counts by purchase time, from a feed of orders in the order
+    of their arrival. Each hour is emitted once, after the watermark (latest
+    purchase time seen minus `lateness`) passes its end.
+
+    Only orders that arrived within `lateness` of their purchase count and move
+    the watermark. A mistyped purchase time in the future therefore can't close
+    hours that are still coming in, and no counted order is ever too late.
+    `set_aside_orders` counts the others.
+    """
     hourly = (
-        orders.where(F.col("order_purchase_ts").isNotNull())
-        .select(ts.alias("event_time"))
+        _arrivals(spark, source_dir, lateness, max_files_per_trigger)
+        .where("set_aside is null").select("event_time")
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("orders"))
@@ -139,14 +164,23 @@ def hourly_orders_watermarked(spark: SparkSession, source_dir: str, output: str,
     return read_sink(spark, output)
 
 
+def set_aside_orders(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                     lateness: str = "2 days", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running number of orders that `hourly_orders_watermarked` doesn't count,
+    by reason."""
+    rows = _arrivals(spark, source_dir, lateness, max_files_per_trigger).where("set_aside is not null")
+    _run_complete(
+        rows.groupBy("set_aside").agg(F.count(F.lit(1)).alias("orders")), output, checkpoint, "set_aside_orders")
+    return read_latest_epoch(spark, output)
+
+
 # ------------------------------------------------------ running aggregates
 
 
 def _run_complete(df: DataFrame, output: str, checkpoint: str, name: str) -> None:
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").partitionBy(
-            "epoch"
-        ).parquet(output)
+        tries = {"epoch": F.lit(epoch_id).cast("long"), "attempt": F.lit(time.time_ns())}
+        batch.withColumns(tries).write.mode("append").partitionBy(*tries).parquet(output)
 
     q = (
         df.writeStream.outputMode("complete")
@@ -160,28 +194,33 @@ def _run_complete(df: DataFrame, output: str, checkpoint: str, name: str) -> Non
 
 
 def read_latest_epoch(spark: SparkSession, output: str) -> DataFrame:
-    """Result of the newest micro-batch written by a complete-mode job.
-    Copies written by a replayed batch are identical and collapse."""
-    all_epochs = spark.read.parquet(output)
-    latest = all_epochs.agg(F.max("epoch").alias("_latest"))
-    return all_epochs.join(latest, all_epochs["epoch"] == latest["_latest"]).drop("epoch", "_latest").distinct()
+    """Result of the newest micro-batch written by a complete-mode job. If a
+    batch was replayed after a failure, its last attempt counts."""
+    rows = spark.read.parquet(output)
+    newest = rows.agg(F.max(F.struct("epoch", "attempt")).alias("newest"))
+    return (
+        rows.join(F.broadcast(newest), F.struct("epoch", "attempt") == F.col("newest"))
+        .drop("epoch", "attempt", "newest")
+    )
 
 
 def daily_item_revenue(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                        distinct_orders: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running item count and item revenue (price + freight where both parse)
-    per purchase date, as order lines arrive, joined to the static orders."""
+    per purchase date, as order lines arrive, joined to the static orders.
+    Money is summed as decimals, so the order of arrival doesn't matter."""
     lines = staging.typed(raw_stream(spark, source_dir, "order_lines", max_files_per_trigger), "order_lines")
     o = distinct_orders.where(F.col("order_purchase_ts").isNotNull()).select(
         "order_id", F.col("order_purchase_ts").cast("date").alias("purchase_date")
     )
+    money = lambda name: F.col(name).cast("decimal(24,6)")
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
     daily = (
         lines.join(o, "order_id")
         .groupBy("purchase_date")
         .agg(
             F.count(F.lit(1)).alias("items"),
-            F.sum(F.when(both, F.col("price") + F.col("freight_value"))).alias("item_revenue"),
+            F.sum(F.when(both, money("price") + money("freight_value"))).cast("double").alias("item_revenue"),
         )
     )
     _run_complete(daily, output, checkpoint, "daily_item_revenue")

@@ -24,17 +24,21 @@ TIMESTAMPS = [
     ("2018-01", None),
     (" 2020-05-06", None),
     ("2020-05-06T10:11:12", None),
+    ("2020-05-06\n", None),
+    ("2020-05-06 10:11:12\r\n", None),
 ]
 
 NUMBERS = [
     ("129.90", 129.9), ("-3.5", -3.5), ("007", 7.0), ("0", 0.0),
     ("1.299,90", None), ("R$ 10.00", None), ("n/d", None), ("", None), (None, None),
     ("-23,55", None), ("1e2", None), (" 1.0", None), ("1.", None), (".5", None),
+    ("12.5\n", None), ("12.5\r\n", None),
 ]
 
 INTEGERS = [
     ("4", 4), ("4.0", 4), ("2.5", 3), ("-2.5", -3), ("1.49", 1), ("0", 0),
     ("x", None), ("", None), (None, None), ("99999999999", None), ("12", 12),
+    ("12\n", None), ("12\r\n", None),
 ]
 
 

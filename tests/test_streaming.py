@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopstar.functions.parse import parse_timestamp
 from shopstar.plans.shop import Shop
 from shopstar.sources.raw import read_raw
 from shopstar.streaming import jobs
@@ -71,12 +72,35 @@ def test_late_alerts_once_per_order(spark, odd, shop):
     assert set(ids) == {r.order_id for r in late.collect()}
 
 
-def test_hourly_counts_close_after_watermark(spark, odd, shop):
-    out = arrive_in_two_rounds(spark, odd, "shop_orders",
-                               lambda s, o, c: jobs.hourly_orders_watermarked(spark, s, o, c, lateness="1 day"))
-    rows = out.collect()
-    hours = [r.hour_start for r in rows]
-    assert len(hours) == len(set(hours))
-    assert all(r.orders > 0 for r in rows)
-    total = shop.orders.where(F.col("order_purchase_ts").isNotNull()).count()
-    assert 0 < sum(r.orders for r in rows) <= total
+def test_hourly_counts_lose_no_order(spark, sf001):
+    """One made-up order of 2031 arrives with the first quarter of the feed."""
+    base = tempfile.mkdtemp(prefix="shopstar-hourly-")
+    source = os.path.join(base, "source")
+    feed = spark.read.parquet(os.path.join(sf001, "order_arrivals.parquet")).toPandas().sort_values("arrived_at")
+    feed.loc[feed.index[5], "order_purchase_timestamp"] = "2031-01-01 00:00:00"
+    for i in range(4):
+        part = feed.iloc[i * len(feed) // 4 : (i + 1) * len(feed) // 4]
+        spark.createDataFrame(part, jobs.ARRIVALS).coalesce(1).write.mode("append").parquet(source)
+        hours = jobs.hourly_orders_watermarked(
+            spark, source, os.path.join(base, "hours"), os.path.join(base, "hours-progress"))
+    aside = jobs.set_aside_orders(spark, source, os.path.join(base, "aside"), os.path.join(base, "aside-progress"))
+    counted, aside = hours.collect(), {r.set_aside: r.orders for r in aside.collect()}
+    assert len({r.hour_start for r in counted}) == len(counted)
+    assert aside["in the future"] >= 1 and aside["late"] > 0
+    last = max(r.hour_end for r in counted)
+    bought = spark.createDataFrame(feed, jobs.ARRIVALS).select(
+        parse_timestamp("order_purchase_timestamp").alias("bought"), parse_timestamp("arrived_at").alias("arrived"))
+    still_open = bought.where(
+        (F.col("bought") >= F.lit(last)) & (F.col("bought") <= F.col("arrived"))
+        & (F.col("bought") >= F.col("arrived") - F.expr("INTERVAL 2 days"))).count()
+    assert sum(r.orders for r in counted) + sum(aside.values()) + still_open == len(feed)
+    assert still_open < len(feed) / 50
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    """The batch was written twice, with sums that differ in the last digit."""
+    out = str(tmp_path / "out")
+    for epoch, attempt, revenue in ((1, 1, 5.0), (2, 2, 0.30000000000000004), (2, 3, 0.3)):
+        spark.createDataFrame([("2020-01-01", revenue, epoch, attempt)], "day string, revenue double, epoch long, attempt long") \
+            .write.mode("append").partitionBy("epoch", "attempt").parquet(out)
+    assert [tuple(r) for r in jobs.read_latest_epoch(spark, out).collect()] == [("2020-01-01", 0.3)]
