@@ -37,11 +37,14 @@ def main(argv: list[str] | None = None) -> int:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="shopstar", description="Run a shopstar job on a raw export folder.")
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("raw_root", help="folder holding one Parquet dataset per raw table")
+    parser.add_argument("raw_root", nargs="?", help="folder holding one Parquet dataset per raw table; "
+                        "without it, quality_gate_run and kpi_refresh use the stored mart")
     parser.add_argument("--year", type=int, help="year for the year-month rollups")
     parser.add_argument("--show", type=int, default=50, help="rows to print (default 50)")
     parser.add_argument("--output", help="write the result as Parquet to this new folder instead")
     args = parser.parse_args(argv)
+    if args.raw_root is None and list(inspect.signature(registry[args.job]).parameters.values())[1].default is not None:
+        parser.error(f"{args.job} needs a raw_root")
 
     spark = SparkSession.builder.appName(f"shopstar-{args.job}").getOrCreate()
     apply_recommended(spark)

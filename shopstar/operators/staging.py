@@ -116,39 +116,3 @@ def typed_select_sql(table: str, source: str) -> str:
 def parsed_columns(table: str) -> list[tuple[str, str, str]]:
     """(raw column, rule, typed column) for every column the typed view parses."""
     return [(src, rule, name) for name, rule, src in TYPED_SPECS[table] if rule != "text"]
-
-
-def typed_customers(raw: DataFrame) -> DataFrame:
-    return typed(raw, "shop_customers")
-
-
-def typed_orders(raw: DataFrame) -> DataFrame:
-    return typed(raw, "shop_orders")
-
-
-def typed_order_items(raw: DataFrame) -> DataFrame:
-    return typed(raw, "order_lines")
-
-
-def typed_order_payments(raw: DataFrame) -> DataFrame:
-    return typed(raw, "order_payments")
-
-
-def typed_order_reviews(raw: DataFrame) -> DataFrame:
-    return typed(raw, "order_reviews")
-
-
-def typed_products(raw: DataFrame) -> DataFrame:
-    return typed(raw, "shop_products")
-
-
-def typed_sellers(raw: DataFrame) -> DataFrame:
-    return typed(raw, "shop_sellers")
-
-
-def typed_category_translation(raw: DataFrame) -> DataFrame:
-    return typed(raw, "category_translation")
-
-
-def typed_geolocation(raw: DataFrame) -> DataFrame:
-    return typed(raw, "zip_geolocation")

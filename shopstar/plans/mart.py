@@ -67,6 +67,15 @@ def stage_csv_exports(
     return profiling.staging_row_counts(stage_raw(spark, raw))
 
 
+def build_mart_from_csv(
+    spark: SparkSession, paths: dict[str, str | list[str]],
+    with_line_breaks: tuple[str, ...] = ("order_reviews",),
+) -> DataFrame:
+    """From CSV exports of the nine tables to the stored fact, in one run."""
+    stage_csv_exports(spark, paths, with_line_breaks)
+    return build_star(spark, publish_typed_views(spark)).fact
+
+
 def publish_typed_views(spark: SparkSession, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """Publish the typed projections as `stg_t.<entity>` views over `stg`."""
     out = {}
@@ -177,12 +186,13 @@ def gated(report: DataFrame, results: DataFrame) -> DataFrame:
     return report.crossJoin(gate).where(F.col("ok") == 1).drop("ok")
 
 
-def quality_gate_run(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Build the mart, store the check results, print the ordered report, then
-    return the report behind the gate. The results are stored before the gate
+def quality_gate_run(spark: SparkSession, raw_root: str | None = None) -> DataFrame:
+    """Check the stored mart (building it first when `raw_root` is given),
+    store the check results, print the ordered report, then return the report
+    behind the gate. The results are stored before the gate
     is evaluated, so they survive a failed gate; acting on the returned rows
     raises 'QA tests failed. See qa.test_results.' when any check failed."""
-    built = build_and_store_mart(spark, raw_root, show_report=False)
+    built = build_and_store_mart(spark, raw_root, show_report=False) if raw_root else stored_mart(spark)
     results = store_qa_results(built)
     report = quality.qa_report(results)
     report.show(truncate=False)

@@ -70,12 +70,30 @@ def _is_view(spark: SparkSession, layer: str, name: str) -> bool:
     return spark.catalog.getTable(f"{_check(layer)}.{_check(name)}").tableType == "VIEW"
 
 
+def _has_columns(spark: SparkSession, layer: str, name: str, schema: T.StructType) -> bool:
+    """Whether `<layer>.<name>` is an unpartitioned table with these columns."""
+    qualified = f"{_check(layer)}.{_check(name)}"
+    if not spark.catalog.tableExists(qualified) or _is_view(spark, layer, name):
+        return False
+    columns = spark.catalog.listColumns(qualified)
+    return not any(c.isPartition for c in columns) and [(c.name, c.dataType) for c in columns] == [
+        (f.name, f.dataType.simpleString()) for f in schema]
+
+
 def publish_path(
-    spark: SparkSession, layer: str, name: str, path: str, schema: T.StructType | None = None
+    spark: SparkSession, layer: str, name: str, path: str, schema: T.StructType | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Point `<layer>.<name>` at the complete table stored at `path`. Passing
-    the schema that was written saves reading it back from the files."""
-    ensure_layer(spark, layer)
+    the schema that was written saves reading it back from the files.
+
+    An entry with the same columns is repointed, so that readers find a table
+    at any moment; one with other columns is made anew."""
+    ensure_layer(spark, layer, root)
+    if schema is not None and _has_columns(spark, layer, name, schema):
+        spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{layer}.{name}")
+        return spark.table(f"{layer}.{name}")
     _drop_entry(spark, layer, name)
     if schema is None:
         spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
@@ -108,7 +126,7 @@ def replace_table(df: DataFrame, layer: str, name: str, root: str | None = None)
     ensure_layer(spark, layer, root)
     path = new_version_path(spark, layer, name, root)
     df.write.mode("errorifexists").parquet(path)
-    return publish_path(spark, layer, name, path, df.schema)
+    return publish_path(spark, layer, name, path, df.schema, root)
 
 
 def replace_tables(frames: dict[str, DataFrame], layer: str, root: str | None = None,
@@ -132,7 +150,7 @@ def replace_tables(frames: dict[str, DataFrame], layer: str, root: str | None =
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
         for future in [pool.submit(write, name) for name in frames]:
             future.result()
-    return {name: publish_path(spark, layer, name, paths[name], frames[name].schema) for name in frames}
+    return {name: publish_path(spark, layer, name, paths[name], frames[name].schema, root) for name in frames}
 
 
 def replace_view(spark: SparkSession, layer: str, name: str, select_sql: str) -> DataFrame:

@@ -6,13 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstar.operators import staging
 from shopstar.plans import mart
 from shopstar.plans.shop import Shop
 from shopstar.sources import store
-from shopstar.sources.raw import read_raw
+from shopstar.sources.raw import RAW_TABLES, read_raw
 
 
 def multiset(df):
@@ -116,3 +117,33 @@ def test_dashboard_export_counts(spark, sf0001):
 
     assert counts["state_totals"] == jobs.state_totals(spark, sf0001).count()
     assert counts["top_categories"] == len(jobs.top_category_names(spark, sf0001).first().categories)
+
+
+def test_gate_and_charts_use_the_stored_mart(spark, sf0001):
+    built = mart.build_and_store_mart(spark, sf0001, show_report=False)
+    before = built.fact.inputFiles()
+    sizes = {r.dataset: r.rows for r in mart.kpi_refresh(spark).collect()}
+    assert sizes == {name: spark.table(f"kpi.{name}").count() for name in ("revenue_by_month", "top_categories", "cohort_pivot")}
+    assert all(sizes.values())
+    report = mart.quality_gate_run(spark)
+    assert spark.table("qa.test_results").count() == 7
+    with pytest.raises(Exception, match="QA tests failed"):
+        report.collect()
+    assert spark.table("mart.fact_order_item").inputFiles() == before
+
+
+def test_csv_exports_to_fact_in_one_run(spark, sf0001, tmp_path):
+    paths = {}
+    for table in RAW_TABLES:
+        paths[table] = str(tmp_path / table)
+        read_raw(spark, sf0001, table).write.csv(
+            paths[table], header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    fact = mart.build_mart_from_csv(spark, paths)
+    assert fact.exceptAll(Shop(spark, sf0001).fact).isEmpty() and fact.count() == Shop(spark, sf0001).fact.count()
+
+
+def test_explicit_root_and_repointed_entry(spark, tmp_path):
+    first = store.replace_table(spark.range(3), "stg", "repointed", str(tmp_path))
+    assert first.count() == 3
+    assert store.replace_table(spark.range(5), "stg", "repointed", str(tmp_path)).count() == 5
+    assert store.replace_table(spark.range(2).selectExpr("id as other"), "stg", "repointed", str(tmp_path)).columns == ["other"]
