@@ -131,6 +131,40 @@ def qa_results(
     )
 
 
+def failing_items(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    dim_seller: DataFrame,
+) -> DataFrame:
+    """(test_name, order_id, order_item_id, fact_rows): every order item that
+    fails a check, with its number of failing fact rows.
+
+    Missing keys are found on distinct keys first; fact rows then meet only
+    the keys without a dimension row, NULL included.
+    """
+    item = ("order_id", "order_item_id")
+
+    def orphans(name: str, dim: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:
+        missing = orphan_key_counts(fact, dim, fact_key, dim_key).select(F.col(fact_key).alias("_missing"))
+        return fact.join(missing, fact[fact_key].eqNullSafe(missing["_missing"]), "left_semi").select(
+            F.lit(name).alias("test_name"), *item)
+
+    row_tests = F.explode(F.array_compact(F.array(
+        F.when(negative_money(fact), F.lit(NON_NEGATIVE_MONEY)), F.when(review_out_of_range(fact), F.lit(REVIEW_RANGE)))))
+    failing = (
+        fact.select(row_tests.alias("test_name"), *item)
+        .unionByName(orphans(DATE_FK, dim_date, "purchase_date_key", "date_key"))
+        .unionByName(orphans(CUSTOMER_FK, dim_customer, "customer_id"))
+        .unionByName(orphans(PRODUCT_FK, dim_product, "product_id"))
+        .unionByName(orphans(SELLER_FK, dim_seller, "seller_id"))
+        .groupBy("test_name", *item).agg(F.count(F.lit(1)).alias("fact_rows"))
+    )
+    repeated = check_pk_unique(fact).select(F.lit(PK_UNIQUE).alias("test_name"), *item, F.col("dupes").alias("fact_rows"))
+    return failing.unionByName(repeated)
+
+
 def qa_report(results: DataFrame) -> DataFrame:
     """Results with PASS/FAIL; PASS first, then failures descending, then name."""
     status = F.when(F.col("failing_rows") == 0, "PASS").otherwise("FAIL")

@@ -8,9 +8,12 @@ storage root (see `shopstar.sources.store`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.operators import analytics, approx, dashboard, kpi, learning, profiling, quality
+from shopstar.operators import (
+    analytics, approx, buying, dashboard, finance, forecast, kpi, learning, logistics, profiling, quality)
 from shopstar.plans.shop import Shop
 from shopstar.sources.raw import RAW_TABLES
 
@@ -268,6 +271,47 @@ def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
     return analytics.repeat_buyer_rate(shop.orders, shop.customers)
 
 
+# ------------------------------------------- finance, logistics and buying
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return finance.payment_reconciliation(shop.orders, shop.items, shop.payments)
+
+
+def payment_by_item(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return finance.payment_by_item(shop.items, shop.payments)
+
+
+def freight_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return logistics.freight_by_distance(
+        shop.items, shop.orders, shop.customers, shop.sellers, analytics.geolocation_zip_centroids(shop.geolocation))
+
+
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return logistics.open_orders_by_day(shop.orders, shop.dim_date)
+
+
+def person_address_history(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return buying.person_address_history(shop.orders, shop.customers)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return buying.products_bought_together(Shop(spark, root).items)
+
+
+def category_demand_forecast(
+    spark: SparkSession, root: str, first_week: dt.date = dt.date(2021, 11, 1), weeks: int = 8
+) -> DataFrame:
+    shop = Shop(spark, root)
+    weekly = forecast.weekly_items(shop.orders, shop.items, shop.products, shop.translation)
+    return forecast.category_demand_forecast(weekly, first_week, weeks)
+
+
 # ------------------------------------------------------------ approximate
 
 

@@ -18,9 +18,9 @@ plan.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +45,11 @@ class MartBuild:
     report: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def stage_raw(spark: SparkSession, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def stage_raw(spark: SparkSession, raw: dict[str, DataFrame], root: str | None = None) -> dict[str, DataFrame]:
     """Store each raw table as `stg.<entity>` (all text), replacing earlier
     copies; the nine writes run as concurrent jobs."""
     names = {table: staging.TYPED_VIEW_NAMES[table] for table in raw}
-    stored = store.replace_tables({names[t]: df for t, df in raw.items()}, STAGING)
+    stored = store.replace_tables({names[t]: df for t, df in raw.items()}, STAGING, root)
     return {table: stored[names[table]] for table in raw}
 
 
@@ -63,17 +63,22 @@ def stage_csv_exports(
 
     Only tables `with_line_breaks` inside values read each file in one task;
     large files of the others are split."""
-    raw = {t: read_raw_csv(spark, p, t, multiline=t in with_line_breaks) for t, p in paths.items()}
-    return profiling.staging_row_counts(stage_raw(spark, raw))
+    return profiling.staging_row_counts(stage_raw(spark, read_csv_exports(spark, paths, with_line_breaks)))
+
+
+def read_csv_exports(
+    spark: SparkSession, paths: dict[str, str | list[str]], with_line_breaks: tuple[str, ...]
+) -> dict[str, DataFrame]:
+    return {t: read_raw_csv(spark, p, t, multiline=t in with_line_breaks) for t, p in paths.items()}
 
 
 def build_mart_from_csv(
     spark: SparkSession, paths: dict[str, str | list[str]],
     with_line_breaks: tuple[str, ...] = ("order_reviews",),
 ) -> DataFrame:
-    """From CSV exports of the nine tables to the stored fact, in one run."""
-    stage_csv_exports(spark, paths, with_line_breaks)
-    return build_star(spark, publish_typed_views(spark)).fact
+    """From CSV exports of the nine tables to the stored fact, in one run: see
+    `build_from_raw`. A malformed record fails the run."""
+    return build_from_raw(spark, read_csv_exports(spark, paths, with_line_breaks)).fact
 
 
 def publish_typed_views(spark: SparkSession, tables=RAW_TABLES) -> dict[str, DataFrame]:
@@ -86,7 +91,7 @@ def publish_typed_views(spark: SparkSession, tables=RAW_TABLES) -> dict[str, Dat
     return out
 
 
-def build_star(spark: SparkSession, typed: dict[str, DataFrame]) -> MartBuild:
+def build_star(spark: SparkSession, typed: dict[str, DataFrame], root: str | None = None) -> MartBuild:
     """Build and store the five dimensions and the fact from typed views
     (six independent writes, run as concurrent jobs)."""
     orders, items = typed["shop_orders"], typed["order_lines"]
@@ -104,20 +109,30 @@ def build_star(spark: SparkSession, typed: dict[str, DataFrame]) -> MartBuild:
         "dim_customer": model.dim_customer(typed["shop_customers"]),
         "dim_date": model.dim_date(orders),
         "fact_order_item": fact,
-    }, MART)
+    }, MART, root)
     dims = {n: stored[n] for n in ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date")}
     return MartBuild(fact=stored["fact_order_item"], dims=dims, typed=typed)
 
 
-def build_and_store_mart(spark: SparkSession, raw_root: str, show_report: bool = True) -> MartBuild:
-    """Whole build: stage the nine raw tables as text, publish the typed
+def build_and_store_mart(
+    spark: SparkSession, raw_root: str, show_report: bool = True, root: str | None = None
+) -> MartBuild:
+    """Whole build from the raw tables in `raw_root`: see `build_from_raw`."""
+    shop = Shop(spark, raw_root)
+    return build_from_raw(spark, {t: shop.raw(t) for t in RAW_TABLES}, show_report, root)
+
+
+def build_from_raw(
+    spark: SparkSession, raw: dict[str, DataFrame], show_report: bool = True, root: str | None = None
+) -> MartBuild:
+    """Stage the nine raw tables as text, publish the typed
     views, store the dimensions and the fact, and report load numbers
     (staging counts, purchase-time parse profile, reconciliation, NULL keys).
+    Files go below `root` if given, else below the session's storage root.
     """
-    shop = Shop(spark, raw_root)
-    staged = stage_raw(spark, {t: shop.raw(t) for t in RAW_TABLES})
+    staged = stage_raw(spark, raw, root)
     typed = publish_typed_views(spark)
-    built = build_star(spark, typed)
+    built = build_star(spark, typed, root)
     built.report = {
         "staging_row_counts": profiling.staging_row_counts(staged),
         "timestamp_parse_profile": profiling.timestamp_parse_profile(typed["shop_orders"]),
@@ -143,6 +158,36 @@ def stored_mart(spark: SparkSession) -> MartBuild:
     return MartBuild(fact=spark.table(f"{MART}.fact_order_item"), dims=dims, typed=typed)
 
 
+def stored_tables(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """Per stored table of the build: rows, read by name, and the number of its
+    versions that still take up space below the storage root. Staging tables
+    go by the names of their raw tables."""
+    names = {t: (STAGING, staging.TYPED_VIEW_NAMES[t]) for t in RAW_TABLES} | {
+        t: (MART, t) for t in ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date", "fact_order_item")}
+    counts = [
+        spark.table(f"{layer}.{name}").agg(
+            F.lit(shown).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+            F.lit(store.stored_versions(spark, layer, name, root)).cast("long").alias("copies"))
+        for shown, (layer, name) in names.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def failing_items(spark: SparkSession) -> DataFrame:
+    """Run the seven checks on the stored mart, store their results as
+    `qa.test_results`, and name every order item that fails one."""
+    built = stored_mart(spark)
+    store_qa_results(built)
+    d = built.dims
+    return quality.failing_items(built.fact, d["dim_date"], d["dim_customer"], d["dim_product"], d["dim_seller"])
+
+
+def stored_gate(spark: SparkSession) -> DataFrame:
+    """The gate over the check results that are stored: one row ok = 1, or the
+    gate error when the row is computed and any check failed."""
+    return quality.qa_gate(spark.table(f"{QA}.{RESULTS_TABLE}"))
+
+
 def store_qa_results(built: MartBuild) -> DataFrame:
     """Evaluate the seven checks on the stored mart and store `qa.test_results`."""
     d = built.dims
@@ -224,18 +269,23 @@ def kpi_refresh(spark: SparkSession, raw_root: str | None = None, max_month: int
 DASHBOARD_DOCUMENTS = ("state_totals", "delivery_hist", "cohort_matrix", "top_categories")
 
 
-def dashboard_export(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
-    """Write the four dashboard documents as JSON into a fresh export folder
-    and return (document, records): the number of top-level elements of each
-    document as read back from storage.
+def export_folder(spark: SparkSession, folder: str | None) -> str:
+    """`folder` if given, else one for the exports of this application."""
+    return folder.rstrip("/") if folder else f"{store.storage_root(spark)}/exports/{spark.sparkContext.applicationId}"
+
 
-    A new folder per export keeps earlier exports intact for readers that are
-    still using them; the latest export replaces them as the current one.
-    The four documents are independent, so they are written as concurrent
-    jobs.
+def dashboard_export(spark: SparkSession, raw_root: str, folder: str | None = None) -> DataFrame:
+    """Write the four dashboard documents as JSON files with fixed names into
+    `folder` and return (document, records): the number of top-level elements
+    of each document as read back from storage.
+
+    Exporting again replaces the files, each in one step, so a page always
+    finds complete documents. Files that another application wrote are left
+    alone and raise FileExistsError. The four documents are independent, so
+    they are written as concurrent jobs.
     """
     shop = Shop(spark, raw_root)
-    base = store.storage_root(spark, out_root) + f"/dashboard/v-{uuid.uuid4().hex}"
+    base = export_folder(spark, folder)
     writes = [
         lambda: store.write_json_document(
             dashboard.state_totals(shop.distinct_orders, shop.customers, shop.payment_rollup),
@@ -267,12 +317,43 @@ def read_dashboard_counts(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def json_export(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
+def dashboard_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number that a page shows from the documents in `folder`, as
+    (document, item, field, value): item is the state, bin start, cohort month
+    or category, and field names the number."""
+
+    def document(name: str, schema: str) -> DataFrame:
+        return spark.read.text(f"{folder}/{name}.json").select(F.from_json("value", schema).alias("d"))
+
+    def number(item: Column, field: Column, value: Column) -> list[Column]:
+        return [item.cast("string").alias("item"), field.cast("string").alias("field"), value.cast("double").alias("value")]
+
+    fields = ("revenue", "orders", "customers", "aov", "delivery_days")
+    states = document("state_totals", f"array<struct<customer_state:string,{','.join(f'{f}:double' for f in fields)}>>")
+    shown = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"s.{f}").alias("value")) for f in fields]))
+    cohorts = document("cohort_matrix", "struct<cohort_months:array<string>,months_since:array<int>,matrix:array<array<double>>>")
+    cells = cohorts.select("d.months_since", F.explode(F.arrays_zip("d.cohort_months", "d.matrix")).alias("c")).select(
+        "c.cohort_months", F.explode(F.arrays_zip("months_since", "c.matrix")).alias("cell"))
+    numbers = {
+        "state_totals": states.select(F.explode("d").alias("s")).select("s.customer_state", shown.alias("n")).select(
+            *number(F.col("customer_state"), F.col("n.field"), F.col("n.value"))),
+        "delivery_hist": document("delivery_hist", "array<struct<bin_start:double,orders:double>>").select(
+            F.explode("d").alias("b")).select(*number(F.col("b.bin_start").cast("long"), F.lit("orders"), F.col("b.orders"))),
+        "cohort_matrix": cells.select(*number(F.col("cohort_months"), F.col("cell.months_since"), F.col("cell.matrix"))),
+        "top_categories": document("top_categories", "array<string>").select(F.posexplode("d")).select(
+            *number(F.col("col"), F.lit("rank"), F.col("pos") + 1)),
+    }
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(f"{name}.json").alias("document"), "*") for name, df in numbers.items()])
+
+
+def json_export(spark: SparkSession, raw_root: str, folder: str | None = None) -> DataFrame:
     """Write state totals as one JSON document (array of objects, NULLs kept,
-    rows in order) and return it read back: position plus the fields."""
+    rows in order), replacing an earlier one of this application, and return it
+    read back: position plus the fields."""
     shop = Shop(spark, raw_root)
     st = dashboard.state_totals(shop.distinct_orders, shop.customers, shop.payment_rollup)
-    path = store.storage_root(spark, out_root) + f"/exports/v-{uuid.uuid4().hex}/state_totals.json"
+    path = export_folder(spark, folder) + "/state_totals.json"
     store.write_json_document(st, path)
     schema = "array<struct<customer_state:string,revenue:double,orders:bigint,customers:bigint,aov:double,delivery_days:double>>"
     doc = spark.read.text(path).select(F.from_json("value", schema).alias("a"))

@@ -4,8 +4,9 @@ Tables live under the cluster's shared folder named by `spark.checkpoint.dir`
 (or a root passed explicitly) and are registered in the session catalog as
 `<layer>.<name>`. Every write goes to a fresh version folder and the catalog
 entry is then pointed at it: a reader never sees a half-written table, a
-rerun or a restart after a failure simply publishes a new complete version,
-and nothing a previous run wrote is ever deleted by this code.
+rerun or a restart after a failure simply publishes a new complete version.
+What an earlier run wrote is never deleted or replaced by this code;
+`remove_superseded` frees the space of versions that this run has replaced.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+#: (layer, name, path) of the table versions, and paths of the documents, that
+#: this process has written. Only these are ever removed or replaced.
+_versions: set[tuple[str, str, str]] = set()
+_documents: set[str] = set()
+
 
 def storage_root(spark: SparkSession, root: str | None = None) -> str:
     """Root folder for stored tables: `root` if given, else the shared folder
@@ -126,6 +132,7 @@ def replace_table(df: DataFrame, layer: str, name: str, root: str | None = None)
     ensure_layer(spark, layer, root)
     path = new_version_path(spark, layer, name, root)
     df.write.mode("errorifexists").parquet(path)
+    _versions.add((layer, name, path))
     return publish_path(spark, layer, name, path, df.schema, root)
 
 
@@ -146,6 +153,7 @@ def replace_tables(frames: dict[str, DataFrame], layer: str, root: str | None =
 
     def write(name: str) -> None:
         frames[name].write.mode("errorifexists").parquet(paths[name])
+        _versions.add((layer, name, paths[name]))
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
         for future in [pool.submit(write, name) for name in frames]:
@@ -153,6 +161,46 @@ def replace_tables(frames: dict[str, DataFrame], layer: str, root: str | None =
     return {name: publish_path(spark, layer, name, paths[name], frames[name].schema, root) for name in frames}
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder under the storage root and read it back, for
+    results that several later steps use."""
+    path = f"{storage_root(df.sparkSession)}/scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system that holds `path`, and `path` as it names it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def stored_versions(spark: SparkSession, layer: str, name: str, root: str | None = None) -> int:
+    """Number of versions of `<layer>.<name>` whose files are still there."""
+    files, folder = _files(spark, f"{storage_root(spark, root)}/{_check(layer)}/{_check(name)}")
+    return len(files.listStatus(folder)) if files.exists(folder) else 0
+
+
+def remove_superseded(spark: SparkSession, root: str | None = None) -> list[str]:
+    """Delete the table versions below the storage root that this process wrote
+    and has replaced since, and return their folders. The version that the
+    catalog names stays, and so does everything that another run wrote.
+
+    Run it when no query still reads an older version."""
+    base = storage_root(spark, root) + "/"
+    removed = []
+    for layer, name, path in sorted(v for v in _versions if v[2].startswith(base)):
+        if not spark.catalog.tableExists(f"{layer}.{name}"):
+            continue
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").where("col_name = 'Location'").first()
+        if details and not details.data_type.endswith(path.rsplit("/", 1)[1]):
+            files, folder = _files(spark, path)
+            files.delete(folder, True)
+            _versions.discard((layer, name, path))
+            removed.append(path)
+    return removed
+
+
 def replace_view(spark: SparkSession, layer: str, name: str, select_sql: str) -> DataFrame:
     """Publish `select_sql` as the persistent view `<layer>.<name>`, replacing
     an earlier definition. Rows are not stored: readers always see the
@@ -165,9 +213,34 @@ def replace_view(spark: SparkSession, layer: str, name: str, select_sql: str) ->
     return spark.table(qualified)
 
 
+def _write_document(document: DataFrame, path: str) -> str:
+    """Store the one row of `document` as the plain text file `path`.
+
+    The finished file takes its name in one step, so readers find either the
+    earlier document or the new one. Only a document that this process wrote
+    is replaced; any other file at `path` raises FileExistsError.
+    """
+    spark = document.sparkSession
+    files, target = _files(spark, path)
+    if path not in _documents and files.exists(target):
+        raise FileExistsError(f"{path} was written by another run; choose another folder")
+    folder, name = path.rsplit("/", 1)
+    parts = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    document.coalesce(1).write.text(parts)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    part = files.globStatus(hadoop.Path(f"{parts}/part-*"))[0].getPath()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(part, files.makeQualified(target), overwrite)
+    _documents.add(path)
+    files.delete(hadoop.Path(parts), True)
+    return path
+
+
 def write_json_document(df: DataFrame, path: str, order_by: list | None = None) -> str:
     """Write a small aggregate as one JSON array of objects, in row order,
-    with NULL fields written as null. Returns the file's folder.
+    with NULL fields written as null. Returns the path.
 
     The rows are gathered into one array by a single aggregate, which is
     meant for dashboard-sized results only; the document is written by one
@@ -185,19 +258,14 @@ def write_json_document(df: DataFrame, path: str, order_by: list | None = None)
             {"ignoreNullFields": "false"},
         ).alias("value")
     )
-    doc.coalesce(1).write.mode("errorifexists").text(path)
-    return path
+    return _write_document(doc, path)
 
 
 def write_json_value(df: DataFrame, column: str, path: str) -> str:
     """Write the single value of `column` (one row) as a JSON document."""
-    doc = df.select(F.to_json(F.col(column), {"ignoreNullFields": "false"}).alias("value"))
-    doc.coalesce(1).write.mode("errorifexists").text(path)
-    return path
+    return _write_document(df.select(F.to_json(F.col(column), {"ignoreNullFields": "false"}).alias("value")), path)
 
 
 def write_json_record(df: DataFrame, path: str) -> str:
     """Write a one-row DataFrame as a single JSON object."""
-    doc = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"))
-    doc.coalesce(1).write.mode("errorifexists").text(path)
-    return path
+    return _write_document(df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value")), path)

@@ -9,8 +9,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from shopstar.operators import staging
-from shopstar.plans import mart
+from shopstar.operators import quality, staging
+from shopstar.plans import jobs, mart
 from shopstar.plans.shop import Shop
 from shopstar.sources import store
 from shopstar.sources.raw import RAW_TABLES, read_raw
@@ -97,6 +97,57 @@ def test_json_document_keeps_nulls_and_order(spark, tmp_path):
     assert json.loads(text) == [{"k": 1, "v": "a"}, {"k": 2, "v": None}]
 
 
+def test_only_documents_of_this_run_are_replaced(spark, tmp_path):
+    path = str(tmp_path / "doc.json")
+    for value in ("a", "b"):
+        store.write_json_value(spark.createDataFrame([([value],)], "v array<string>"), "v", path)
+        assert json.loads((tmp_path / "doc.json").read_text()) == [value]
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["doc.json"]
+    (tmp_path / "other.json").write_text("kept")
+    with pytest.raises(FileExistsError):
+        store.write_json_value(spark.createDataFrame([(["c"],)], "v array<string>"), "v", str(tmp_path / "other.json"))
+    assert (tmp_path / "other.json").read_text() == "kept"
+
+
+def test_removing_superseded_versions_spares_current_and_foreign_ones(spark, tmp_path):
+    root = str(tmp_path)
+    old = store.replace_table(spark.range(3), "stg", "superseded", root).inputFiles()
+    store.replace_table(spark.range(5), "stg", "superseded", root)
+    foreign = tmp_path / "stg" / "superseded" / "v-foreign"
+    foreign.mkdir()
+    removed = store.remove_superseded(spark, root)
+    assert len(removed) == 1 and all(removed[0] in f for f in old)
+    assert store.remove_superseded(spark, root) == []
+    assert foreign.exists() and store.stored_versions(spark, "stg", "superseded", root) == 2
+    assert spark.table("stg.superseded").count() == 5
+
+
+def test_dashboard_numbers_are_those_of_the_jobs(spark, sf0001, tmp_path):
+    mart.dashboard_export(spark, sf0001, str(tmp_path))
+    shown = {}
+    for r in mart.dashboard_numbers(spark, str(tmp_path)).collect():
+        shown.setdefault(r.document, {})[r.item, r.field] = r.value
+    for r in jobs.state_totals(spark, sf0001).collect():
+        assert all(shown["state_totals.json"][r.customer_state, f] == r[f] for f in ("revenue", "orders", "customers", "aov", "delivery_days"))
+    bins = {(str(int(r.bin_start)), "orders"): r.orders for r in jobs.delivery_histogram(spark, sf0001).collect()}
+    assert shown["delivery_hist.json"] == bins
+    grid = jobs.cohort_matrix(spark, sf0001).first()
+    assert shown["cohort_matrix.json"] == {
+        (month, str(j)): n for month, row in zip(grid.cohort_months, grid.matrix) for j, n in enumerate(row)}
+    names = jobs.top_category_names(spark, sf0001).first().categories
+    assert shown["top_categories.json"] == {(name, "rank"): i + 1 for i, name in enumerate(names)}
+
+
+def test_failing_items_add_up_to_the_stored_results(spark, odd):
+    mart.build_and_store_mart(spark, odd, show_report=False)
+    items = mart.failing_items(spark).groupBy("test_name").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("fact_rows").alias("rows")).collect()
+    expected = {r.test_name: r.failing_rows for r in spark.table("qa.test_results").collect() if r.failing_rows}
+    assert {r.test_name: r["items"] if r.test_name == quality.PK_UNIQUE else r["rows"] for r in items} == expected
+    with pytest.raises(Exception, match="QA tests failed"):
+        mart.stored_gate(spark).collect()
+
+
 def test_quality_gate_run_stores_results_before_failing(spark, sf0001):
     report = mart.quality_gate_run(spark, sf0001)
     stored = spark.table("qa.test_results").collect()
@@ -113,8 +164,6 @@ def test_dashboard_export_counts(spark, sf0001):
     counts = dict(tuple(r) for r in mart.dashboard_export(spark, sf0001).collect())
     assert counts["delivery_hist"] == 30 and counts["cohort_matrix"] == 1
     assert counts["top_categories"] <= 20
-    from shopstar.plans import jobs
-
     assert counts["state_totals"] == jobs.state_totals(spark, sf0001).count()
     assert counts["top_categories"] == len(jobs.top_category_names(spark, sf0001).first().categories)
 
