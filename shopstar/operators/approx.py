@@ -11,6 +11,7 @@ weighted Misra-Gries summaries built per partition with pandas inside
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.labels import month_start, months_apart
 from shopstar.operators.dashboard import delivery_days, unique_customers
 from shopstar.operators.kpi import sorted_small
+from shopstar.sources.store import materialized
 
 # Relative standard deviation of the distinct-count sketches (1%).
 DISTINCT_RSD = 0.01
@@ -93,51 +95,44 @@ def misra_gries_partitions(counters: int):
 
 def heavy_hitter_products(fact: DataFrame, share: float = 0.0075, counters: int = 2000) -> DataFrame:
     """Products whose item revenue is at least `share` of all item revenue,
-    with their revenue, found in memory bounded by `counters` per task.
+    with their revenue, found in bounded memory.
 
-    Pass 1 builds a weighted Misra-Gries summary in every partition (at most
-    `counters` products each), sums the summaries per product and reduces the
-    result once more to at most `counters` candidates; any product holding
+    Pass 1 builds a weighted Misra-Gries summary in every partition, sums the
+    summaries per product and reduces the result once more; any product holding
     more than 2 / (counters + 1) of the positive revenue survives. Pass 2
-    computes the exact revenue of just those candidates (a broadcast of at
-    most `counters` ids, then a map-side aggregate) and keeps the products
+    computes the exact revenue of just those candidates and keeps the products
     above `share` of the total. The shuffle carries summaries, never one row
     per product.
 
-    The candidate cap never drops a qualifying product: the overall and the
-    positive revenue are computed first (one small aggregate), and when
-    negative prices are so large that the summary's guarantee would not
-    cover `share`, exact per-product sums are used instead. The default
-    threshold sits between the "must report" (1%) and "must not report"
-    (0.5%) shares.
+    No qualifying product is lost: a summary holds `counters` products, or
+    as many as that guarantee needs where negative prices make the total much
+    smaller than the positive revenue. The default threshold sits between the
+    "must report" (1%) and "must not report" (0.5%) shares.
     """
-    rows = fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull()).select(
-        F.col("product_id").alias("key"), F.col("item_price").alias("weight")
+    rows = materialized(
+        fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull()).select(
+            F.col("product_id").alias("key"), F.col("item_price").alias("weight")),
+        "item-revenue",
     )
     total, positive = rows.agg(
         F.sum("weight"), F.sum(F.when(F.col("weight") > 0, F.col("weight")))
     ).first()
     if total is None or total <= 0:
         return fact.sparkSession.createDataFrame([], "product_id string, revenue_estimate double")
-    threshold = F.lit(share * total)
-    if 2.0 * (positive or 0.0) / (counters + 1) >= share * total:
-        exact = rows.groupBy("key").agg(F.sum("weight").alias("revenue_estimate"))
-    else:
-        summaries = rows.mapInPandas(misra_gries_partitions(counters), "key string, weight double")
-        merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
-        cut_row = merged.orderBy(F.desc("weight")).limit(counters + 1).agg(
-            F.min("weight").alias("_cut"), F.count(F.lit(1)).alias("_n")
-        )
-        cut = F.when(F.col("_n") > counters, F.col("_cut")).otherwise(F.lit(0.0))
-        candidates = merged.crossJoin(cut_row).where(F.col("weight") > cut).select(
-            F.col("key").alias("product_id")
-        )
-        exact = (
-            rows.join(F.broadcast(candidates), rows["key"] == candidates["product_id"], "left_semi")
-            .groupBy("key")
-            .agg(F.sum("weight").alias("revenue_estimate"))
-        )
-    return exact.where(F.col("revenue_estimate") >= threshold).select(
+    counters = max(counters, math.ceil(2.0 * positive / (share * total)))
+    summaries = rows.mapInPandas(misra_gries_partitions(counters), "key string, weight double")
+    merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
+    cut_row = merged.orderBy(F.desc("weight")).limit(counters + 1).agg(
+        F.min("weight").alias("_cut"), F.count(F.lit(1)).alias("_n")
+    )
+    cut = F.when(F.col("_n") > counters, F.col("_cut")).otherwise(F.lit(0.0))
+    candidates = merged.crossJoin(cut_row).where(F.col("weight") > cut).select(F.col("key").alias("product_id"))
+    exact = (
+        rows.join(candidates, rows["key"] == candidates["product_id"], "left_semi")
+        .groupBy("key")
+        .agg(F.sum("weight").alias("revenue_estimate"))
+    )
+    return exact.where(F.col("revenue_estimate") >= F.lit(share * total)).select(
         F.col("key").alias("product_id"), "revenue_estimate"
     )
 

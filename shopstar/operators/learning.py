@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.labels import elapsed_days
 from shopstar.functions.parse import parse_int
 from shopstar.operators.dashboard import delivery_days, unique_customers
+from shopstar.sources.store import materialized
 
 HELD_OUT_SUFFIXES = ("c", "d", "e", "f")
 
@@ -113,10 +114,11 @@ def delivery_days_model(
     """
     feats = order_purchase_features(distinct_orders, items, customers, sellers, products)
     base = F.when(F.col("max_ship_lead") >= 0, F.col("max_ship_lead")).otherwise(F.lit(0.0))
-    labelled = (
+    labelled = materialized(
         delivery_days(feats).where(F.col("days").isNotNull())
         .withColumn("base", base)
-        .withColumn("label", F.col("days") - F.col("base"))
+        .withColumn("label", F.col("days") - F.col("base")),
+        "delivery-features",
     )
     numeric = ["purchase_month", "purchase_dow", "purchase_hour", "same_state", "n_items",
                "total_price", "total_freight", "total_weight", "n_sellers", "max_ship_lead", "min_ship_lead"]
@@ -180,6 +182,7 @@ def low_review_risk_model(reviews: DataFrame, orders: DataFrame, items: DataFram
         {"status": "?", "days_late": 0.0, "is_late": 0.0, "not_delivered": 1.0, "delivery_days": 0.0,
          "promised_days": 0.0, "n_items": 0.0, "total_price": 0.0, "total_freight": 0.0, "n_sellers": 0.0}
     )
+    data = materialized(data, "review-features")
     numeric = ["days_late", "is_late", "not_delivered", "delivery_days", "promised_days",
                "n_items", "total_price", "total_freight", "n_sellers"]
     pipeline = Pipeline(stages=[

@@ -158,16 +158,16 @@ def stored_mart(spark: SparkSession) -> MartBuild:
     return MartBuild(fact=spark.table(f"{MART}.fact_order_item"), dims=dims, typed=typed)
 
 
-def stored_tables(spark: SparkSession, root: str | None = None) -> DataFrame:
+def stored_tables(spark: SparkSession, storage: str | None = None) -> DataFrame:
     """Per stored table of the build: rows, read by name, and the number of its
-    versions that still take up space below the storage root. Staging tables
+    versions that still take up space below the `storage` root. Staging tables
     go by the names of their raw tables."""
     names = {t: (STAGING, staging.TYPED_VIEW_NAMES[t]) for t in RAW_TABLES} | {
         t: (MART, t) for t in ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date", "fact_order_item")}
     counts = [
         spark.table(f"{layer}.{name}").agg(
             F.lit(shown).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-            F.lit(store.stored_versions(spark, layer, name, root)).cast("long").alias("copies"))
+            F.lit(store.stored_versions(spark, layer, name, storage)).cast("long").alias("copies"))
         for shown, (layer, name) in names.items()
     ]
     return reduce(DataFrame.unionByName, counts)
@@ -413,34 +413,39 @@ def benchmark_rollup_with_layout(spark: SparkSession, raw_root: str, year: int =
 
 # ------------------------------------------------------ incremental merge
 
-MERGE_BUCKET = "order_bucket"
+MERGE_MONTH, MERGE_BUCKET = "purchase_month", "order_bucket"
 MERGE_BUCKETS_PROPERTY = "merge_buckets"
 
 
-def order_bucket(buckets: int) -> Column:
-    """Hash bucket of the order id: all rows of an order share a bucket."""
-    return F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
+def with_merge_partition(fact: DataFrame, buckets: int) -> DataFrame:
+    """Adds the purchase month ('none' without a date) and a hash bucket of the
+    order id."""
+    return fact.withColumns({
+        MERGE_MONTH: F.coalesce(F.date_format("purchase_date_key", "yyyy-MM"), F.lit("none")),
+        MERGE_BUCKET: F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"),
+    })
 
 
-def _write_bucketed(df: DataFrame, path: str) -> None:
-    # Range partitioning on (bucket, order, item) keeps each task to a few
-    # buckets (few files) and splits a hot order across tasks by item.
+def _write_merge_partitions(df: DataFrame, path: str) -> None:
+    # Range partitioning on (month, bucket, order, item) keeps each task to a
+    # few partitions (few files) and splits a hot order across tasks by item.
     (
-        df.repartitionByRange(MERGE_BUCKET, "order_id", "order_item_id")
+        df.repartitionByRange(MERGE_MONTH, MERGE_BUCKET, "order_id", "order_item_id")
         .write.mode("errorifexists")
-        .partitionBy(MERGE_BUCKET)
+        .partitionBy(MERGE_MONTH, MERGE_BUCKET)
         .parquet(path)
     )
 
 
 def store_mergeable_fact(fact: DataFrame, layer: str = MART, name: str = "fact_order_item",
-                         buckets: int = 64) -> DataFrame:
-    """Store the fact partitioned by a hash bucket of order id, so later
-    merges rewrite only the buckets their rows fall into."""
+                         buckets: int = 4) -> DataFrame:
+    """Store the fact partitioned by purchase month and a hash bucket of order
+    id, so later merges rewrite only the partitions their rows fall into.
+    Choose `buckets` so that a month's bucket is a few GB."""
     spark = fact.sparkSession
     path = store.new_version_path(spark, layer, name)
-    _write_bucketed(fact.withColumn(MERGE_BUCKET, order_bucket(buckets)), path)
-    table = store.publish_partitioned(spark, layer, name, path, [MERGE_BUCKET])
+    _write_merge_partitions(with_merge_partition(fact, buckets), path)
+    table = store.publish_partitioned(spark, layer, name, path, [MERGE_MONTH, MERGE_BUCKET])
     spark.sql(f"ALTER TABLE {layer}.{name} SET TBLPROPERTIES ('{MERGE_BUCKETS_PROPERTY}' = '{buckets}')")
     return table
 
@@ -454,42 +459,45 @@ def merge_into_fact(
 ) -> DataFrame:
     """Upsert `updates` into a fact stored by `store_mergeable_fact`: every
     stored row whose key appears in `updates` is replaced by the rows
-    `updates` has for it, and new keys are added.
-
-    Only the order buckets that the updates touch are read and rewritten
-    (copy-on-write at partition level): the merged rows of those buckets go
-    to a new folder and the catalog's partitions are pointed at it, so the
-    cost follows the size of the batch and the buckets it touches, not the
-    whole fact. Merging the same batch again, or again after a failure at
-    any point, gives the same table, because each touched bucket is always
-    rebuilt as (stored rows without the batch's keys) + (batch rows).
+    `updates` has for it, and new keys are added. `keys` include the order id.
+
+    Only the partitions that hold such rows, before or after the merge, are
+    rewritten: the usual batch of recent orders leaves earlier months alone. To
+    find them, the keys and dates of the stored rows are read, not the rest.
+    The merged partitions go to a new folder and the catalog is pointed at
+    it. Merging the same batch again, or again after a failure at any point,
+    gives the same table, because a partition is always rebuilt as (stored
+    rows without the batch's keys) + (batch rows).
     """
     qualified = f"{layer}.{name}"
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
-    buckets = int(props[MERGE_BUCKETS_PROPERTY])
+    partition = [MERGE_MONTH, MERGE_BUCKET]
     current = spark.table(qualified)
-    upd = updates.select(*[c for c in current.columns if c != MERGE_BUCKET]).withColumn(
-        MERGE_BUCKET, order_bucket(buckets)
-    )
-    # At most `buckets` small integers reach the driver.
-    touched = sorted(r[0] for r in upd.select(MERGE_BUCKET).distinct().collect())
+    columns = [c for c in current.columns if c not in partition]
+    batch = store.materialized(
+        with_merge_partition(updates.select(*columns), int(props[MERGE_BUCKETS_PROPERTY])), "merge-batch")
+    new_keys = batch.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+    same_key = reduce(Column.__and__, [current[k].eqNullSafe(new_keys[f"_u_{k}"]) for k in keys])
+    replaced = current.join(new_keys, same_key, "left_semi").select(*partition)
+    # At most months x buckets rows reach the driver.
+    touched = {tuple(r) for r in batch.select(*partition).union(replaced).distinct().collect()}
     if not touched:
         return current
-    upd_keys = upd.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(upd_keys[f"_u_{k}"])
-        cond = c if cond is None else cond & c
-    kept = current.where(F.col(MERGE_BUCKET).isin(touched)).join(upd_keys, cond, "left_anti")
+    months = sorted({m for m, _ in touched})
+    affected = reduce(Column.__or__, [
+        (F.col(MERGE_MONTH) == m) & F.col(MERGE_BUCKET).isin([b for month, b in touched if month == m]) for m in months])
+    kept = current.where(affected).join(new_keys, same_key, "left_anti")
     path = store.new_version_path(spark, layer, name)
-    _write_bucketed(kept.unionByName(upd), path)
-    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-    for b in touched:
-        spec, location = f"{MERGE_BUCKET}={b}", f"{path}/{MERGE_BUCKET}={b}"
-        if spec in existing:
-            spark.sql(f"ALTER TABLE {qualified} PARTITION ({MERGE_BUCKET} = {b}) SET LOCATION '{location}'")
-        else:
-            spark.sql(f"ALTER TABLE {qualified} ADD PARTITION ({MERGE_BUCKET} = {b}) LOCATION '{location}'")
+    _write_merge_partitions(kept.unionByName(batch), path)
+    written = {tuple(r) for r in spark.read.schema(current.schema).parquet(path).select(*partition).distinct().collect()}
+    for month, bucket in sorted(touched):
+        spec = f"PARTITION ({MERGE_MONTH} = '{month}', {MERGE_BUCKET} = {bucket})"
+        if (month, bucket) in written:
+            location = f"{path}/{MERGE_MONTH}={month}/{MERGE_BUCKET}={bucket}"
+            spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{location}'")
+        else:  # all of its rows moved to other months
+            spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {spec}")
     spark.catalog.refreshTable(qualified)
     return spark.table(qualified)
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.labels import elapsed_days
 from shopstar.functions.parse import parse_double, parse_timestamp
 from shopstar.operators import model, staging
+from shopstar.sources import store
 from shopstar.sources.raw import raw_schema
 
 
@@ -104,17 +105,24 @@ def late_delivery_alerts(spark: SparkSession, source_dir: str, output: str, chec
 
 def build_fact_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                       orders: DataFrame, payments: DataFrame, reviews: DataFrame,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Turn arriving order lines into fact rows and add them to the stored
-    fact. Orders, payments and reviews are static typed tables; each line
-    joins them exactly as in the batch fact (a stream-static join needs no
-    state), so the stored fact equals the batch fact as a multiset."""
+                      max_files_per_trigger: int | None = None, name: str = "fact_order_item_stream") -> DataFrame:
+    """Turn arriving order lines into fact rows and merge them into the stored
+    fact, which can be read as `mart.<name>`. Orders, payments and reviews are
+    static typed tables; each line joins them exactly as in the batch fact (a
+    stream-static join needs no state), so the stored fact equals the batch
+    fact as a multiset.
+
+    A line that arrives again adds a row, as it does in the batch fact, so a
+    batch's rows are added to those of the same key. The sink's commit log
+    makes a replayed batch count once. Payments and reviews are summed per
+    order before the stream starts, not once per batch.
+    """
+    payment_rollup = store.materialized(model.order_payment_rollup(payments), "payment-rollup")
+    review_rollup = store.materialized(model.order_review_rollup(reviews), "review-rollup")
     lines = staging.typed(raw_stream(spark, source_dir, "order_lines", max_files_per_trigger), "order_lines")
-    fact = model.fact_order_item(
-        lines, orders, model.order_payment_rollup(payments), model.order_review_rollup(reviews)
-    )
+    fact = model.fact_order_item(lines, orders, payment_rollup, review_rollup)
     _run_to_sink(fact, output, checkpoint, "build_fact_stream")
-    return read_sink(spark, output)
+    return store.replace_view(spark, "mart", name, f"SELECT * FROM parquet.`{output}`")
 
 
 ARRIVALS = "order_id string, order_purchase_timestamp string, arrived_at string"

@@ -70,23 +70,44 @@ def test_merge_rewrites_only_touched_buckets(spark, sf0001):
     mart.store_mergeable_fact(fact, name="fact_bucket_test", buckets=16)
     one_order = fact.select("order_id").first()[0]
     update = fact.where(F.col("order_id") == one_order).withColumn("order_status", F.lit("updated"))
-    before = version_by_bucket(spark.table("mart.fact_bucket_test"))
+    before = versions_by(spark.table("mart.fact_bucket_test"), "order_bucket")
     merged = mart.merge_into_fact(spark, update, name="fact_bucket_test")
     assert merged.where(F.col("order_status") == "updated").count() == update.count()
     assert merged.count() == fact.count()
-    after = version_by_bucket(merged)
+    after = versions_by(merged, "order_bucket")
     changed = {b for b in before if before[b] != after[b]}
     touched = {r.order_bucket for r in merged.where(F.col("order_id") == one_order).select("order_bucket").collect()}
     assert changed == touched and len(touched) == 1
 
 
-def version_by_bucket(df):
-    """Version folder each bucket's rows are read from."""
+def test_merge_of_one_month_leaves_the_others(spark, sf0001):
+    fact = Shop(spark, sf0001).fact
+    mart.store_mergeable_fact(fact, name="fact_month_test", buckets=2)
+    before = versions_by(spark.table("mart.fact_month_test"), "purchase_month")
+    june = fact.where("purchase_date_key between '2020-06-01' and '2020-06-30'")
+    merged = mart.merge_into_fact(spark, june, name="fact_month_test")
+    after = versions_by(merged, "purchase_month")
+    assert {m for m in before if before[m] != after[m]} == {"2020-06"}
+    assert multiset(merged.select(*fact.columns)) == multiset(fact)
+
+
+def test_merge_moves_an_order_to_its_corrected_month(spark, sf0001):
+    fact = Shop(spark, sf0001).fact.where("purchase_date_key between '2020-06-01' and '2020-06-30'")
+    mart.store_mergeable_fact(fact, name="fact_moved_test", buckets=1)
+    moved = fact.withColumn("purchase_date_key", F.lit(dt.date(2020, 7, 1)))
+    for _ in range(2):
+        merged = mart.merge_into_fact(spark, moved, name="fact_moved_test")
+        assert multiset(merged.select(*fact.columns)) == multiset(moved)
+        assert {r.purchase_month for r in merged.select("purchase_month").distinct().collect()} == {"2020-07"}
+
+
+def versions_by(df, partition):
+    """Version folders that the rows of each partition are read from."""
     folder = F.regexp_extract(F.input_file_name(), r"/(v-[0-9a-f]+)/", 1)
-    pairs = df.select("order_bucket", folder.alias("folder")).distinct().collect()
+    pairs = df.select(partition, folder.alias("folder")).distinct().collect()
     out = {}
-    for bucket, name in pairs:
-        out.setdefault(bucket, set()).add(name)
+    for value, name in pairs:
+        out.setdefault(value, set()).add(name)
     return out
 
 
