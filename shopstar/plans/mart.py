@@ -490,14 +490,19 @@ def merge_into_fact(
     path = store.new_version_path(spark, layer, name)
     _write_merge_partitions(kept.unionByName(batch), path)
     written = {tuple(r) for r in spark.read.schema(current.schema).parquet(path).select(*partition).distinct().collect()}
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+    added = []
     for month, bucket in sorted(touched):
         spec = f"PARTITION ({MERGE_MONTH} = '{month}', {MERGE_BUCKET} = {bucket})"
-        if (month, bucket) in written:
-            location = f"{path}/{MERGE_MONTH}={month}/{MERGE_BUCKET}={bucket}"
-            spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
-            spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{location}'")
-        else:  # all of its rows moved to other months
+        folder = f"{MERGE_MONTH}={month}/{MERGE_BUCKET}={bucket}"
+        if (month, bucket) not in written:  # all of its rows moved to other months
             spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {spec}")
+        elif folder in existing:
+            spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{path}/{folder}'")
+        else:
+            added.append(f"{spec} LOCATION '{path}/{folder}'")
+    if added:
+        spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(added)}")
     spark.catalog.refreshTable(qualified)
     return spark.table(qualified)
 
