@@ -33,7 +33,7 @@ COST = 5.0
 COUNTS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_upper long, n_letters long"
 SPACE = " \t\n\x0b\x0c\r"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-SYMBOLS = "[]#*$%&|<>"
+SYMBOLS = "#*$%&|<>"
 UPPER = re.compile(r"[^\W\d_a-zß-öø-ÿ]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 

@@ -31,7 +31,7 @@ def brute_counts(text):
 def test_counts_match_brute_force():
     r = random.Random(4)
     for _ in range(3000):
-        text = "".join(r.choice("ab \n#|\x1c\xa0") for _ in range(r.randint(0, 60)))
+        text = "".join(r.choice("ab \n#|[]<\x1c\xa0") for _ in range(r.randint(0, 60)))
         assert quality_rules.text_counts(text)[:6] == brute_counts(text), text
     assert quality_rules.text_counts(None) == (0,) * 8
     assert quality_rules.text_counts("Äb CÖ 1")[6:] == (3, 4)
