@@ -105,7 +105,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE) ->
 
 def pack(pieces: DataFrame, size: int = SEQUENCE, task_pieces: int = TASK_PIECES) -> DataFrame:
     """`pieces` with sequence_id and offset. Expects a stored table with a
-    `length` from 1 to `size`. Equal pieces are packed one by one like others."""
+    `length` from 1 to `size`. Equal pieces are packed one by one like others.
+
+    Each task sorts its pieces first, so that one run again after an executor
+    is lost gives every piece the same place, in whatever order they arrive.
+    """
     tasks = max(1, -(-pieces.count() // task_pieces))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +120,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, task_pieces: int = TASK_PIECES
             yield rows.assign(sequence_id=sequence + (TaskContext.get().partitionId() << 32), offset=offset)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInPandas(fill, f"{schema}, sequence_id long, offset long")
+    dealt = pieces.repartition(tasks).sortWithinPartitions(*pieces.columns)
+    return dealt.mapInPandas(fill, f"{schema}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE) -> DataFrame:

@@ -106,6 +106,14 @@ def test_many_tasks_keep_sequences_apart(spark):
     assert len(total) <= sum(total.values()) / 100 + 12
 
 
+def test_places_do_not_depend_on_the_order_of_arrival(spark):
+    pieces = spark.range(300).selectExpr("id as doc_id", "id % 7 + 10 as length")
+    places = [
+        sorted(packing.pack(stored(pieces.orderBy(order), "test-order"), size=100).collect())
+        for order in (pieces.doc_id, pieces.doc_id.desc())]
+    assert places[0] == places[1]
+
+
 @pytest.mark.parametrize("text", [
     "Don't SAY we'LL, it's 12½ ²³", "é ́x İstanbul ΟΔΟΣ ẞ 中文 \U0001f600﻿", "a\x1cb c\x85d\xa0e",
     "<|endoftext|> end", "x" * 3000, "", " \n"])
