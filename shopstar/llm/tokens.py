@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker keeps: the first that it sees, which
 #: include all frequent ones.
-KEPT = 200_000
+KEPT = 400_000
 #: What the tokenizer's pre-tokenizer splits a normalised text into.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 #: Control characters at which str.split() splits, but the tokenizer doesn't.
