@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.llm import bloom
 from shopstar.llm.common import documents, stored, whole_row
 
 MOST_REJECTED = 0.05
@@ -198,8 +199,16 @@ def verdict(cutoffs: dict[tuple[str, str], float], stratum: Column, c: str = "c"
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that stay, with their columns. Null and empty texts go;
-    null languages are a stratum of their own."""
-    cutoffs = cutoffs_for(measured(docs), labels)
+    null languages are a stratum of their own.
+
+    Cutoffs need the counts of labelled documents only. A Bloom filter of their
+    ids finds these where they are, so no text is shuffled; the few others
+    that it lets through have no label and fall out.
+    """
+    doc_key = F.xxhash64("doc_id")
+    labelled_ids = stored(bloom.containing(labels.select(doc_key.alias("h")), "h"), "labelled-ids")
+    maybe_labelled, _ = bloom.split(docs, doc_key, labelled_ids)
+    cutoffs = cutoffs_for(measured(maybe_labelled), labels)
     rows = docs.select(whole_row(docs), counts(F.col("text")).alias("c"))
     return rows.where(verdict(cutoffs, stratum_of("_row.lang"))).select("_row.*")
 
