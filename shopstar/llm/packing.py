@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,8 +28,10 @@ SEQUENCE = 2048
 END = bytes(4)
 #: Pieces that one task packs.
 TASK_PIECES = 50_000
+#: Documents whose ids a Python worker holds at once.
+AT_ONCE = 1000
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class Room:
@@ -83,22 +84,24 @@ def best_fit(lengths: np.ndarray, size: int = SEQUENCE) -> tuple[np.ndarray, np.
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32 of each document's tokens and an
-    end token. Only documents of more than `size` tokens are cut. A null or
-    empty text is one piece with just the end token."""
+    """doc_id, piece, start, length, ids of each document's tokens and an end
+    token. Only documents of more than `size` tokens are cut. A null or empty
+    text is one piece with just the end token. `ids` are 32-bit numbers in the
+    machine's byte order, as numpy.frombuffer(ids, "u4") reads them."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = WordTokenizer.shared(tokenizer_file).encode
         for batch in batches:
-            out = []
-            for row, text in enumerate(batch["text"]):
-                ids = memoryview(encode(text or "") + END)
-                for piece, start in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[start : start + 4 * size]
-                    out.append((row, piece, start // 4, len(part) // 4, crc32(part)))
-            made = pd.DataFrame(out, columns=["row", "piece", "start", "length", "ids_crc32"])
-            made.insert(0, "doc_id", batch["doc_id"].astype("Int64").take(made.pop("row")).array)
-            yield made
+            for at in range(0, len(batch), AT_ONCE):
+                part, out = batch[at : at + AT_ONCE], []
+                for row, text in enumerate(part["text"]):
+                    ids = encode(text or "") + END
+                    for piece, start in enumerate(range(0, len(ids), 4 * size)):
+                        own = ids[start : start + 4 * size]
+                        out.append((row, piece, start // 4, len(own) // 4, own))
+                made = pd.DataFrame(out, columns=["row", "piece", "start", "length", "ids"])
+                made.insert(0, "doc_id", part["doc_id"].astype("Int64").take(made.pop("row")).array)
+                yield made
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
 
@@ -125,8 +128,16 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, task_pieces: int = TASK_PIECES
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE) -> DataFrame:
-    """Where each piece of each document lies: its sequence and its offset there."""
-    return pack(stored(token_pieces(docs, tokenizer_file, size), "token-pieces"), size)
+    """The token ids of each piece of each document, and where they lie: the
+    piece's sequence and its offset there.
+
+    Only lengths are packed, so a packing task holds no tokens; the ids join
+    their places by a number that each stored piece has.
+    """
+    numbered = token_pieces(docs, tokenizer_file, size).withColumn("number", F.monotonically_increasing_id())
+    pieces = stored(numbered, "token-pieces")
+    places = pack(pieces.select("number", "length"), size).drop("length")
+    return pieces.join(places, "number").drop("number")
 
 
 def default_tokenizer() -> str:
@@ -134,5 +145,7 @@ def default_tokenizer() -> str:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packed_documents(documents(spark, root), default_tokenizer())
+    """All documents packed into sequences of 2048 tokens, with a checksum of
+    each piece's ids."""
+    packed = packed_documents(documents(spark, root), default_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

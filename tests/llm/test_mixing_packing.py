@@ -83,8 +83,9 @@ def test_packed_tokens_lie_side_by_side(odd_table):
     for doc in odd_table.collect():
         ids = [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 0]
         for k in range(0, len(ids), 64):
-            expected[doc.doc_id, k // 64, k, crc32(np.array(ids[k : k + 64], "<u4").tobytes())] += 1
-    assert Counter((r.doc_id, r.piece, r.start, r.ids_crc32) for r in rows) == expected
+            expected[doc.doc_id, k // 64, k, tuple(ids[k : k + 64])] += 1
+    assert Counter((r.doc_id, r.piece, r.start, tuple(np.frombuffer(r.ids, "u4").tolist())) for r in rows) == expected
+    assert all(len(r.ids) == 4 * r.length for r in rows)
     sequences = defaultdict(list)
     for row in rows:
         sequences[row.sequence_id].append((row.offset, row.length))
@@ -96,6 +97,15 @@ def test_packed_tokens_lie_side_by_side(odd_table):
         assert end <= 64
 
 
+def test_checksums_are_those_of_the_ids(table, tmp_path, spark):
+    table([(1, "some words"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    expected = {
+        i: crc32(np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "u4").tobytes())
+        for i, text in ((1, "some words"), (2, ""))}
+    assert {r.doc_id: r.ids_crc32 for r in packing.packed_sequences(spark, str(tmp_path)).collect()} == expected
+
+
 def test_many_tasks_keep_sequences_apart(spark):
     pieces = stored(spark.range(1000).selectExpr("id as doc_id", "id % 60 + 1 as length"), "test-pieces")
     rows = packing.pack(pieces, size=100, task_pieces=90).collect()
