@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shopstar.llm.common import documents
 
 #: Identifier and sentence. Sentences are compared in lower case, with runs of
-#: anything but letters, digits, "+" and "." as one space, and no full stop. One
-#: ends at "v", where "v. 2.0" splits.
+#: anything but letters, digits, "+" and "." as one space, and no full stop or
+#: leading list number. They are listed as a text is split: one ends at "v", where
+#: "v. 2.0" splits, and the GPL's notices split at colons and semicolons.
 SENTENCES: list[tuple[str, str]] = [
     ("mit-name", "released under the mit license"),
     ("mit-name", "licensed under the mit license"),
@@ -34,7 +35,14 @@ SENTENCES: list[tuple[str, str]] = [
     ("gpl2-name", "licensed under the gnu general public license version 2"),
     ("gpl3-later", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
     ("gpl2-later", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("gpl3-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("gpl2-later", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    ("gpl-terms", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl3-version", "either version 3 of the license or at your option any later version"),
+    ("gpl2-version", "either version 2 of the license or at your option any later version"),
     ("no-warranty-gpl", "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"),
+    ("no-warranty-gpl", "this program is distributed in the hope that it will be useful but without any warranty"),
+    ("no-warranty-gpl", "without even the implied warranty of merchantability or fitness for a particular purpose"),
     ("bsd-grant", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("bsd-source", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
     ("bsd-binary", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
@@ -54,10 +62,12 @@ SENTENCES: list[tuple[str, str]] = [
 #: The first rule that matches wins; "?" marks an identifier that may be absent.
 RULES: list[tuple[str, str, str]] = [
     ("MIT", "permissive", "mit-name? mit-grant notice-kept?"),
-    ("BSD-3-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-names"),
-    ("BSD-2-Clause", "permissive", "bsd-grant bsd-source bsd-binary"),
+    ("BSD-3-Clause", "permissive", "all-rights? bsd-grant bsd-source bsd-binary bsd-names"),
+    ("BSD-2-Clause", "permissive", "all-rights? bsd-grant bsd-source bsd-binary"),
     ("GPL-3.0-or-later", "copyleft", "gpl3-later no-warranty-gpl?"),
     ("GPL-2.0-or-later", "copyleft", "gpl2-later no-warranty-gpl?"),
+    ("GPL-3.0-or-later", "copyleft", "gpl-terms gpl3-version no-warranty-gpl?"),
+    ("GPL-2.0-or-later", "copyleft", "gpl-terms gpl2-version no-warranty-gpl?"),
     ("Apache-2.0", "permissive", "apache2-name apache-comply?"),
     ("ISC", "permissive", "isc-grant"),
     ("MIT", "permissive", "mit-name"),
@@ -78,8 +88,9 @@ SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s{0,99}\n"
 
 
 def normalised(sentence: Column) -> Column:
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}+.]+|\.(?=\s|$)", " ")
-    return F.trim(F.regexp_replace(plain, r"\s+|(?<!\S)\d{1,2}\.(?=\s)", " "))
+    unnumbered = F.regexp_replace(F.lower(sentence), r"^[^\p{L}\p{N}]*\d{1,2}[.)]\s", "")
+    plain = F.regexp_replace(unnumbered, r"[^\p{L}\p{N}+.]+|\.(?=\s|$)", " ")
+    return F.trim(F.regexp_replace(plain, r"\s+", " "))
 
 
 def sentence_ids(text: Column) -> Column:
@@ -88,6 +99,7 @@ def sentence_ids(text: Column) -> Column:
 
     A sentence may run over several lines. If it isn't known as a whole, each
     of its lines is looked up, for notices below text without a full stop.
+    What has no letter, such as the number of a list item, is no sentence.
     """
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES for x in (sentence, name)])
     find = lambda s: F.element_at(known, normalised(s))
@@ -95,7 +107,8 @@ def sentence_ids(text: Column) -> Column:
     ids = lambda s: F.when(~s.rlike(ABOUT), F.array(F.lit(""))).otherwise(
         F.coalesce(F.array_compact(F.array(find(s))), F.array()))
     each = lambda s: F.when(F.size(ids(s)) > 0, ids(s)).otherwise(F.transform(F.split(s, "\n"), line_id))
-    return F.flatten(F.transform(F.split(text, SENTENCE_END), each))
+    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(r"\p{L}"))
+    return F.flatten(F.transform(sentences, each))
 
 
 def _pattern(rule: str) -> str:

@@ -171,5 +171,63 @@ def test_every_license_rule_can_match(table):
     assert found == {i: [name] for i, (name, _) in enumerate(rules)}
 
 
+GPL = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD_2 = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+NOTICES = [
+    ("MIT", "MIT License\n\nCopyright (c) 2020 The Authors\n\n" + GRANT), ("MIT", "Released under the MIT License."),
+    ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", BSD_3), ("BSD-3-Clause", re.sub(r"(\d)\. ", r"\1) ", BSD_3)),
+    ("BSD-3-Clause", re.sub("^", " * ", BSD_3, flags=re.MULTILINE)),
+    ("GPL-3.0-or-later", GPL.format(":", ",", 3)), ("GPL-3.0-or-later", GPL.format(";", ";", 3)),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)), ("GPL-2.0-or-later", GPL.format(";", ",", 2)),
+    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("CC-BY-NC-4.0", CC.format("-NonCommercial")), ("CC-BY-SA-4.0", CC.format("-ShareAlike")), ("CC-BY-4.0", CC.format("")),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("All-rights-reserved", "Copyright (c) 2020 The Authors. All rights reserved."),
+]
+
+
+def test_official_notices_name_their_license(table):
+    assert {name for name, _ in NOTICES} == {name for name, _, _ in licenses.RULES}
+    found = {r.doc_id: r.licenses for r in licenses.scan(table([(i, text) for i, (_, text) in enumerate(NOTICES)])).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(NOTICES)}
+
+
 def test_licenses_of_odd_rows(odd_table):
     assert licenses.scan(odd_table).count() == odd_table.count()
