@@ -122,7 +122,8 @@ def propose(levels: pd.DataFrame) -> dict[tuple[str, str], float]:
 
     `levels` counts documents by stratum, rule, level (the signal rounded up)
     and quality. Of equally good cutoffs the middle one is taken; a rule that
-    catches nothing worth its cost gets none.
+    catches nothing worth its cost gets none. A cutoff of 0 becomes half a
+    level, so that a slack can loosen it.
     """
     cutoffs = {}
     for key, rows in levels.groupby(["stratum", "rule"]):
@@ -132,7 +133,7 @@ def propose(levels: pd.DataFrame) -> dict[tuple[str, str], float]:
         gain = above[0] - COST * above[1]
         if gain.max() > 0:
             best = gain.index[gain == gain.max()]
-            cutoffs[key] = float(best[len(best) // 2]) / LEVELS
+            cutoffs[key] = max(float(best[len(best) // 2]), 0.5) / LEVELS
     return cutoffs
 
 
@@ -141,7 +142,7 @@ def excess(cutoffs: dict[tuple[str, str], float], stratum: Column, c: str = "c")
     there are none."""
     over = []
     for rule, signal in signals(c).items():
-        own = {s: max(cut, 0.5 / LEVELS) for (s, r), cut in cutoffs.items() if r == rule}
+        own = {s: cut for (s, r), cut in cutoffs.items() if r == rule}
         if own:
             table = F.create_map(*[F.lit(x) for pair in own.items() for x in pair])
             over.append(signal / F.element_at(table, stratum))

@@ -44,6 +44,20 @@ def test_binomial_bound():
     assert quality_rules.certified_slack([0] * 6, 20, 0.01) is None
 
 
+def test_a_lowest_cutoff_is_as_loose_as_certified(spark):
+    # bad texts have 2 % symbols; one in ten good ones of the holdout has 1.7 %, which only a slack of 2 spares
+    rows = [(2 * i, 0 if i % 2 else 1, 0 if i % 2 == 0 else 20) for i in range(200)]
+    rows += [(2 * i + 1, 1, 17 if i % 10 == 0 else 0) for i in range(300)]
+    made = spark.createDataFrame(rows, "text_key long, quality int, n_symbols long")
+    labelled = made.selectExpr(
+        "'en' as stratum", "text_key", "quality", """named_struct('n_words', 200L, 'word_chars', 1000L, 'n_symbols', n_symbols,
+        'n_lines', 1L, 'n_dup_lines', 0L, 'n_repeat_words', 0L, 'n_upper', 0L, 'n_letters', 900L) as c""")
+    cutoffs = quality_rules.choose_cutoffs(labelled)
+    assert cutoffs == {("en", "symbols"): pytest.approx(0.02)}
+    kept = labelled.where(quality_rules.verdict(cutoffs, F.col("stratum")))
+    assert kept.where("quality = 1").count() == 400
+
+
 def test_rules_reject_junk_and_keep_good(table, spark):
     r = random.Random(5)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
