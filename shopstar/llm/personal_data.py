@@ -95,7 +95,9 @@ class Rewritten:
 
 
 #: Cyrillic and Greek letters that look like Latin ones.
-LOOKALIKES = dict(zip("аеорсхуіјѕԁһԛԝνοαι", "aeopcxyijsdhqwvoai"))
+LOOKALIKES = dict(zip(
+    "аеорсхуіјѕԁһԛԝкѵүгӏҽ" "АВЕЅІЈКМНОРСТУХҮԚԜԌѴӀЬ" "νοαιρυγκσϲϳ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹͿϜ",
+    "aeopcxyijsdhqwkvyrle" "ABESIJKMHOPCTYXYQWGVlb" "voaipuykocj" "ABEZHIKMNOPTYXCJF", strict=True))
 #: Soft hyphen, zero-width characters and direction marks, word joiner, byte order mark.
 INVISIBLE = r"\u00ad\u200b-\u200f\u2060\ufeff"
 DASHES = r"\u2010-\u2014\u2212"
@@ -104,11 +106,14 @@ WIDE = r"\u00a0\u2000-\u200a\u202f\u3000\uff01-\uff5e\u0660-\u0669\u06f0-\u06f9\
 ODD = re.compile(f"[{INVISIBLE}]+|(?P<dash>[{DASHES}])|(?P<like>[{''.join(LOOKALIKES)}])|[{WIDE}]")
 AT, DOT = r"(?:at|arroba|arobase|ät)", r"(?:dot|punkt|punto|point)"
 NAME = r"[A-Za-z0-9-]{1,63}"
+#: A tab or line break, and the space between two words, which may hold one.
+BREAK = r"[ ]{0,3}(?:\r?\n|\t)[ ]{0,3}"
+GAP = rf"(?:[ ]{{1,3}}|{BREAK})"
 BRACKETED = re.compile(
     rf"\s{{0,3}}[\[({{<]\s{{0,3}}(?:(?P<at>{AT}|@)|{DOT}|\.)\s{{0,3}}[\])}}>]\s{{0,3}}", re.IGNORECASE)
 SPOKEN = re.compile(
-    rf"(?<=[A-Za-z0-9])[ ]{{1,3}}(?:(?P<at>{AT})[ ]{{1,3}}(?={NAME}(?:[ ]{{1,3}}{DOT}[ ]{{1,3}}{NAME})+)"
-    rf"|(?P<maybe>at)[ ]{{1,3}}(?={NAME}(?:\.{NAME})+)|{DOT}[ ]{{1,3}}(?=[A-Za-z0-9]))", re.IGNORECASE)
+    rf"(?<=[A-Za-z0-9]){GAP}(?:(?P<at>{AT}){GAP}(?={NAME}(?:{GAP}{DOT}{GAP}{NAME})+)"
+    rf"|(?P<maybe>at){GAP}(?={NAME}(?:\.{NAME})+)|{DOT}{GAP}(?=[A-Za-z0-9]))", re.IGNORECASE)
 #: The digits 0 to 9 as words, in English, German, French and Spanish.
 DIGITS = {
     word: str(i % 10)
@@ -117,9 +122,15 @@ DIGITS = {
         "zéro un deux trois quatre cinq six sept huit neuf cero uno dos tres cuatro cinco seis siete ocho nueve".split())
 }
 WORD = f"(?:{'|'.join(sorted(DIGITS, key=len, reverse=True))})"
+#: A break between two parts of a number, at least one of them spelled out.
+WRAPPED = re.compile(rf"(?<=\w)-?{BREAK}(?=(?P<word>{WORD}\b)|[0-9])", re.IGNORECASE)
 SPELLED = re.compile(
-    rf"(?<!\w)(?:(?P<plus>plus[ ]{{1,3}})(?={WORD}\b|[0-9])|{WORD}(?:[ -]{{1,3}}{WORD})+(?!\w)|(?<=[.+]){WORD}(?!\w)|{WORD}(?=\.\w))",
+    rf"(?<!\w)(?:(?P<plus>plus{GAP})(?={WORD}\b|[0-9])|{WORD}(?:[ -]{{1,3}}{WORD})+(?!\w)|(?<=[.+]){WORD}(?!\w)|{WORD}(?=\.\w))",
     re.IGNORECASE)
+#: One spelled digit between numerals.
+BESIDE = "[ ()-]"
+SINGLE = re.compile(
+    rf"(?:(?<=[0-9]{BESIDE})|(?<=[0-9]{BESIDE}{{2}})|(?<=[0-9]{BESIDE}{{3}})){WORD}(?={BESIDE}{{1,3}}[0-9])", re.IGNORECASE)
 
 
 def _plain_character(m: re.Match) -> str:
@@ -144,31 +155,53 @@ def _spoken(m: re.Match) -> str | None:
     return "@" if name and re.search(r"[A-Za-z0-9][._+-]?[0-9]|[a-z0-9][._+-][a-z0-9]", name[0]) else None
 
 
+def _unwrapped(m: re.Match) -> str | None:
+    before = re.split(r"[^\w]", m.string[max(0, m.start() - 8) : m.start()])[-1]
+    return " " if before.lower() in DIGITS or m["word"] and before[-1:].isdecimal() else None
+
+
 def _digits(m: re.Match) -> str:
-    return "+" if m["plus"] else "".join(DIGITS[w] for w in re.split("[ -]+", m[0].lower()))
+    return "".join(DIGITS[w] for w in re.split("[ -]+", m[0].lower()))
+
+
+def _plus_or_digits(m: re.Match) -> str:
+    return "+" if m["plus"] else _digits(m)
 
 
-STEPS = ((ODD, _plain_character), (BRACKETED, _at_or_dot), (SPOKEN, _spoken), (SPELLED, _digits))
+STEPS = ((ODD, _plain_character), (BRACKETED, _at_or_dot), (SPOKEN, _spoken))
+JOINING = ((WRAPPED, _unwrapped), (SINGLE, _digits))
+
+
+def _after(text: str, done: list[Rewritten], steps: tuple) -> list[Rewritten]:
+    """`done` and those of the further steps that change something."""
+    done = list(done)
+    for pattern, replace in steps:
+        step = Rewritten(done[-1].text if done else text, pattern, replace)
+        if step.edits:
+            done.append(step)
+    return done
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Spans that only show once disguises are undone, as places in `text`.
     One may take in a plain span, as when only a part of
-    an address is disguised."""
-    steps = []
-    for pattern, replace in STEPS:
-        step = Rewritten(steps[-1].text if steps else text, pattern, replace)
-        if step.edits:
-            steps.append(step)
-    if not steps:
-        return []
-    found = []
-    for start, kind, end in plain_spans(steps[-1].text):
-        for step in reversed(steps):
-            start, end = step.back(start, end)
-        if not any(k == kind and s <= start and end <= e for s, k, e in plain):
-            found.append((start, kind, end))
-    return found
+    an address is disguised.
+
+    Numbers are searched with and without joining their parts across lines and
+    single words, as joining may also add digits that don't belong to them.
+    """
+    apart = _after(text, [], STEPS)
+    joined = _after(text, apart, JOINING)
+    found: dict[Span, None] = {}
+    for done in [apart, joined] if len(joined) > len(apart) else [apart]:
+        if not (steps := _after(text, done, ((SPELLED, _plus_or_digits),))):
+            continue
+        for start, kind, end in plain_spans(steps[-1].text):
+            for step in reversed(steps):
+                start, end = step.back(start, end)
+            if not any(k == kind and s <= start and end <= e for s, k, e in plain):
+                found[start, kind, end] = None
+    return list(found)
 
 
 def spans_of(text: str | None) -> list[dict]:

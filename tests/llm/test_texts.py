@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import unicodedata
 from collections import Counter
 from math import comb
 
@@ -138,13 +139,43 @@ def test_plain_spans_match_the_patterns(letters):
     ("email", "a\N{ZERO WIDTH SPACE}nn@ex\N{ZERO WIDTH SPACE}ample.com"), ("email", "bob(at)mail.com"),
     ("phone", "plus four nine one five one two three four five six seven"),
     ("phone", "+\N{FULLWIDTH DIGIT FOUR}9 151 234567"), ("ip", "one nine two dot one six eight dot zero dot one"),
-    ("card", "4111 one one one one 1111 1111")])
+    ("card", "4111 one one one one 1111 1111"), ("phone", "+49 151 two 345678"), ("phone", "+49 (151) two 345678"),
+    ("card", "4111 111 one 1111 1111"), ("card", "4111 one one\none one 1111 1111"), ("card", "4111\none one one one\t1111 1111"),
+    ("phone", "+49 151 two\n345678"), ("phone", "plus\nfour nine one five one\r\ntwo three four\n  five six seven"),
+    ("ip", "one nine two dot one six\neight dot\nzero dot one"), ("email", "ann at\nmail dot example\n  dot\torg"),
+    ("email", "ann.lee7\nat example.com"), ("email", "INFO@EXAMPLE.\N{CYRILLIC CAPITAL LETTER ES}OM")])
 def test_disguises_lead_back_to_the_source(kind, hidden):
     text = f"\N{FULLWIDTH LATIN SMALL LETTER A}\N{SOFT HYPHEN} see: {hidden}, ok"
     found = [(s["kind"], text[s["start"] : s["end"]]) for s in personal_data.spans_of(text) if not s["plain"]]
     assert found == [(kind, hidden)]
 
 
+@pytest.mark.parametrize("script, letters", [
+    ("CYRILLIC CAPITAL", "A:A VE:B IE:E DZE:S BYELORUSSIAN-UKRAINIAN_I:I JE:J KA:K EM:M EN:H O:O ER:P ES:C TE:T U:Y HA:X QA:Q WE:W"),
+    ("CYRILLIC SMALL", "A:a IE:e O:o ER:p ES:c HA:x U:y BYELORUSSIAN-UKRAINIAN_I:i JE:j DZE:s KOMI_DE:d SHHA:h QA:q WE:w KA:k GHE:r IZHITSA:v"),
+    ("GREEK CAPITAL", "ALPHA:A BETA:B EPSILON:E ZETA:Z ETA:H IOTA:I KAPPA:K MU:M NU:N OMICRON:O RHO:P TAU:T UPSILON:Y CHI:X"),
+    ("GREEK SMALL", "ALPHA:a OMICRON:o NU:v IOTA:i RHO:p UPSILON:u GAMMA:y KAPPA:k SIGMA:o")])
+def test_every_lookalike_letter_is_read_as_latin(script, letters):
+    for name, latin in (pair.split(":") for pair in letters.split()):
+        letter = unicodedata.lookup(f"{script} LETTER {name.replace('_', ' ')}")
+        assert personal_data.LOOKALIKES[letter] == latin
+        hidden = f"{letter}nn@ex{letter}mple.c{letter}m"
+        found = [hidden for s in personal_data.spans_of(hidden) if not s["plain"] and (s["start"], s["end"]) == (0, len(hidden))]
+        assert found == [hidden], name
+
+
+def test_a_number_on_the_next_line_hides_nothing():
+    phone = "plus four nine one five one two three four five six seven"
+    text = f"{phone}\n12345 Berlin"
+    assert (0, len(phone)) in [(s["start"], s["end"]) for s in personal_data.spans_of(text)]
+
+
+@pytest.mark.parametrize("letter", personal_data.LOOKALIKES)
+def test_an_address_with_a_lookalike_is_found_whole(letter):
+    hidden = f"ann@example.c{letter}m"
+    assert [(s["kind"], s["end"]) for s in personal_data.spans_of(hidden) if not s["plain"]] == [("email", len(hidden))]
+
+
 def test_ordinary_text_has_no_spans():
     assert personal_data.spans_of("Look at example.com: one, two dots at noon. Ein Punkt, un point, 1.2.3 and +1.") == []
     assert personal_data.spans_of(None) == []
