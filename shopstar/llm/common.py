@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.sources.store import storage_root
@@ -52,6 +52,21 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns]).alias("_row")
 
 
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """`df` with `place`: 0, 1, 2, ... in the given order.
+
+    Spark sorts by range, so every task holds a stretch of the order; only the
+    lengths of these stretches are added up in one place.
+    """
+    rows = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    rows = rows.withColumn("_task", F.shiftrightunsigned("_at", 33))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_task").agg(F.count("*").alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(starts), "_task").select(*df.columns, place.alias("place"))
+
+
 def n_words(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
