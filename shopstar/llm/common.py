@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: are fewer than 1 / HOT_SHARE of them, whatever the size of the data.
 HOT_SHARE = 0.001
 
+#: Texts in one batch for a Python worker.
+TEXTS_AT_ONCE = 1000
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
@@ -25,11 +28,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a new folder under the cluster's shared folder and read
     it back: later steps start from these files, also after an executor is
     lost, and Spark plans joins with their true size."""
+    small_batches(df.sparkSession)
     path = f"{storage_root(df.sparkSession)}/scratch/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python at most TEXTS_AT_ONCE at a time, as a batch is held
+    several times over next to the executor's heap. A smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, TEXTS_AT_ONCE)
+
+
 def attach(rows: DataFrame, groups: DataFrame, key: str, n_rows: str, total: int) -> DataFrame:
     """`rows` with the columns of `groups` (one row per value of `key`, null
     where there is none), whatever share of the rows one key holds.

@@ -91,11 +91,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE) ->
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = WordTokenizer.shared(tokenizer_file).encode
+        last, ids = None, END  # a mix holds the copies of a document in a row
         for batch in batches:
             for at in range(0, len(batch), AT_ONCE):
                 part, out = batch[at : at + AT_ONCE], []
                 for row, text in enumerate(part["text"]):
-                    ids = encode(text or "") + END
+                    if text != last:
+                        last, ids = text, encode(text or "") + END
                     for piece, start in enumerate(range(0, len(ids), 4 * size)):
                         own = ids[start : start + 4 * size]
                         out.append((row, piece, start // 4, len(own) // 4, own))

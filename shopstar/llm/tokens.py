@@ -18,6 +18,10 @@ from tokenizers import Tokenizer
 KEPT = 400_000
 #: What the tokenizer's pre-tokenizer splits a normalised text into.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
+#: Texts that tell splitting rules apart.
+SAMPLES = (
+    "It's 3:15, they'll say 'so' -- don't!", "Na\u00efve \u00c9COLE caf\u00e9 x1y22 a_b", "\u4e2d\u6587 \u0663\u0664 \u00bd \U0001f600!",
+    " two  spaces\tand\na line ", "MiXed CaSe e.g. http://a.example/b?c=d")
 #: Control characters at which str.split() splits, but the tokenizer doesn't.
 NOT_SPACE = regex.compile(r"[\x1c-\x1f]")
 
@@ -33,39 +37,40 @@ class _ByteLetters(dict):
         return letters
 
 
-class _Parts(dict):
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenize, self.letters = tokenizer.model.tokenize, _ByteLetters(tokenizer)
-
-    def __missing__(self, part: str) -> bytes:
-        ids = array("I", [t.id for t in self.tokenize(part.translate(self.letters))]).tobytes()
-        if len(self) < KEPT:
-            self[part] = ids
-        return ids
+class _Ids(dict):
+    """Word, or part of one, to its ids. A part is split no further, so both can
+    share a table."""
 
-
-class _Words(dict):
     def __init__(self, tokenizer: Tokenizer):
-        self.normal, self.parts = tokenizer.normalizer.normalize_str, _Parts(tokenizer)
+        self.normal, self.tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+        self.letters = _ByteLetters(tokenizer)
 
     def __missing__(self, word: str) -> bytes:
         normal = word.lower() if word.isascii() else self.normal(word)
-        if normal.isalpha():
-            ids = self.parts[normal]
+        parts = [normal] if normal.isalpha() else PARTS.findall(normal)
+        if len(parts) == 1:
+            ids = array("I", [t.id for t in self.tokenize(parts[0].translate(self.letters))]).tobytes()
         else:
-            ids = b"".join(map(self.parts.__getitem__, PARTS.findall(normal)))
+            ids = b"".join(map(self.__getitem__, parts))
         if len(self) < KEPT:
             self[word] = ids
         return ids
 
 
 class WordTokenizer:
+    """A tokenizer whose splitting rules differ from PARTS, as its ids for SAMPLES
+    show, encodes whole texts instead."""
+
     _shared: dict[str, WordTokenizer] = {}
 
     def __init__(self, file: str):
         self.whole = Tokenizer.from_file(file)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.words = _Words(self.whole)
+        self.words = None
+        if self.whole.normalizer and self.whole.pre_tokenizer:
+            self.words = _Ids(self.whole)
+            if any(self.encode(text) != self.encode_whole(text) for text in SAMPLES):
+                self.words = None
 
     @classmethod
     def shared(cls, file: str) -> WordTokenizer:
@@ -77,6 +82,9 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """The ids of `Tokenizer.encode(text, add_special_tokens=False)`, as
         32-bit numbers in the machine's byte order."""
-        if any(s in text for s in self.special) or NOT_SPACE.search(text):
-            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        if self.words is None or any(s in text for s in self.special) or NOT_SPACE.search(text):
+            return self.encode_whole(text)
         return b"".join(map(self.words.__getitem__, text.split()))
+
+    def encode_whole(self, text: str) -> bytes:
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()

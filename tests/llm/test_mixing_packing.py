@@ -132,3 +132,12 @@ def test_token_ids_equal_the_tokenizers_own(text):
     ids = np.frombuffer(tokenizer.encode(text), "u4").tolist()
     assert ids == tokenizer.whole.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(tokenizer.encode(text), "u4").tolist() == ids
+
+
+@pytest.mark.parametrize("file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_ids_are_the_tokenizers_own(file, by_word):
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    assert (tokenizer.words is not None) == by_word
+    for text in ("", "Don't!!'s", "It's  a\ttest of 1234 tests", "É É \x1c x", "<|endoftext|> end", "ﬁne ½ İstanbul"):
+        ids = tokenizer.whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode(text), "u4").tolist() == ids
