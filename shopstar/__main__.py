@@ -3,10 +3,14 @@
     spark-submit --py-files shopstar.zip -m shopstar year_month_rollup s3://exports/2024-06-01 --year 2020
     python -m shopstar quality_gate_run /data/exports --show 20
     python -m shopstar state_totals /data/exports --output /data/reports/state_totals
+    python -m shopstar csv_to_mart /data/csv --storage /data/shop
+    python -m shopstar kpi_refresh --storage /data/shop
 
 Jobs are the functions of `shopstar.plans.jobs` and `shopstar.plans.mart`
 that take (spark, raw export folder). The result is shown, or written as
-Parquet to a new folder given by --output.
+Parquet to a new folder given by --output. Stored tables lie below the folder
+named by --storage or spark.checkpoint.dir; jobs without an export folder use
+the mart that an earlier run has stored there.
 """
 
 from __future__ import annotations
@@ -28,7 +32,8 @@ def available_jobs() -> dict:
             sig = inspect.signature(fn)
             params = list(sig.parameters)
             returns_frame = sig.return_annotation in ("DataFrame", "'DataFrame'")
-            if fn.__module__ == module.__name__ and returns_frame and params[:2] in (["spark", "root"], ["spark", "raw_root"]):
+            from_raw = params[:2] in (["spark", "root"], ["spark", "raw_root"])
+            if fn.__module__ == module.__name__ and returns_frame and (from_raw or params == ["spark"]):
                 found[name] = fn
     return found
 
@@ -38,19 +43,27 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shopstar", description="Run a shopstar job on a raw export folder.")
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("raw_root", nargs="?", help="folder holding one Parquet dataset per raw table; "
-                        "without it, quality_gate_run and kpi_refresh use the stored mart")
+                        "for csv_to_mart, one CSV file or folder per table; "
+                        "without it, jobs on the stored mart use what an earlier run has stored")
+    parser.add_argument("--storage", help="folder for stored tables, shared by the cluster; default: spark.checkpoint.dir")
     parser.add_argument("--year", type=int, help="year for the year-month rollups")
     parser.add_argument("--show", type=int, default=50, help="rows to print (default 50)")
     parser.add_argument("--output", help="write the result as Parquet to this new folder instead")
     args = parser.parse_args(argv)
-    if args.raw_root is None and list(inspect.signature(registry[args.job]).parameters.values())[1].default is not None:
+    fn = registry[args.job]
+    takes = list(inspect.signature(fn).parameters.values())[1:]
+    if args.raw_root is None and takes and takes[0].default is not None:
         parser.error(f"{args.job} needs a raw_root")
+    if args.raw_root is not None and not takes:
+        parser.error(f"{args.job} reads the stored mart and takes no raw_root")
 
-    spark = SparkSession.builder.appName(f"shopstar-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"shopstar-{args.job}")
+    if args.storage:
+        builder = builder.config("spark.checkpoint.dir", args.storage)
+    spark = builder.getOrCreate()
     apply_recommended(spark)
-    fn = registry[args.job]
     kwargs = {"year": args.year} if args.year is not None and "year" in inspect.signature(fn).parameters else {}
-    result = fn(spark, args.raw_root, **kwargs)
+    result = fn(spark, args.raw_root, **kwargs) if takes else fn(spark)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

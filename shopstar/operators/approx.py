@@ -1,20 +1,15 @@
 """Approximate aggregates with stated error: distinct buyers per month,
-delivery-time quantiles per state, heavy-hitter products and cohort activity.
+delivery-time quantiles per state, top products and cohort activity.
 
 Distinct counts use HyperLogLog++ (`approx_count_distinct`), quantiles use
 the Greenwald-Khanna sketch behind `percentile_approx`; both are mergeable
 partial aggregates, so per-task memory stays fixed however large a group is,
-and a hot group is combined map-side before the shuffle. Heavy hitters use
-weighted Misra-Gries summaries built per partition with pandas inside
-`mapInPandas`, then an exact pass over the few candidates.
+and a hot group is combined map-side before the shuffle. Top products are
+summed exactly, since one sum per product is small.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,78 +58,15 @@ def approx_delivery_days_quantiles(distinct_orders: DataFrame, customers: DataFr
     )
 
 
-def _reduce_summary(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most `counters` keys by subtracting the
-    (counters + 1)-th largest count from all and dropping non-positive ones."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def misra_gries_partitions(counters: int):
-    """mapInPandas function: one weighted Misra-Gries summary per partition.
-
-    Each Arrow batch is first summed per key with pandas, then merged into
-    the running summary, which never holds more than `counters` keys. A key's
-    summary count underestimates its partition weight by at most
-    (partition weight) / (counters + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="float64")
-        for pdf in batches:
-            positive = pdf[pdf["weight"] > 0]
-            batch = positive.groupby("key")["weight"].sum()
-            summary = _reduce_summary(summary.add(batch, fill_value=0.0), counters)
-        yield pd.DataFrame({"key": summary.index.astype(str), "weight": summary.to_numpy(dtype="float64")})
-
-    return summarise
-
-
-def heavy_hitter_products(fact: DataFrame, share: float = 0.0075, counters: int = 2000) -> DataFrame:
-    """Products whose item revenue is at least `share` of all item revenue,
-    with their revenue, found in bounded memory.
-
-    Pass 1 builds a weighted Misra-Gries summary in every partition, sums the
-    summaries per product and reduces the result once more; any product holding
-    more than 2 / (counters + 1) of the positive revenue survives. Pass 2
-    computes the exact revenue of just those candidates and keeps the products
-    above `share` of the total. The shuffle carries summaries, never one row
-    per product.
-
-    No qualifying product is lost: a summary holds `counters` products, or
-    as many as that guarantee needs where negative prices make the total much
-    smaller than the positive revenue. The default threshold sits between the
-    "must report" (1%) and "must not report" (0.5%) shares.
-    """
-    rows = materialized(
-        fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull()).select(
-            F.col("product_id").alias("key"), F.col("item_price").alias("weight")),
-        "item-revenue",
-    )
-    total, positive = rows.agg(
-        F.sum("weight"), F.sum(F.when(F.col("weight") > 0, F.col("weight")))
-    ).first()
-    if total is None or total <= 0:
-        return fact.sparkSession.createDataFrame([], "product_id string, revenue_estimate double")
-    counters = max(counters, math.ceil(2.0 * positive / (share * total)))
-    summaries = rows.mapInPandas(misra_gries_partitions(counters), "key string, weight double")
-    merged = summaries.groupBy("key").agg(F.sum("weight").alias("weight"))
-    cut_row = merged.orderBy(F.desc("weight")).limit(counters + 1).agg(
-        F.min("weight").alias("_cut"), F.count(F.lit(1)).alias("_n")
-    )
-    cut = F.when(F.col("_n") > counters, F.col("_cut")).otherwise(F.lit(0.0))
-    candidates = merged.crossJoin(cut_row).where(F.col("weight") > cut).select(F.col("key").alias("product_id"))
-    exact = (
-        rows.join(candidates, rows["key"] == candidates["product_id"], "left_semi")
-        .groupBy("key")
-        .agg(F.sum("weight").alias("revenue_estimate"))
-    )
-    return exact.where(F.col("revenue_estimate") >= F.lit(share * total)).select(
-        F.col("key").alias("product_id"), "revenue_estimate"
-    )
+def top_products(fact: DataFrame, share: float = 0.0075) -> DataFrame:
+    """Products whose item revenue is at least `share` of all item revenue, with
+    their revenue. Revenue is summed per product before the shuffle, so a hot
+    product sends one row per task. The default share lies between the 1% at
+    which a product must be reported and the 0.5% below which it must not."""
+    rows = fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull())
+    products = materialized(rows.groupBy("product_id").agg(F.sum("item_price").alias("revenue_estimate")), "product-revenue")
+    total = products.agg(F.sum("revenue_estimate")).first()[0] or 0.0
+    return products.where((F.lit(total) > 0) & (F.col("revenue_estimate") >= share * total))
 
 
 def approx_cohort_activity(fact: DataFrame, max_month: int = 12, customer_col: str = "customer_id") -> DataFrame:
@@ -156,3 +88,26 @@ def approx_cohort_activity(fact: DataFrame, max_month: int = 12, customer_col: s
         .agg(F.approx_count_distinct("_who", DISTINCT_RSD).cast("double").alias("active_customers_estimate"))
     )
     return sorted_small(counted, "cohort_ym", "month_offset")
+
+
+def daily_buyer_sketches(orders: DataFrame, customers: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One sketch of the people who bought on each day, to be stored. A few KB a
+    day then answer `buyers_between` without reading orders or customers."""
+    people = unique_customers(customers).select("customer_id", "customer_unique_id")
+    bought = orders.where("order_purchase_ts is not null").select(
+        "customer_id", F.col("order_purchase_ts").cast("date").alias("day"))
+    return bought.join(people, "customer_id").groupBy("day").agg(
+        F.hll_sketch_agg("customer_unique_id", lg_k).alias("buyers"))
+
+
+def buyers_between(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated distinct people who bought in each of the `ranges` (first_day,
+    last_day), both days included; 0 where nobody did. The relative standard
+    error is 0.65% for sketches of the default size.
+
+    `ranges` is a report's short list; each range merges one sketch per day."""
+    wanted = ranges.select("first_day", "last_day").distinct()
+    days = wanted.select("*", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    merged = days.join(sketches, "day").groupBy("first_day", "last_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("buyers_estimate"))
+    return wanted.join(merged, ["first_day", "last_day"], "left").fillna(0.0, ["buyers_estimate"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.functions.labels import exact_money
+from shopstar.functions.labels import exact_money, month_start
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
@@ -86,3 +86,35 @@ def payment_by_item(items: DataFrame, payments: DataFrame) -> DataFrame:
     part = F.when(F.col("all_weights") > 0, F.col("weight") / F.col("all_weights")).otherwise(1 / F.col("n_items"))
     return weighed.join(paid, "order_id", "left").select(
         "order_id", "order_item_id", "product_id", "seller_id", (F.col("paid") * part).alias("paid_share"))
+
+
+def installment_receivables(orders: DataFrame, payments: DataFrame, most_parts: int = 24) -> DataFrame:
+    """Per month: the instalments that fall due, their sum, and what buyers who
+    have bought by then still owe after it.
+
+    `orders` holds one row per order. A payment is split to the cent into as many
+    parts as it has instalments (1 if that is missing or beyond `most_parts`);
+    the first part takes the remainder and is due in the month of purchase.
+    Payments are summed per month and number of parts before they are split, so
+    at most `most_parts` rows per month are multiplied.
+    """
+    n = F.when(F.col("payment_installments").between(1, most_parts), F.col("payment_installments")).otherwise(1)
+    cents = (F.round(exact_money(F.col("payment_value")), 2) * 100).cast("long")
+    plans = (
+        payments.repartition("order_id").distinct()
+        .join(orders.where(F.col("order_purchase_ts").isNotNull()).select("order_id", "order_purchase_ts"), "order_id")
+        .where(F.col("payment_value").isNotNull())
+        .select(month_start(F.col("order_purchase_ts")).alias("bought"), n.alias("n"), cents.alias("cents"))
+        .withColumn("later", F.expr("cents div n"))
+        .groupBy("bought", "n")
+        .agg(F.count(F.lit(1)).alias("parts"), F.sum("cents").alias("cents"), F.sum("later").alias("later"))
+    )
+    due = plans.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")).groupBy(
+        F.add_months("bought", F.col("i")).alias("due_month")).agg(
+        F.sum("parts").alias("parts"),
+        F.sum(F.when(F.col("i") == 0, F.col("cents") - F.col("later") * (F.col("n") - 1)).otherwise(F.col("later"))).alias("amount"),
+        F.sum(F.when(F.col("i") == 0, F.col("cents")).otherwise(0)).alias("bought"))
+    so_far = Window.orderBy("due_month")  # one row per month
+    return due.select(
+        "due_month", "parts", (F.col("amount") / 100.0).alias("amount"),
+        (F.sum(F.col("bought") - F.col("amount")).over(so_far) / 100.0).alias("outstanding"))

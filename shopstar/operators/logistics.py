@@ -1,7 +1,10 @@
-"""Freight and delivery time by distance, and the backlog of open orders."""
+"""Freight and delivery time by distance, the backlog of open orders, and how
+long deliveries take."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,3 +91,31 @@ def open_orders_by_day(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     so_far = Window.orderBy("date_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = dim_date.select("date_key").join(per_day, "date_key", "left").fillna(0)
     return filled.select("date_key", "placed", "delivered", F.sum("opened").over(so_far).alias("open_orders"))
+
+
+def delivery_time_curve(orders: DataFrame, customers: DataFrame, known_until: dt.date) -> DataFrame:
+    """Per customer state and number of days in which an order was delivered: the
+    share of orders delivered within so many days (product-limit estimate).
+
+    `orders` and `customers` hold one row per key. Orders that are still open at
+    the end of `known_until` count as long as they have been waiting, so recent
+    orders don't make deliveries look faster than they are.
+    """
+    until, bought, arrived = F.lit(known_until), F.col("order_purchase_ts"), F.col("order_delivered_customer_ts")
+    status = F.lower("order_status")
+    counted = ~status.isin(*NEVER_OPEN) & ~((status == "delivered") & arrived.isNull())
+    delivered = F.coalesce(arrived.cast("date") <= until, F.lit(False))
+    ended = F.when(delivered, arrived.cast("date")).otherwise(until)
+    per_day = (
+        orders.where((bought.cast("date") <= until) & counted & F.coalesce(arrived >= bought, F.lit(True)))
+        .select("customer_id", F.date_diff(ended, bought.cast("date")).cast("long").alias("days"), delivered.alias("delivered"))
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .groupBy("customer_state", "days").agg(F.count_if("delivered").alias("delivered"), F.count(F.lit(1)).alias("orders"))
+    )
+    longest_first = Window.partitionBy("customer_state").orderBy(F.col("days").desc())
+    shortest_first = Window.partitionBy("customer_state").orderBy("days")
+    return (
+        per_day.withColumn("at_risk", F.sum("orders").over(longest_first)).where("delivered > 0")
+        .withColumn("share_delivered", 1 - F.product(1 - F.col("delivered") / F.col("at_risk")).over(shortest_first))
+        .select("customer_state", "days", "delivered", "at_risk", "share_delivered")
+    )

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,3 +159,32 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 
 def accepted_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason")
+
+
+def column_catalogue(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column of the tables: its type, rows of the table, rows where it is
+    filled, and how many different values it has (NULL for doubles, where that
+    says little).
+
+    All values of a table are counted in one pass; rows with the same value are
+    combined before the shuffle, so a frequent one costs no more than others.
+    """
+
+    def described(name: str, df: DataFrame) -> DataFrame:
+        entry = [
+            F.struct(
+                F.lit(i).alias("i"), F.col(f.name).isNotNull().alias("filled"),
+                (F.lit(None) if f.dataType.simpleString() == "double" else F.col(f.name)).cast("string").alias("value"))
+            for i, f in enumerate(df.schema)]
+        values = df.select(F.explode(F.array(*entry)).alias("c")).groupBy("c.i", "c.filled", "c.value").agg(F.count(F.lit(1)).alias("n"))
+        counts = values.groupBy("i").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("filled"), F.col("n")).otherwise(0)).alias("filled"),
+            F.count("value").alias("distinct_values"))
+        columns = df.sparkSession.createDataFrame(
+            [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema)], "i int, column_name string, column_type string")
+        count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+        return columns.join(counts, "i", "left").select(
+            F.lit(name).alias("table_name"), "column_name", "column_type", count("rows").alias("rows"), count("filled").alias("filled"),
+            F.when(F.col("column_type") != "double", count("distinct_values")).alias("distinct_values"))
+
+    return reduce(DataFrame.unionByName, [described(name, df) for name, df in tables.items()])

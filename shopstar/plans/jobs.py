@@ -11,11 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstar.operators import (
-    analytics, approx, buying, dashboard, finance, forecast, kpi, learning, logistics, profiling, quality)
+    analytics, approx, buying, dashboard, drift, finance, forecast, kpi, learning, logistics, places, profiling, quality)
 from shopstar.plans.shop import Shop
 from shopstar.sources.raw import RAW_TABLES
+from shopstar.sources.store import materialized
 
 # ------------------------------------------------------------ typed staging
 
@@ -312,6 +314,28 @@ def category_demand_forecast(
     return forecast.category_demand_forecast(weekly, first_week, weeks)
 
 
+def installment_receivables(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return finance.installment_receivables(shop.distinct_orders, shop.payments)
+
+
+def delivery_time_curve(spark: SparkSession, root: str, known_until: dt.date = dt.date(2021, 12, 31)) -> DataFrame:
+    shop = Shop(spark, root)
+    return logistics.delivery_time_curve(shop.distinct_orders, dashboard.unique_customers(shop.customers), known_until)
+
+
+def monthly_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return drift.monthly_value_drift(shop.distinct_orders, shop.items, shop.payments, shop.reviews)
+
+
+def city_spellings(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return places.city_spellings(
+        shop.raw("shop_customers").select("customer_city"), shop.raw("shop_sellers").select("seller_city"),
+        shop.raw("zip_geolocation").select("geolocation_city"))
+
+
 # ------------------------------------------------------------ approximate
 
 
@@ -320,13 +344,23 @@ def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame
     return approx.approx_distinct_buyers_by_month(shop.orders, shop.customers)
 
 
+def approx_buyers_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated people buying in each of the quarter years that have orders,
+    from one stored sketch per day."""
+    shop = Shop(spark, root)
+    sketches = materialized(approx.daily_buyer_sketches(shop.orders, shop.customers), "daily-buyers")
+    start = F.trunc("day", "quarter")
+    quarters = sketches.select(start.alias("first_day"), F.date_sub(F.add_months(start, 3), 1).alias("last_day")).distinct()
+    return approx.buyers_between(sketches, quarters)
+
+
 def approx_delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return approx.approx_delivery_days_quantiles(shop.distinct_orders, shop.customers)
 
 
 def approx_top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return approx.heavy_hitter_products(Shop(spark, root).fact)
+    return approx.top_products(Shop(spark, root).fact)
 
 
 def approx_cohort_activity(spark: SparkSession, root: str, max_month: int = 12) -> DataFrame:

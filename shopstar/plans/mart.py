@@ -33,6 +33,7 @@ from shopstar.sources.raw import RAW_TABLES
 
 STAGING, TYPED, MART, QA, KPI = "stg", "stg_t", "mart", "qa", "kpi"
 RESULTS_TABLE = "test_results"
+DIMENSIONS = ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date")
 
 
 @dataclass
@@ -81,6 +82,14 @@ def build_mart_from_csv(
     return build_from_raw(spark, read_csv_exports(spark, paths, with_line_breaks)).fact
 
 
+def csv_to_mart(
+    spark: SparkSession, raw_root: str, with_line_breaks: tuple[str, ...] = ("order_reviews",)
+) -> DataFrame:
+    """`build_mart_from_csv` for a folder with one file or folder `<table>.csv`
+    for each raw table."""
+    return build_mart_from_csv(spark, {t: f"{raw_root.rstrip('/')}/{t}.csv" for t in RAW_TABLES}, with_line_breaks)
+
+
 def publish_typed_views(spark: SparkSession, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """Publish the typed projections as `stg_t.<entity>` views over `stg`."""
     out = {}
@@ -110,7 +119,7 @@ def build_star(spark: SparkSession, typed: dict[str, DataFrame], root: str | Non
         "dim_date": model.dim_date(orders),
         "fact_order_item": fact,
     }, MART, root)
-    dims = {n: stored[n] for n in ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date")}
+    dims = {n: stored[n] for n in DIMENSIONS}
     return MartBuild(fact=stored["fact_order_item"], dims=dims, typed=typed)
 
 
@@ -151,11 +160,19 @@ def build_mart(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def stored_mart(spark: SparkSession) -> MartBuild:
-    """Handles on the mart stored by the latest build in this catalog."""
-    dims = {n: spark.table(f"{MART}.{n}") for n in
-            ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date")}
-    typed = {t: spark.table(f"{TYPED}.{staging.TYPED_VIEW_NAMES[t]}") for t in RAW_TABLES}
-    return MartBuild(fact=spark.table(f"{MART}.fact_order_item"), dims=dims, typed=typed)
+    """Handles on the mart that the latest build stored, also one of another
+    process with the same storage root."""
+    tables = {n: store.stored_table(spark, MART, n) for n in (*DIMENSIONS, "fact_order_item")}
+    for table in RAW_TABLES:
+        store.stored_table(spark, STAGING, staging.TYPED_VIEW_NAMES[table])
+    return MartBuild(fact=tables.pop("fact_order_item"), dims=tables, typed=publish_typed_views(spark))
+
+
+def mart_catalogue(spark: SparkSession) -> DataFrame:
+    """Every column of the stored dimensions and the stored fact, with its type
+    and how it is filled."""
+    built = stored_mart(spark)
+    return profiling.column_catalogue(built.dims | {"fact_order_item": built.fact})
 
 
 def stored_tables(spark: SparkSession, storage: str | None = None) -> DataFrame:
@@ -163,7 +180,7 @@ def stored_tables(spark: SparkSession, storage: str | None = None) -> DataFrame:
     versions that still take up space below the `storage` root. Staging tables
     go by the names of their raw tables."""
     names = {t: (STAGING, staging.TYPED_VIEW_NAMES[t]) for t in RAW_TABLES} | {
-        t: (MART, t) for t in ("dim_category", "dim_product", "dim_seller", "dim_customer", "dim_date", "fact_order_item")}
+        t: (MART, t) for t in (*DIMENSIONS, "fact_order_item")}
     counts = [
         spark.table(f"{layer}.{name}").agg(
             F.lit(shown).alias("table_name"), F.count(F.lit(1)).alias("rows"),
@@ -185,7 +202,7 @@ def failing_items(spark: SparkSession) -> DataFrame:
 def stored_gate(spark: SparkSession) -> DataFrame:
     """The gate over the check results that are stored: one row ok = 1, or the
     gate error when the row is computed and any check failed."""
-    return quality.qa_gate(spark.table(f"{QA}.{RESULTS_TABLE}"))
+    return quality.qa_gate(store.stored_table(spark, QA, RESULTS_TABLE))
 
 
 def store_qa_results(built: MartBuild) -> DataFrame:
@@ -199,7 +216,8 @@ def qa_results(spark: SparkSession, raw_root: str) -> DataFrame:
     """Evaluate the seven checks on the mart of `raw_root` and store them as
     `qa.test_results`, replacing earlier results; returns the stored rows."""
     shop = Shop(spark, raw_root)
-    results = quality.qa_results(shop.fact, shop.dim_date, shop.dim_customer, shop.dim_product, shop.dim_seller)
+    fact = store.materialized(shop.fact, "checked-fact")  # five of the checks scan it on their own
+    results = quality.qa_results(fact, shop.dim_date, shop.dim_customer, shop.dim_product, shop.dim_seller)
     return store.replace_table(results.coalesce(1), QA, RESULTS_TABLE)
 
 
@@ -219,7 +237,8 @@ def quarantine_bad_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     and quarantined rows with their reason (`qa.order_items_quarantine`);
     returns the stored quarantined rows."""
     shop = Shop(spark, raw_root)
-    classified = profiling.classify_lines(shop.raw("order_lines"), shop.raw("shop_orders"))
+    classified = store.materialized(
+        profiling.classify_lines(shop.raw("order_lines"), shop.raw("shop_orders")), "classified-lines")
     store.replace_table(profiling.accepted_lines(classified), STAGING, "order_items_accepted")
     return store.replace_table(profiling.quarantined_lines(classified), QA, "order_items_quarantine")
 
@@ -280,9 +299,9 @@ def dashboard_export(spark: SparkSession, raw_root: str, folder: str | None = No
     of each document as read back from storage.
 
     Exporting again replaces the files, each in one step, so a page always
-    finds complete documents. Files that another application wrote are left
-    alone and raise FileExistsError. The four documents are independent, so
-    they are written as concurrent jobs.
+    finds complete documents. That also holds for documents of an earlier run;
+    files from elsewhere are left alone and raise FileExistsError. The four
+    documents are independent, so they are written as concurrent jobs.
     """
     shop = Shop(spark, raw_root)
     base = export_folder(spark, folder)
@@ -349,7 +368,7 @@ def dashboard_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_export(spark: SparkSession, raw_root: str, folder: str | None = None) -> DataFrame:
     """Write state totals as one JSON document (array of objects, NULLs kept,
-    rows in order), replacing an earlier one of this application, and return it
+    rows in order), replacing an earlier one, and return it
     read back: position plus the fields."""
     shop = Shop(spark, raw_root)
     st = dashboard.state_totals(shop.distinct_orders, shop.customers, shop.payment_rollup)
@@ -397,6 +416,58 @@ def write_fact_layout(fact: DataFrame, layer: str = MART, name: str = "fact_orde
     return store.publish_partitioned(spark, layer, name, path, [LAYOUT_PARTITION])
 
 
+CLUSTER_KEYS = ("purchase_date_key", "seller_id", "product_id")
+#: Each key is cut into at most 2 ** CLUSTER_BITS ranges with about as many rows.
+CLUSTER_BITS = 6
+
+
+def curve_position(df: DataFrame, keys: tuple[str, ...], bits: int = CLUSTER_BITS) -> Column:
+    """Place of each row of `df` on a curve through the ranges of all `keys`
+    (Z-order): rows close on it are close in every key. NULL keys come first.
+
+    Dates and the first six bytes of texts are compared as numbers. A value that
+    holds many rows takes up as many ranges, which sets it apart from the others.
+    Only the cuts between ranges, fewer than 2 ** `bits` per key, are gathered.
+    """
+    kinds = dict(df.dtypes)
+    numbers = {
+        k: F.unix_date(k) if kinds[k] == "date" else F.conv(F.hex(F.rpad(F.substring(k, 1, 6), 6, "\0")), 16, 10).cast("long")
+        for k in keys}
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(number, shares, 10_000).alias(k) for k, number in numbers.items()]).first()
+    place = F.lit(0).cast("long")
+    for turn, (key, number) in enumerate(numbers.items()):
+        edges = F.array(*map(F.lit, cuts[key] or [])).cast("array<long>")
+        at = F.size(F.filter(edges, lambda cut: cut <= number))
+        for bit in range(bits):
+            one = F.shiftright(at, bit).bitwiseAND(F.lit(1)).cast("long")
+            place = place.bitwiseOR(F.shiftleft(one, bit * len(keys) + turn))
+    return place
+
+
+def write_fact_clustered(fact: DataFrame, keys: tuple[str, ...] = CLUSTER_KEYS, layer: str = MART,
+                         name: str = "fact_order_item_clustered") -> DataFrame:
+    """Store the fact so that a filter on any of `keys` skips most row groups,
+    and return it read back (same rows and columns). `write_fact_layout` is better
+    for filters on dates alone.
+
+    Expects a stored fact, as it is read twice. Tasks take stretches of the curve
+    of even size, also where one seller holds much of the data.
+    """
+    spark = fact.sparkSession
+    laid = fact.withColumn("_place", curve_position(fact, keys)).repartitionByRange("_place", "order_id").sortWithinPartitions(
+        "_place", *keys).drop("_place")
+    store.ensure_layer(spark, layer)
+    path = store.new_version_path(spark, layer, name)
+    laid.write.parquet(path)
+    return store.publish_path(spark, layer, name, path, fact.schema)
+
+
+def fact_clustered(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The fact clustered by purchase date, seller and product, read back."""
+    return write_fact_clustered(store.materialized(Shop(spark, raw_root).fact, "fact"))
+
+
 def fact_layout(spark: SparkSession, raw_root: str) -> DataFrame:
     """The fact rewritten in the skip-friendly layout and read back, with the
     fact's own columns."""
@@ -426,15 +497,10 @@ def with_merge_partition(fact: DataFrame, buckets: int) -> DataFrame:
     })
 
 
-def _write_merge_partitions(df: DataFrame, path: str) -> None:
-    # Range partitioning on (month, bucket, order, item) keeps each task to a
-    # few partitions (few files) and splits a hot order across tasks by item.
-    (
-        df.repartitionByRange(MERGE_MONTH, MERGE_BUCKET, "order_id", "order_item_id")
-        .write.mode("errorifexists")
-        .partitionBy(MERGE_MONTH, MERGE_BUCKET)
-        .parquet(path)
-    )
+def _by_merge_partition(df: DataFrame) -> DataFrame:
+    """Range partitioning on (month, bucket, order, item) keeps each task to a few
+    partitions (few files) and splits a hot order across tasks by item."""
+    return df.repartitionByRange(MERGE_MONTH, MERGE_BUCKET, "order_id", "order_item_id")
 
 
 def store_mergeable_fact(fact: DataFrame, layer: str = MART, name: str = "fact_order_item",
@@ -444,7 +510,7 @@ def store_mergeable_fact(fact: DataFrame, layer: str = MART, name: str = "fact_o
     Choose `buckets` so that a month's bucket is a few GB."""
     spark = fact.sparkSession
     path = store.new_version_path(spark, layer, name)
-    _write_merge_partitions(with_merge_partition(fact, buckets), path)
+    _by_merge_partition(with_merge_partition(fact, buckets)).write.partitionBy(MERGE_MONTH, MERGE_BUCKET).parquet(path)
     table = store.publish_partitioned(spark, layer, name, path, [MERGE_MONTH, MERGE_BUCKET])
     spark.sql(f"ALTER TABLE {layer}.{name} SET TBLPROPERTIES ('{MERGE_BUCKETS_PROPERTY}' = '{buckets}')")
     return table
@@ -464,10 +530,10 @@ def merge_into_fact(
     Only the partitions that hold such rows, before or after the merge, are
     rewritten: the usual batch of recent orders leaves earlier months alone. To
     find them, the keys and dates of the stored rows are read, not the rest.
-    The merged partitions go to a new folder and the catalog is pointed at
-    it. Merging the same batch again, or again after a failure at any point,
-    gives the same table, because a partition is always rebuilt as (stored
-    rows without the batch's keys) + (batch rows).
+    The merged partitions are stored first and then take the place of the old
+    ones, so a merge that is stopped can be run again. Merging the same batch
+    again gives the same table, because a partition is always rebuilt as
+    (stored rows without the batch's keys) + (batch rows).
     """
     qualified = f"{layer}.{name}"
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
@@ -487,22 +553,19 @@ def merge_into_fact(
     affected = reduce(Column.__or__, [
         (F.col(MERGE_MONTH) == m) & F.col(MERGE_BUCKET).isin([b for month, b in touched if month == m]) for m in months])
     kept = current.where(affected).join(new_keys, same_key, "left_anti")
-    path = store.new_version_path(spark, layer, name)
-    _write_merge_partitions(kept.unionByName(batch), path)
-    written = {tuple(r) for r in spark.read.schema(current.schema).parquet(path).select(*partition).distinct().collect()}
-    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-    added = []
-    for month, bucket in sorted(touched):
-        spec = f"PARTITION ({MERGE_MONTH} = '{month}', {MERGE_BUCKET} = {bucket})"
-        folder = f"{MERGE_MONTH}={month}/{MERGE_BUCKET}={bucket}"
-        if (month, bucket) not in written:  # all of its rows moved to other months
-            spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {spec}")
-        elif folder in existing:
-            spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION '{path}/{folder}'")
-        else:
-            added.append(f"{spec} LOCATION '{path}/{folder}'")
-    if added:
-        spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(added)}")
+    merged = store.materialized(kept.unionByName(batch), "merged-partitions")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")  # partitions that get no rows stay as they are
+    try:
+        _by_merge_partition(merged).select(*current.columns).write.insertInto(qualified, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+    for month, bucket in touched - {tuple(r) for r in merged.select(*partition).distinct().collect()}:
+        # All of its rows moved to other months.
+        nothing = ", ".join(f"CAST(NULL AS {current.schema[c].dataType.simpleString()})" for c in columns)
+        spark.sql(f"INSERT OVERWRITE {qualified} PARTITION ({MERGE_MONTH} = '{month}', {MERGE_BUCKET} = {bucket}) "
+                  f"SELECT {nothing} WHERE false")
     spark.catalog.refreshTable(qualified)
     return spark.table(qualified)
 

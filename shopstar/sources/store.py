@@ -5,12 +5,15 @@ Tables live under the cluster's shared folder named by `spark.checkpoint.dir`
 `<layer>.<name>`. Every write goes to a fresh version folder and the catalog
 entry is then pointed at it: a reader never sees a half-written table, a
 rerun or a restart after a failure simply publishes a new complete version.
-What an earlier run wrote is never deleted or replaced by this code;
-`remove_superseded` frees the space of versions that this run has replaced.
+A small record beside the versions names the current one, so a process with a
+catalog of its own finds the tables too (`stored_table`). What an earlier run
+wrote is never deleted; `remove_superseded` frees the space of versions that this
+run has replaced.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -21,10 +24,9 @@ from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
-#: (layer, name, path) of the table versions, and paths of the documents, that
-#: this process has written. Only these are ever removed or replaced.
+#: (layer, name, path) of the table versions that this process has written.
+#: Only these are ever removed.
 _versions: set[tuple[str, str, str]] = set()
-_documents: set[str] = set()
 
 
 def storage_root(spark: SparkSession, root: str | None = None) -> str:
@@ -59,8 +61,11 @@ def ensure_layer(spark: SparkSession, layer: str, root: str | None = None) -> No
 
 
 def new_version_path(spark: SparkSession, layer: str, name: str, root: str | None = None) -> str:
-    base = storage_root(spark, root)
-    return f"{base}/{_check(layer)}/{_check(name)}/v-{uuid.uuid4().hex}"
+    """A folder for a new version of the table, which `remove_superseded` may
+    remove once another one has replaced it."""
+    path = f"{storage_root(spark, root)}/{_check(layer)}/{_check(name)}/v-{uuid.uuid4().hex}"
+    _versions.add((layer, name, path))
+    return path
 
 
 def _drop_entry(spark: SparkSession, layer: str, name: str) -> None:
@@ -96,6 +101,7 @@ def publish_path(
     An entry with the same columns is repointed, so that readers find a table
     at any moment; one with other columns is made anew."""
     ensure_layer(spark, layer, root)
+    _remember(spark, path, [])
     if schema is not None and _has_columns(spark, layer, name, schema):
         spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(f"{layer}.{name}")
@@ -114,6 +120,7 @@ def publish_partitioned(
     """Point `<layer>.<name>` at a Hive-style partitioned Parquet folder,
     declaring its partition columns so that filters on them prune folders."""
     ensure_layer(spark, layer)
+    _remember(spark, path, partition_cols)
     _drop_entry(spark, layer, name)
     cols = ", ".join(f"`{_check(c)}`" for c in partition_cols)
     fields = spark.read.parquet(path).schema.fields
@@ -132,7 +139,6 @@ def replace_table(df: DataFrame, layer: str, name: str, root: str | None = None)
     ensure_layer(spark, layer, root)
     path = new_version_path(spark, layer, name, root)
     df.write.mode("errorifexists").parquet(path)
-    _versions.add((layer, name, path))
     return publish_path(spark, layer, name, path, df.schema, root)
 
 
@@ -153,7 +159,6 @@ def replace_tables(frames: dict[str, DataFrame], layer: str, root: str | None =
 
     def write(name: str) -> None:
         frames[name].write.mode("errorifexists").parquet(paths[name])
-        _versions.add((layer, name, paths[name]))
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
         for future in [pool.submit(write, name) for name in frames]:
@@ -175,10 +180,70 @@ def _files(spark: SparkSession, path: str):
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
+def _move(spark: SparkSession, source, path: str) -> None:
+    """Give the file `source` the name `path` in one step, replacing a file there."""
+    files, target = _files(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, files.makeQualified(target), overwrite)
+
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few words to the file `path`, replacing it in one step."""
+    files, part = _files(spark, f"{path}-{uuid.uuid4().hex}")
+    out = files.create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    _move(spark, part, path)
+
+
+def _read_note(spark: SparkSession, path: str) -> str | None:
+    files, at = _files(spark, path)
+    if not files.exists(at):
+        return None
+    stream = files.open(at)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _remember(spark: SparkSession, path: str, partition_cols: list[str]) -> None:
+    """Record that the version stored at `path` is the current one of its table."""
+    folder, version = path.rsplit("/", 1)
+    _write_note(spark, f"{folder}/_current", json.dumps({"version": version, "partitions": partition_cols}))
+
+
+def _location(spark: SparkSession, layer: str, name: str) -> str | None:
+    """The folder that the catalog has for a table, if it has one."""
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return None
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").where("col_name = 'Location'").first()
+    return details.data_type if details else None
+
+
+def stored_table(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:
+    """`<layer>.<name>` as the latest run has stored it, whichever process that
+    was. Where this session's catalog lacks the table or has an older version of
+    it, the entry is made anew; stored files don't change."""
+    folder = f"{storage_root(spark, root)}/{_check(layer)}/{_check(name)}"
+    note = _read_note(spark, f"{folder}/_current")
+    if note:
+        current = json.loads(note)
+        path = f"{folder}/{current['version']}"
+        if not (_location(spark, layer, name) or "").endswith(current["version"]):
+            if current["partitions"]:
+                return publish_partitioned(spark, layer, name, path, current["partitions"])
+            return publish_path(spark, layer, name, path, spark.read.parquet(path).schema, root)
+    return spark.table(f"{layer}.{name}")
+
+
 def stored_versions(spark: SparkSession, layer: str, name: str, root: str | None = None) -> int:
     """Number of versions of `<layer>.<name>` whose files are still there."""
     files, folder = _files(spark, f"{storage_root(spark, root)}/{_check(layer)}/{_check(name)}")
-    return len(files.listStatus(folder)) if files.exists(folder) else 0
+    return sum(f.isDirectory() for f in files.listStatus(folder)) if files.exists(folder) else 0
 
 
 def remove_superseded(spark: SparkSession, root: str | None = None) -> list[str]:
@@ -190,10 +255,8 @@ def remove_superseded(spark: SparkSession, root: str | None = None) -> list[str]
     base = storage_root(spark, root) + "/"
     removed = []
     for layer, name, path in sorted(v for v in _versions if v[2].startswith(base)):
-        if not spark.catalog.tableExists(f"{layer}.{name}"):
-            continue
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").where("col_name = 'Location'").first()
-        if details and not details.data_type.endswith(path.rsplit("/", 1)[1]):
+        current = _location(spark, layer, name)
+        if current and not current.endswith(path.rsplit("/", 1)[1]):
             files, folder = _files(spark, path)
             files.delete(folder, True)
             _versions.discard((layer, name, path))
@@ -217,24 +280,30 @@ def _write_document(document: DataFrame, path: str) -> str:
     """Store the one row of `document` as the plain text file `path`.
 
     The finished file takes its name in one step, so readers find either the
-    earlier document or the new one. Only a document that this process wrote
-    is replaced; any other file at `path` raises FileExistsError.
+    earlier document or the new one. A mark beside it says which file this
+    library wrote, in whatever process. Only that one is replaced; any other
+    file at `path`, or one changed since, raises FileExistsError.
     """
     spark = document.sparkSession
     files, target = _files(spark, path)
-    if path not in _documents and files.exists(target):
-        raise FileExistsError(f"{path} was written by another run; choose another folder")
     folder, name = path.rsplit("/", 1)
+    mark = f"{folder}/_{name}.written"
+
+    def state() -> str:
+        file = files.getFileStatus(target)
+        return f"{file.getLen()} {file.getModificationTime()}"
+
+    if files.exists(target) and state() not in (_read_note(spark, mark), _read_note(spark, f"{mark}.next")):
+        raise FileExistsError(f"{path} was not written by this library, or was changed since; choose another folder")
     parts = f"{folder}/_{name}-{uuid.uuid4().hex}"
     document.coalesce(1).write.text(parts)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    part = files.globStatus(hadoop.Path(f"{parts}/part-*"))[0].getPath()
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
-    context.rename(part, files.makeQualified(target), overwrite)
-    _documents.add(path)
-    files.delete(hadoop.Path(parts), True)
+    part = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{parts}/part-*"))[0]
+    # A renamed file keeps its time, so what comes next can be marked first: after
+    # a stop at any point, one of the two marks fits the file.
+    _write_note(spark, f"{mark}.next", f"{part.getLen()} {part.getModificationTime()}")
+    _move(spark, part.getPath(), path)
+    _write_note(spark, mark, state())
+    files.delete(spark._jvm.org.apache.hadoop.fs.Path(parts), True)
     return path
 
 

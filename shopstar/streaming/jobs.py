@@ -20,6 +20,7 @@ then stop; running them again resumes from the checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +126,45 @@ def build_fact_stream(spark: SparkSession, source_dir: str, output: str, checkpo
     return store.replace_view(spark, "mart", name, f"SELECT * FROM parquet.`{output}`")
 
 
+REMINDERS = "order_id string, customer_id string, remind_on date"
+
+
+def collect_for_reminders(spark: SparkSession, orders_dir: str, reviews_dir: str, output: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Take in what has arrived of orders and reviews: the delivered orders and
+    the day to remind their buyers, a week after delivery, and when each order
+    was reviewed. Both are appended exactly once below `output`."""
+    orders = staging.typed(raw_stream(spark, orders_dir, "shop_orders", max_files_per_trigger), "shop_orders")
+    delivered = orders.where("order_delivered_customer_ts is not null").select(
+        "order_id", "customer_id", F.date_add(F.col("order_delivered_customer_ts").cast("date"), 7).alias("remind_on"))
+    _run_to_sink(delivered.dropDuplicates(["order_id"]), f"{output}/delivered", f"{checkpoint}/delivered", "delivered_orders")
+    reviews = raw_stream(spark, reviews_dir, "order_reviews", max_files_per_trigger).select(
+        "order_id", parse_timestamp("review_creation_date").cast("date").alias("created"))
+    _run_to_sink(reviews, f"{output}/reviews", f"{checkpoint}/reviews", "reviews_of_orders")
+
+
+def write_review_reminders(spark: SparkSession, output: str, until: dt.date | None = None) -> DataFrame:
+    """Add a reminder for each delivered order that had no review by its day to
+    be reminded, and return all reminders. A review without a readable date
+    counts as one in time.
+
+    Run it with `until` some days back, so that reviews have arrived, or without
+    it once both streams have ended. What is already written isn't written
+    again, also after a run that stopped halfway.
+    """
+    path = f"{output}/reminders"
+    spark.createDataFrame([], REMINDERS).write.mode("ignore").parquet(path)
+    written = spark.read.schema(REMINDERS).parquet(path)
+    first = read_sink(spark, f"{output}/reviews").groupBy("order_id").agg(
+        F.min(F.coalesce("created", F.lit("0001-01-01").cast("date"))).alias("created"))
+    due = read_sink(spark, f"{output}/delivered").where(F.lit(True) if until is None else F.col("remind_on") <= until)
+    missing = due.join(first, "order_id", "left").where("created is null or created > remind_on").join(
+        written.select("order_id"), "order_id", "left_anti")
+    # The same files can't be read and added to at once.
+    store.materialized(missing.select("order_id", "customer_id", "remind_on"), "new-reminders").write.mode("append").parquet(path)
+    return spark.read.schema(REMINDERS).parquet(path)
+
+
 ARRIVALS = "order_id string, order_purchase_timestamp string, arrived_at string"
 
 

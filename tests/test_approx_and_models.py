@@ -63,18 +63,12 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert lo <= v <= hi or abs(v - exact) <= 0.05 * abs(exact)
 
 
-@pytest.mark.parametrize("counters", [None, 300])
-def test_heavy_hitters(spark, sf001, counters):
-    from shopstar.operators.approx import heavy_hitter_products
-
+def test_top_products(spark, sf001):
     shop = Shop(spark, sf001)
     fact = shop.fact.where(F.col("product_id").isNotNull() & F.col("item_price").isNotNull())
     exact = fact.groupBy("product_id").agg(F.sum("item_price").alias("rev")).toPandas().set_index("product_id").rev
     total = exact.sum()
-    assert counters is None or counters < len(exact)
-    result = (jobs.approx_top_products_by_revenue(spark, sf001) if counters is None
-              else heavy_hitter_products(shop.fact, counters=counters))
-    got = result.toPandas().set_index("product_id").revenue_estimate
+    got = jobs.approx_top_products_by_revenue(spark, sf001).toPandas().set_index("product_id").revenue_estimate
     assert set(exact[exact >= 0.01 * total].index) <= set(got.index)
     assert not set(exact[exact < 0.005 * total].index) & set(got.index)
     for p, v in got.items():
@@ -121,27 +115,25 @@ def test_rfm_segments_are_stable(spark, sf001):
     assert (own <= d.min(axis=1) + 1e-9).all()
 
 
-def test_misra_gries_summary_keeps_heavy_keys():
-    from shopstar.operators.approx import misra_gries_partitions
-
-    # Made-up weights: one key holds a third of the weight, the rest is spread thin.
-    rng = np.random.default_rng(5)
-    keys = np.concatenate([np.full(3000, "hot"), rng.integers(0, 5000, 6000).astype(str)])
-    weights = np.ones(len(keys))
-    batches = [pd.DataFrame({"key": keys[i:i + 1000], "weight": weights[i:i + 1000]}) for i in range(0, len(keys), 1000)]
-    (summary,) = list(misra_gries_partitions(50)(iter(batches)))
-    assert len(summary) <= 50
-    hot = summary.set_index("key").weight["hot"]
-    assert 3000 - len(keys) / 51 <= hot <= 3000
-
-
-def test_heavy_hitters_fall_back_when_negatives_dominate(spark):
-    from shopstar.operators.approx import heavy_hitter_products
+def test_top_products_when_negatives_dominate(spark):
+    from shopstar.operators.approx import top_products
 
-    # Made-up fact rows: large refunds make the net total small, so a summary
-    # with few counters could not guarantee the 0.75% share; exact sums take over.
+    # Made-up fact rows: large refunds make the net total small.
     rows = [("p1", 50.0), ("p2", 40.0), ("p3", -80.0)] + [(f"q{i}", 1.0) for i in range(100)]
     fact = spark.createDataFrame(rows, "product_id string, item_price double")
-    got = {r.product_id: r.revenue_estimate for r in heavy_hitter_products(fact, counters=5).collect()}
+    got = {r.product_id: r.revenue_estimate for r in top_products(fact).collect()}
     total = sum(w for _, w in rows)
     assert got == {p: w for p, w in rows if w >= 0.0075 * total}
+
+
+def test_buyers_of_any_range_from_daily_sketches(spark, sf001):
+    from shopstar.operators.approx import buyers_between, daily_buyer_sketches
+
+    shop = Shop(spark, sf001)
+    sketches = daily_buyer_sketches(shop.orders, shop.customers)
+    ranges = spark.sql("select date'2020-03-05' first_day, date'2020-11-20' last_day union all select date'1999-01-01', date'1999-01-02'")
+    found = {str(r.first_day): r.buyers_estimate for r in buyers_between(sketches, ranges).collect()}
+    exact = shop.orders.where("cast(order_purchase_ts as date) between '2020-03-05' and '2020-11-20'").join(
+        shop.customers, "customer_id").select("customer_unique_id").distinct().count()
+    assert found["1999-01-01"] == 0 and abs(found["2020-03-05"] - exact) <= 0.03 * exact
+    assert all(r.buyers_estimate > 0 for r in jobs.approx_buyers_by_quarter(spark, sf001).collect())

@@ -5,6 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,9 +106,8 @@ def test_merge_moves_an_order_to_its_corrected_month(spark, sf0001):
 
 
 def versions_by(df, partition):
-    """Version folders that the rows of each partition are read from."""
-    folder = F.regexp_extract(F.input_file_name(), r"/(v-[0-9a-f]+)/", 1)
-    pairs = df.select(partition, folder.alias("folder")).distinct().collect()
+    """Files that the rows of each partition are read from."""
+    pairs = df.select(partition, F.input_file_name().alias("file")).distinct().collect()
     out = {}
     for value, name in pairs:
         out.setdefault(value, set()).add(name)
@@ -118,16 +121,19 @@ def test_json_document_keeps_nulls_and_order(spark, tmp_path):
     assert json.loads(text) == [{"k": 1, "v": "a"}, {"k": 2, "v": None}]
 
 
-def test_only_documents_of_this_run_are_replaced(spark, tmp_path):
+def test_only_documents_of_this_library_are_replaced(spark, tmp_path):
     path = str(tmp_path / "doc.json")
     for value in ("a", "b"):
         store.write_json_value(spark.createDataFrame([([value],)], "v array<string>"), "v", path)
         assert json.loads((tmp_path / "doc.json").read_text()) == [value]
-    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["doc.json"]
+    assert [p.name for p in tmp_path.iterdir() if p.name[0] not in "._"] == ["doc.json"]
     (tmp_path / "other.json").write_text("kept")
     with pytest.raises(FileExistsError):
         store.write_json_value(spark.createDataFrame([(["c"],)], "v array<string>"), "v", str(tmp_path / "other.json"))
     assert (tmp_path / "other.json").read_text() == "kept"
+    (tmp_path / "doc.json").write_text("edited by hand")
+    with pytest.raises(FileExistsError):
+        store.write_json_value(spark.createDataFrame([(["c"],)], "v array<string>"), "v", path)
 
 
 def test_removing_superseded_versions_spares_current_and_foreign_ones(spark, tmp_path):
@@ -217,3 +223,40 @@ def test_explicit_root_and_repointed_entry(spark, tmp_path):
     assert first.count() == 3
     assert store.replace_table(spark.range(5), "stg", "repointed", str(tmp_path)).count() == 5
     assert store.replace_table(spark.range(2).selectExpr("id as other"), "stg", "repointed", str(tmp_path)).columns == ["other"]
+
+
+def run_job(*args, fails=False):
+    """Run a job in a process of its own."""
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=8 pyspark-shell"}
+    done = subprocess.run(
+        [sys.executable, "-m", "shopstar", *map(str, args)], env=env, cwd=Path(__file__).parents[1], capture_output=True, text=True)
+    assert (done.returncode != 0) == fails, done.stderr[-3000:]
+    return done.stdout + done.stderr
+
+
+def test_other_processes_use_what_one_has_stored(spark, sf0001, tmp_path):
+    csv, exported, storage = tmp_path / "csv", tmp_path / "page", tmp_path / "storage"
+    for table in RAW_TABLES:
+        read_raw(spark, sf0001, table).write.csv(
+            str(csv / f"{table}.csv"), header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    run_job("csv_to_mart", csv, "--storage", storage)
+    run_job("mart_catalogue", "--storage", storage, "--output", tmp_path / "catalogue")
+    assert "QA tests failed" in run_job("quality_gate_run", "--storage", storage, fails=True)
+    assert "cohort_pivot" in run_job("kpi_refresh", "--storage", storage)
+    rows = {r.column_name: r for r in spark.read.parquet(str(tmp_path / "catalogue")).where("table_name = 'fact_order_item'").collect()}
+    fact = Shop(spark, sf0001).fact
+    assert list(rows) and set(rows) == set(fact.columns)
+    for name, kind in fact.dtypes:
+        distinct = None if kind == "double" else fact.select(name).na.drop().distinct().count()
+        assert (rows[name].column_type, rows[name].rows, rows[name].distinct_values) == (kind, fact.count(), distinct)
+        assert rows[name].filled == fact.select(F.count(name)).first()[0]
+    # An export of this process takes the place of one by another process.
+    mart.json_export(spark, sf0001, str(exported))
+    before = (exported / "state_totals.json").read_text()
+    code = ("import sys; from pyspark.sql import SparkSession; from shopstar.plans import mart; "
+            "mart.json_export(SparkSession.builder.getOrCreate(), *sys.argv[1:]).collect()")
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": f"--conf spark.ui.enabled=false --conf spark.checkpoint.dir={storage} pyspark-shell"}
+    subprocess.run([sys.executable, "-c", code, sf0001, str(exported)], env=env, cwd=Path(__file__).parents[1], check=True)
+    mart.json_export(spark, sf0001, str(exported))
+    assert (exported / "state_totals.json").read_text() == before
+    assert [p.name for p in exported.iterdir() if p.name[0] not in "._"] == ["state_totals.json"]
