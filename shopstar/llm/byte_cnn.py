@@ -25,17 +25,16 @@ CHUNK = 256
 #: Chunks start this many bytes apart, so neighbours overlap by a filter width.
 HOP = 248
 WIDTH = 8
-#: Filters are applied at every second byte.
-STRIDE = 2
 FILTERS = 16
-#: The classifier is fitted on at most this many labelled documents, and on at
-#: most this many evenly spaced chunks of each. Scoring reads all chunks.
+#: The classifier is fitted on the whole texts of at most this many labelled
+#: documents.
 SAMPLE = 2000
-SAMPLE_CHUNKS = 12
-#: Chunks scored at a time, which bounds memory for very long texts.
-BLOCK = 1024
+#: Chunks in one training example; a longer text gives several, which share its weight.
+PART = 12
+#: Chunks scored at a time, so that their responses stay in the processor's cache.
+BLOCK = 16
 
-PLACES = np.arange(0, CHUNK - WIDTH + 1, STRIDE)
+PLACES = CHUNK - WIDTH + 1
 
 
 def chunks(text: str | None) -> np.ndarray:
@@ -64,10 +63,10 @@ class ByteCnn:
 
     def responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's highest response of each filter, and its place."""
-        out = np.empty((len(rows), len(PLACES), FILTERS), "f4")
-        out[:] = self.bias
-        for j in range(WIDTH):
-            out += self.filters[j][rows[:, PLACES + j]]
+        out = self.filters[0].take(rows[:, :PLACES], 0)
+        for j in range(1, WIDTH):
+            out += self.filters[j].take(rows[:, j : PLACES + j], 0)
+        out += self.bias
         at = out.argmax(1)
         return np.tanh(np.take_along_axis(out, at[:, None], 1)[:, 0]), at
 
@@ -77,39 +76,50 @@ class ByteCnn:
         return float(1 / (1 + np.exp(-np.clip(total / len(rows) @ self.weights + self.offset, -30, 30))))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, epochs: int = 8, seed: int = 1, rate: float = 0.02) -> ByteCnn:
-    """Train by gradient descent (Adam); both classes weigh the same. Every
-    fourth text also gives a short piece of itself, so that short texts, which
-    have fewer chances of a high response, are judged as fairly as long ones."""
+def parts(text: str | None) -> list[np.ndarray]:
+    """All chunks of a text, in training examples of at most PART chunks."""
+    rows = chunks(text)
+    return [rows[i : i + PART] for i in range(0, len(rows), PART)]
+
+
+def fit(examples: list[np.ndarray], labels: np.ndarray, shares: np.ndarray, epochs: int = 8, seed: int = 1, rate: float = 0.02) -> ByteCnn:
+    """Train by gradient descent (Adam) on examples of chunks; `shares` are their
+    weights within their documents. Both classes weigh the same. Every fourth
+    example also gives a short piece of itself, so that short texts, which have
+    fewer chances of a high response, are judged as fairly as long ones.
+
+    Without examples of both labels there is nothing to learn, and the model
+    gives every text a probability of one half."""
     model, r = ByteCnn.random(seed), np.random.default_rng(seed)
-    parts = []
-    for text in texts:
-        rows = chunks(text)
-        parts.append(rows[np.unique(np.linspace(0, len(rows) - 1, SAMPLE_CHUNKS).astype(int))])
-    for i in range(0, len(texts), 4):
-        piece = parts[i][r.integers(len(parts[i]))][None].copy()
+    if len(np.unique(labels)) < 2:
+        model.weights[:] = 0
+        return model
+    pieces = []
+    for rows in examples[::4]:
+        piece = rows[r.integers(len(rows))][None].copy()
         piece[:, r.integers(20, 200):] = 0
-        parts.append(piece)
-    labels = np.concatenate([labels, labels[::4]])
-    weight = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())) * len(labels)
+        pieces.append(piece)
+    examples = [*examples, *pieces]
+    labels, shares = np.concatenate([labels, labels[::4]]), np.concatenate([shares, shares[::4]])
+    of_class = np.where(labels == 1, shares[labels == 1].sum(), shares[labels == 0].sum())
+    weight = shares / of_class / 2 * len(labels)
     params = [model.filters, model.bias, model.weights, np.zeros(1, "f4")]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     for _ in range(epochs):
-        for batch in np.array_split(r.permutation(len(parts)), max(1, len(parts) // 64)):
-            if not len(batch):
-                continue
-            sizes = np.array([len(parts[i]) for i in batch])
-            rows, doc = np.concatenate([parts[i] for i in batch]), np.repeat(np.arange(len(batch)), sizes)
-            top, at = model.responses(rows)
+        for batch in np.array_split(r.permutation(len(examples)), max(1, len(examples) // 64)):
+            sizes = np.array([len(examples[i]) for i in batch])
+            rows, doc = np.concatenate([examples[i] for i in batch]), np.repeat(np.arange(len(batch)), sizes)
+            found = [model.responses(rows[i : i + BLOCK]) for i in range(0, len(rows), BLOCK)]
+            top, at = (np.concatenate(x) for x in zip(*found))
             means = np.zeros((len(batch), FILTERS), "f4")
             np.add.at(means, doc, top / sizes[doc, None])
             p = 1 / (1 + np.exp(-np.clip(means @ model.weights + params[3][0], -30, 30)))
             error = ((p - labels[batch]) * weight[batch] / len(batch)).astype("f4")
             back = error[doc, None] * model.weights / sizes[doc, None] * (1 - top**2)
             grads = [np.zeros_like(model.filters), back.sum(0), means.T @ error, np.array([error.sum()], "f4")]
-            place, f = at * STRIDE, np.arange(FILTERS)
+            f = np.broadcast_to(np.arange(FILTERS), at.shape)
             for j in range(WIDTH):
-                np.add.at(grads[0][j], (np.take_along_axis(rows, place + j, 1), np.broadcast_to(f, place.shape)), back)
+                np.add.at(grads[0][j], (np.take_along_axis(rows, at + j, 1), f), back)
             step += 1
             for param, grad, m, v in zip(params, grads, first, second):
                 m += 0.1 * (grad - m)
@@ -120,13 +130,23 @@ def fit(texts: list[str | None], labels: np.ndarray, epochs: int = 8, seed: int
 
 
 def fit_on(labelled: DataFrame, sample: int = SAMPLE) -> ByteCnn:
-    """Fit on at most `sample` rows of `labelled` (text, label), half of them
-    of either label where there are enough, chosen by a hash of the text."""
+    """Fit on the whole texts of at most `sample` rows of `labelled` (text,
+    label), half of them of either label where there are enough, chosen by a hash
+    of the text. Tasks cut the texts; the driver gets the examples."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                own = parts(text)
+                yield pd.DataFrame({"label": label, "share": 1 / len(own), "rows": [rows.tobytes() for rows in own]})
+
     rows = [
         row for label in (0, 1)
-        for row in labelled.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(sample // 2).collect()
-    ]
-    return fit([r.text for r in rows], np.array([r.label for r in rows], "i8"))
+        for row in labelled.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(sample // 2)
+        .select("text", "label").mapInPandas(cut, "label long, share double, rows binary").collect()]
+    return fit(
+        [np.frombuffer(row["rows"], np.uint8).reshape(-1, CHUNK) for row in rows], np.array([row.label for row in rows], "i8"),
+        np.array([row.share for row in rows]))
 
 
 def score(docs: DataFrame, model: ByteCnn) -> DataFrame:

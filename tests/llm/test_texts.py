@@ -88,7 +88,7 @@ def test_classifier_on_held_out_texts():
         return " ".join("".join(r.choice("aeioubcdf") for _ in range(6)) + ("" if good else "$$") for _ in range(r.randint(5, 300)))
 
     labels = np.array([i % 2 for i in range(400)])
-    model = byte_cnn.fit([text(y) for y in labels], labels)
+    model = byte_cnn.fit([byte_cnn.chunks(text(y)) for y in labels], labels, np.ones(len(labels)))
     right = [(model.score(text(i % 2)) >= 0.5) == i % 2 for i in range(200)]
     assert sum(right) >= 190
     assert 0 <= model.score(None) == model.score("") <= 1
@@ -108,6 +108,33 @@ def test_chunks_cover_every_byte(monkeypatch):
     assert model.score(text) == pytest.approx(whole)
 
 
+def test_responses_match_a_plain_convolution():
+    """Every filter at every byte, also across the border of two chunks."""
+    model, text = byte_cnn.ByteCnn.random(3), "".join(random.Random(8).choice("abcdé ") for _ in range(400))
+    data = text.encode()
+    top = model.responses(byte_cnn.chunks(text))[0]
+    for f in range(byte_cnn.FILTERS):
+        at = [sum(float(model.filters[j, data[i + j], f]) for j in range(byte_cnn.WIDTH)) for i in range(len(data) - byte_cnn.WIDTH + 1)]
+        assert np.tanh(max(at)) <= top[:, f].max() + 1e-5
+        assert top[0, f] == pytest.approx(np.tanh(max(at[: byte_cnn.CHUNK - byte_cnn.WIDTH + 1])), abs=1e-5)
+
+
+def test_training_reads_texts_to_their_end(spark):
+    """Texts made up for the test differ only after 20,000 characters."""
+    start = "the same words again and again " * 650
+    end = ["good and useful prose " * 200, "%% buy $$ now %% " * 250]
+    table = spark.createDataFrame([(start + f"{i} " + end[i % 2], 1 - i % 2) for i in range(60)], "text string, label int")
+    model = byte_cnn.fit_on(table)
+    assert model.score(end[0]) > 0.5 > model.score(end[1])
+    assert sum(map(len, byte_cnn.parts(start))) == len(byte_cnn.chunks(start))
+
+
+def test_without_both_labels_every_score_is_one_half(spark, odd_table):
+    for rows in ([], [("only good texts", 1)] * 3):
+        model = byte_cnn.fit_on(spark.createDataFrame(rows, "text string, label int"))
+        assert {row.score for row in byte_cnn.score(odd_table, model).collect()} <= {0.5}
+
+
 def test_scores_of_odd_rows(odd_table):
     scored = byte_cnn.score(odd_table, byte_cnn.ByteCnn.random()).collect()
     assert len(scored) == odd_table.count() and all(0 <= row.score <= 1 for row in scored)
