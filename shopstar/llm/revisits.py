@@ -102,3 +102,14 @@ def resolve(records: DataFrame, period: str = "day") -> DataFrame:
         "record_id", "target_uri", "at", F.when(usable, F.col("source.record_id")).alias("source_id"), outcome.alias("outcome"),
         F.when(usable, merged(F.col("source.headers"), F.col("headers"))).alias("headers"),
         F.when(usable, F.col("source.sha")).alias("payload_sha256"), F.when(usable, F.col("source.chars")).alias("payload_chars"))
+
+
+def with_bodies(resolved: DataFrame, records: DataFrame) -> DataFrame:
+    """`resolved` revisits with the payload of the response that each stands for;
+    null where there is none. Expects one record per record_id.
+
+    Only responses that a revisit needs are moved with their payloads. A page that
+    was revisited often has its rows spread over tasks by adaptive execution."""
+    bodies = records.where(F.col("record_type") == "response").select(F.col("record_id").alias("source_id"), "payload")
+    needed = bodies.join(resolved.select("source_id").distinct(), "source_id", "left_semi")
+    return resolved.join(needed, "source_id", "left").select(*resolved.columns, "payload")

@@ -89,3 +89,15 @@ def test_validators_and_headers(spark, response, revisit, outcome):
         headers = dict(row.headers)
         assert headers["content-length"] == "4" and headers["cache-control"] == "max-age=5" and row.payload_chars == 4
     assert revisits.resolve(spark.createDataFrame(rows[:0], RECORDS)).count() == 0
+
+
+def test_resolved_revisits_get_their_bodies(spark):
+    at = datetime(2024, 1, 1)
+    rows = [
+        (1, "response", "http://a.example/", at, OK, "body", None, None), (2, "revisit", "http://a.example/", at, NOT_MODIFIED, None, None, None),
+        (3, "revisit", "http://a.example/", at, NOT_MODIFIED, None, None, None), (4, "revisit", "http://b.example/", at, NOT_MODIFIED, None, None, None)]
+    records = spark.createDataFrame(rows, RECORDS)
+    resolved = revisits.resolve(records)
+    found = revisits.with_bodies(resolved, records)
+    assert found.columns == [*resolved.columns, "payload"]
+    assert {row.record_id: row.payload for row in found.collect()} == {2: "body", 3: "body", 4: None}
