@@ -485,7 +485,8 @@ def benchmark_rollup_with_layout(spark: SparkSession, raw_root: str, year: int =
 # ------------------------------------------------------ incremental merge
 
 MERGE_MONTH, MERGE_BUCKET = "purchase_month", "order_bucket"
-MERGE_BUCKETS_PROPERTY = "merge_buckets"
+#: The number of buckets, as it is kept with the stored fact.
+MERGE_BUCKETS = "merge_buckets"
 
 
 def with_merge_partition(fact: DataFrame, buckets: int) -> DataFrame:
@@ -493,10 +494,14 @@ def with_merge_partition(fact: DataFrame, buckets: int) -> DataFrame:
     order id."""
     return fact.withColumns({
         MERGE_MONTH: F.coalesce(F.date_format("purchase_date_key", "yyyy-MM"), F.lit("none")),
-        MERGE_BUCKET: F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"),
+        MERGE_BUCKET: order_bucket(buckets),
     })
 
 
+def order_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
 def _by_merge_partition(df: DataFrame) -> DataFrame:
     """Range partitioning on (month, bucket, order, item) keeps each task to a few
     partitions (few files) and splits a hot order across tasks by item."""
@@ -504,16 +509,29 @@ def _by_merge_partition(df: DataFrame) -> DataFrame:
 
 
 def store_mergeable_fact(fact: DataFrame, layer: str = MART, name: str = "fact_order_item",
-                         buckets: int = 4) -> DataFrame:
+                         buckets: int = 4, facts: dict[str, str] | None = None) -> DataFrame:
     """Store the fact partitioned by purchase month and a hash bucket of order
     id, so later merges rewrite only the partitions their rows fall into.
-    Choose `buckets` so that a month's bucket is a few GB."""
+    Choose `buckets` so that a month's bucket is a few GB. `facts` are kept with
+    the table."""
     spark = fact.sparkSession
     path = store.new_version_path(spark, layer, name)
-    _by_merge_partition(with_merge_partition(fact, buckets)).write.partitionBy(MERGE_MONTH, MERGE_BUCKET).parquet(path)
-    table = store.publish_partitioned(spark, layer, name, path, [MERGE_MONTH, MERGE_BUCKET])
-    spark.sql(f"ALTER TABLE {layer}.{name} SET TBLPROPERTIES ('{MERGE_BUCKETS_PROPERTY}' = '{buckets}')")
-    return table
+    laid = _by_merge_partition(with_merge_partition(fact, buckets))
+    laid.write.partitionBy(MERGE_MONTH, MERGE_BUCKET).parquet(path)
+    return store.publish_partitioned(
+        spark, layer, name, path, [MERGE_MONTH, MERGE_BUCKET], laid.schema, {MERGE_BUCKETS: str(buckets)} | (facts or {}))
+
+
+def _within_range(stored: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows of `stored` whose keys lie between the least and the greatest of
+    `batch`, or are missing. The scan skips row groups outside."""
+    ends = batch.agg(*[f(k).alias(f"{n}_{k}") for k in keys for n, f in (("least", F.min), ("most", F.max))]).first()
+    for k in keys:
+        inside = F.col(k).isNull()
+        if ends[f"least_{k}"] is not None:
+            inside = inside | F.col(k).between(F.lit(ends[f"least_{k}"]), F.lit(ends[f"most_{k}"]))
+        stored = stored.where(inside)
+    return stored
 
 
 def merge_into_fact(
@@ -527,8 +545,8 @@ def merge_into_fact(
     stored row whose key appears in `updates` is replaced by the rows
     `updates` has for it, and new keys are added. `keys` include the order id.
 
-    Only the partitions that hold such rows, before or after the merge, are
-    rewritten: the usual batch of recent orders leaves earlier months alone. To
+    The fact may have been stored by another process. Only the partitions that
+    hold such rows, before or after the merge, are rewritten: the usual batch of recent orders leaves earlier months alone. To
     find them, the keys and dates of the stored rows are read, not the rest.
     The merged partitions are stored first and then take the place of the old
     ones, so a merge that is stopped can be run again. Merging the same batch
@@ -536,15 +554,14 @@ def merge_into_fact(
     (stored rows without the batch's keys) + (batch rows).
     """
     qualified = f"{layer}.{name}"
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
     partition = [MERGE_MONTH, MERGE_BUCKET]
-    current = spark.table(qualified)
+    current = store.stored_table(spark, layer, name)
+    buckets = int(store.facts_about(spark, layer, name)[MERGE_BUCKETS])
     columns = [c for c in current.columns if c not in partition]
-    batch = store.materialized(
-        with_merge_partition(updates.select(*columns), int(props[MERGE_BUCKETS_PROPERTY])), "merge-batch")
+    batch = store.materialized(with_merge_partition(updates.select(*columns), buckets), "merge-batch")
     new_keys = batch.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
     same_key = reduce(Column.__and__, [current[k].eqNullSafe(new_keys[f"_u_{k}"]) for k in keys])
-    replaced = current.join(new_keys, same_key, "left_semi").select(*partition)
+    replaced = _within_range(current, batch, keys).join(new_keys, same_key, "left_semi").select(*partition)
     # At most months x buckets rows reach the driver.
     touched = {tuple(r) for r in batch.select(*partition).union(replaced).distinct().collect()}
     if not touched:

@@ -115,16 +115,20 @@ def publish_path(
 
 
 def publish_partitioned(
-    spark: SparkSession, layer: str, name: str, path: str, partition_cols: list[str]
+    spark: SparkSession, layer: str, name: str, path: str, partition_cols: list[str],
+    schema: T.StructType | None = None, facts: dict[str, str] | None = None,
 ) -> DataFrame:
     """Point `<layer>.<name>` at a Hive-style partitioned Parquet folder,
-    declaring its partition columns so that filters on them prune folders."""
+    declaring its partition columns so that filters on them prune folders.
+
+    A table without rows has no files to read the schema from, so pass it where
+    that can happen. `facts` are kept with the table for `facts_about`."""
     ensure_layer(spark, layer)
-    _remember(spark, path, partition_cols)
+    schema = schema or spark.read.parquet(path).schema
+    _remember(spark, path, partition_cols, schema, facts)
     _drop_entry(spark, layer, name)
     cols = ", ".join(f"`{_check(c)}`" for c in partition_cols)
-    fields = spark.read.parquet(path).schema.fields
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(
         f"CREATE TABLE {layer}.{name} ({ddl}) USING parquet PARTITIONED BY ({cols}) LOCATION '{path}'"
     )
@@ -166,11 +170,15 @@ def replace_tables(frames: dict[str, DataFrame], layer: str, root: str | None =
     return {name: publish_path(spark, layer, name, paths[name], frames[name].schema, root) for name in frames}
 
 
-def materialized(df: DataFrame, name: str) -> DataFrame:
+def materialized(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
     """Write `df` to a new folder under the storage root and read it back, for
-    results that several later steps use."""
+    results that several later steps use. Later filters on the column `partition`
+    read only the values that they ask for."""
     path = f"{storage_root(df.sparkSession)}/scratch/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if partition:
+        df.repartitionByRange(partition, *df.columns[:1]).write.partitionBy(partition).parquet(path)
+    else:
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -210,10 +218,29 @@ def _read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _remember(spark: SparkSession, path: str, partition_cols: list[str]) -> None:
+def _remember(spark: SparkSession, path: str, partition_cols: list[str], schema: T.StructType | None = None,
+              facts: dict[str, str] | None = None) -> None:
     """Record that the version stored at `path` is the current one of its table."""
     folder, version = path.rsplit("/", 1)
-    _write_note(spark, f"{folder}/_current", json.dumps({"version": version, "partitions": partition_cols}))
+    _write_note(spark, f"{folder}/_current", json.dumps({
+        "version": version, "partitions": partition_cols, "schema": schema and schema.jsonValue(), "facts": facts or {}}))
+
+
+def _recorded(spark: SparkSession, layer: str, name: str, root: str | None = None) -> dict | None:
+    """What `_remember` has written about a table, if anything."""
+    note = _read_note(spark, f"{storage_root(spark, root)}/{_check(layer)}/{_check(name)}/_current")
+    return json.loads(note) if note else None
+
+
+def facts_about(spark: SparkSession, layer: str, name: str) -> dict[str, str]:
+    """What was kept with a partitioned table when it was stored, by whichever
+    process; nothing for an unknown table."""
+    return (_recorded(spark, layer, name) or {}).get("facts", {})
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, at = _files(spark, path)
+    return files.exists(at)
 
 
 def _location(spark: SparkSession, layer: str, name: str) -> str | None:
@@ -228,14 +255,13 @@ def stored_table(spark: SparkSession, layer: str, name: str, root: str | None =
     """`<layer>.<name>` as the latest run has stored it, whichever process that
     was. Where this session's catalog lacks the table or has an older version of
     it, the entry is made anew; stored files don't change."""
-    folder = f"{storage_root(spark, root)}/{_check(layer)}/{_check(name)}"
-    note = _read_note(spark, f"{folder}/_current")
-    if note:
-        current = json.loads(note)
-        path = f"{folder}/{current['version']}"
+    current = _recorded(spark, layer, name, root)
+    if current:
+        path = f"{storage_root(spark, root)}/{layer}/{name}/{current['version']}"
         if not (_location(spark, layer, name) or "").endswith(current["version"]):
             if current["partitions"]:
-                return publish_partitioned(spark, layer, name, path, current["partitions"])
+                schema = current.get("schema") and T.StructType.fromJson(current["schema"])
+                return publish_partitioned(spark, layer, name, path, current["partitions"], schema, current.get("facts"))
             return publish_path(spark, layer, name, path, spark.read.parquet(path).schema, root)
     return spark.table(f"{layer}.{name}")
 

@@ -4,7 +4,8 @@ Every job reads a folder of arriving raw Parquet files with the raw table's
 all-text schema, keeps its progress in a checkpoint folder, and writes to a
 sink that makes each record land exactly once across stops and restarts:
 
-- Row-producing jobs (ingest, dedup, alerts, fact build, hourly counts) use
+- The fact build merges each micro-batch into a stored table.
+- Other row-producing jobs (ingest, dedup, alerts, hourly counts) use
   the file sink in append mode; its commit log in `<output>/_spark_metadata`
   makes a replayed micro-batch invisible to readers, and `read_sink` reads
   only committed files.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.labels import elapsed_days
 from shopstar.functions.parse import parse_double, parse_timestamp
 from shopstar.operators import model, staging
+from shopstar.plans import mart
 from shopstar.sources import store
 from shopstar.sources.raw import raw_schema
 
@@ -104,26 +106,58 @@ def late_delivery_alerts(spark: SparkSession, source_dir: str, output: str, chec
     return read_sink(spark, output)
 
 
-def build_fact_stream(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+#: The batch of the stream that a fact row came with.
+ARRIVED_IN = "arrived_in"
+
+
+def build_fact_stream(spark: SparkSession, source_dir: str, checkpoint: str,
                       orders: DataFrame, payments: DataFrame, reviews: DataFrame,
-                      max_files_per_trigger: int | None = None, name: str = "fact_order_item_stream") -> DataFrame:
-    """Turn arriving order lines into fact rows and merge them into the stored
-    fact, which can be read as `mart.<name>`. Orders, payments and reviews are
-    static typed tables; each line joins them exactly as in the batch fact (a
-    stream-static join needs no state), so the stored fact equals the batch
-    fact as a multiset.
-
-    A line that arrives again adds a row, as it does in the batch fact, so a
-    batch's rows are added to those of the same key. The sink's commit log
-    makes a replayed batch count once. Payments and reviews are summed per
-    order before the stream starts, not once per batch.
+                      max_files_per_trigger: int | None = None, name: str = "fact_order_item_stream",
+                      order_buckets: int = 16) -> DataFrame:
+    """Turn arriving order lines into fact rows, merge each batch into the stored
+    table `mart.<name>`, and return the fact. Orders, payments and reviews are
+    static typed tables; each line joins them exactly as in the batch fact, so
+    the stored fact equals the batch fact as a multiset.
+
+    A line that arrives again adds a row, as it does in the batch fact. Rows are
+    therefore merged by key and batch: a batch that runs again after a failure
+    replaces what it had written. The table belongs to its checkpoint folder; with
+    an unused one, the stream and the table start over.
+
+    Orders are laid out in `order_buckets` folders by a hash of their id before
+    the stream starts, and a batch reads only the folders of its own orders.
+    Choose as many as there are GB of orders.
     """
-    payment_rollup = store.materialized(model.order_payment_rollup(payments), "payment-rollup")
-    review_rollup = store.materialized(model.order_review_rollup(reviews), "review-rollup")
-    lines = staging.typed(raw_stream(spark, source_dir, "order_lines", max_files_per_trigger), "order_lines")
-    fact = model.fact_order_item(lines, orders, payment_rollup, review_rollup)
-    _run_to_sink(fact, output, checkpoint, "build_fact_stream")
-    return store.replace_view(spark, "mart", name, f"SELECT * FROM parquet.`{output}`")
+    if store.facts_about(spark, "mart", name).get("checkpoint") != checkpoint:
+        if store.exists(spark, f"{checkpoint}/offsets"):
+            raise ValueError(f"mart.{name} isn't the table that {checkpoint} has filled; choose an unused folder")
+        no_lines = staging.typed(spark.createDataFrame([], raw_schema("order_lines")), "order_lines")
+        nothing = mart.fact_from_batch(orders, no_lines, payments, reviews).limit(0)
+        mart.store_mergeable_fact(nothing.withColumn(ARRIVED_IN, F.lit(0).cast("long")), name=name, facts={"checkpoint": checkpoint})
+
+    bucket = mart.order_bucket(order_buckets)
+    by_order = [
+        store.materialized(df.withColumn(mart.MERGE_BUCKET, bucket), what, mart.MERGE_BUCKET)
+        for what, df in (("stream-orders", orders), ("payment-rollup", model.order_payment_rollup(payments)),
+                         ("review-rollup", model.order_review_rollup(reviews)))]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        lines = store.materialized(staging.typed(batch, "order_lines"), "arrived-lines")
+        own = [row[0] for row in lines.select(bucket).distinct().collect()]
+        known = [df.where(F.col(mart.MERGE_BUCKET).isin(own)).drop(mart.MERGE_BUCKET) for df in by_order]
+        rows = model.fact_order_item(lines, *known).withColumn(ARRIVED_IN, F.lit(batch_id).cast("long"))
+        mart.merge_into_fact(spark, rows, name=name, keys=("order_id", "order_item_id", ARRIVED_IN))
+
+    q = (
+        raw_stream(spark, source_dir, "order_lines", max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
+        .queryName("build_fact_stream")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return store.stored_table(spark, "mart", name).select(*model.FACT_COLUMNS)
 
 
 REMINDERS = "order_id string, customer_id string, remind_on date"

@@ -50,9 +50,24 @@ def test_dedup_drops_late_repeats(spark, odd):
 
 
 def test_fact_stream_equals_batch_fact(spark, odd, shop):
-    out = arrive_in_two_rounds(spark, odd, "order_lines", lambda s, o, c: jobs.build_fact_stream(
-        spark, s, o, c, shop.orders, shop.payments, shop.reviews, max_files_per_trigger=1))
-    assert multiset(out) == multiset(shop.fact)
+    places = []
+
+    def run(source, _, checkpoint):
+        places[:] = source, checkpoint
+        return jobs.build_fact_stream(spark, source, checkpoint, shop.orders, shop.payments, shop.reviews, max_files_per_trigger=1)
+
+    out = arrive_in_two_rounds(spark, odd, "order_lines", run)
+    expected = multiset(shop.fact)
+    assert multiset(out) == expected
+    # The last batch was merged, but the stream stopped before it noted so.
+    source, checkpoint = places
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for f in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, f))
+    assert multiset(run(source, None, checkpoint)) == expected
+    with pytest.raises(ValueError, match="unused folder"):
+        jobs.build_fact_stream(spark, source, checkpoint, shop.orders, shop.payments, shop.reviews, name="other_fact")
 
 
 def test_running_counts_cover_whole_stream(spark, odd):
