@@ -292,6 +292,19 @@ License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("All-rights-reserved", "Copyright (c) 2020 The Authors. All rights reserved."),
+    *[(f"{short}-{version}-or-later", GPL.replace("GNU General", f"GNU {name} General").replace("program", "library").format(";", ";", v))
+      for short, name, v, version in (("LGPL", "Lesser", "2.1", "2.1"), ("LGPL", "Lesser", "3", "3.0"), ("AGPL", "Affero", "3", "3.0"))],
+    ("MIT", "/* SPDX-License-Identifier: MIT */\nint main() { return 0; }"), ("MIT", "# SPDX-License-Identifier: MIT"),
+    ("MIT", "This project is licensed under the MIT License - see the\n[LICENSE](LICENSE) file for details."),
+    ("MIT", "Distributed under the MIT license."), ("MIT", "Name: tool\nLicense: MIT\nVersion: 1"), ("MIT", "Distributed under the MIT licence."),
+    ("Apache-2.0", "This program is licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "The code and data are released under the Apache 2.0 license."),
+    ("GPL-3.0-or-later", "// SPDX-License-Identifier: GPL-3.0-or-later"), ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+    ("GPL-3.0", "Available under GPLv3."), ("GPL-2.0-or-later", "Released under the GNU GPL, version 2 or any later version."),
+    ("LGPL-2.1", "Licensed under the LGPL v2.1"), ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0"),
+    ("AGPL-3.0", "This server is distributed under the GNU Affero General Public License, version 3.0."),
+    ("ISC", "License: ISC"), ("BSD-3-Clause", "Licensed under the 3-Clause BSD License."), ("BSD-2-Clause", "License: BSD-2-Clause"),
+    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"), ("MPL-2.0", "Licensed under the Mozilla Public License 2.0"),
 ]
 
 
@@ -301,5 +314,66 @@ def test_official_notices_name_their_license(table):
     assert found == {i: [name] for i, (name, _) in enumerate(NOTICES)}
 
 
+def test_several_stated_licenses(table):
+    texts = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "This is not licensed under the MIT license.": [], "Licensed under the Sunshine License.": [],
+        "Licensed under MIT or the Sunshine License.": []}
+    found = {r.doc_id: r.licenses for r in licenses.scan(table(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
+def brute_licenses(text):
+    """Sentence by sentence and rule by rule, without regular expressions for the rules."""
+    known = {sentence: name for name, sentence in licenses.SENTENCES}
+
+    def ids(s):
+        s = re.sub(r"^[\W_]*\d{1,2}[.)]\s", "", s.lower())
+        s = " ".join(re.sub(r"[^\w+.]+|_+|\.(?=\s|$)", " ", s).split()).replace("licence", "license")
+        if s in known:
+            return [known[s]]
+        stated = re.match(licenses.STATED, s)
+        if not stated:
+            return None
+        names = re.sub(licenses.OR_LATER, "+", stated[1])
+        names = [re.sub(r"(?<=[a-z])(?=[23](?:\b|\+))", " ", re.sub(licenses.NO_NAME, " ", n)) for n in re.split(" (?:or|and) ", names)]
+        found = [known.get("licensed under " + " ".join(n.split())) for n in names]
+        return found if all(found) else None
+
+    left = []
+    joined = re.sub(r"(Identifier:|^\W{0,5}License:) ", "\\1\0", text, flags=re.MULTILINE)
+    for s in re.split(r"(?<=[.!?:;])\s+|\n\s*\n", joined):
+        s = s.replace("\0", " ")
+        if re.search("[^\\W\\d_]", s):
+            about = lambda part: re.search(licenses.ABOUT, part)
+            left += (ids(s) or [i for line in s.split("\n") for i in (ids(line) or ["?"] if about(line) else [""])]) if about(s) else [""]
+    names = []
+    for name, _, rule in licenses.RULES:
+        at = 0
+        while at < len(left):
+            end = at
+            for part in rule.split():
+                if end < len(left) and left[end] == part.strip("?"):
+                    end += 1
+                elif not part.endswith("?"):
+                    end = at
+                    break
+            if end > at:
+                left[at:end] = [""]
+                names += [name] * (name not in names)
+            at += 1
+    return names
+
+
+def test_licenses_match_a_plain_matcher(table):
+    r = random.Random(9)
+    parts = [text for _, text in NOTICES] + ["Plain text.", "Drivers need a license.", "no full stop"]
+    texts = [text for _, text in NOTICES] + ["\n\n".join(r.sample(parts, 4)) for _ in range(150)]
+    found = {row.doc_id: row.licenses for row in licenses.scan(table(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == brute_licenses(text), text
+
+
 def test_licenses_of_odd_rows(odd_table):
     assert licenses.scan(odd_table).count() == odd_table.count()
