@@ -2,7 +2,8 @@
 
 Texts are searched as they are, and then once more after small transducers
 have undone disguises: look-alike and full-width characters, invisible ones,
-"at" and "dot" written as words, and digits spelled out. Each transducer
+HTML character references, "at" and "dot" written as words, and digits spelled
+out. Each transducer
 remembers what it replaced, so that a span found in the rewritten text leads
 back to the characters of the source that it stands for.
 """
@@ -13,6 +14,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,13 +108,21 @@ WIDE = r"\u00a0\u2000-\u200a\u202f\u3000\uff01-\uff5e\u0660-\u0669\u06f0-\u06f9\
 ODD = re.compile(f"[{INVISIBLE}]+|(?P<dash>[{DASHES}])|(?P<like>[{''.join(LOOKALIKES)}])|[{WIDE}]")
 AT, DOT = r"(?:at|arroba|arobase|ät)", r"(?:dot|punkt|punto|point)"
 NAME = r"[A-Za-z0-9-]{1,63}"
+#: The end of a domain. A capital only at its start begins a sentence instead.
+LAST = r"(?-i:[a-z]{2,24}|[A-Z]{2,24})"
+#: Words before "at" that lead to a place or a time and are nobody's address.
+NO_ADDRESSEE = frozenset(
+    "look looks looked looking see seen saw me us him her them you is are was were be been meet met arrive arrived "
+    "stay stayed stop stopped stand stood sit sat found located held hosted available here there early late only".split())
+#: A character as HTML writes it.
+REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period);", re.IGNORECASE)
 #: A tab or line break, and the space between two words, which may hold one.
 BREAK = r"[ ]{0,3}(?:\r?\n|\t)[ ]{0,3}"
 GAP = rf"(?:[ ]{{1,3}}|{BREAK})"
 BRACKETED = re.compile(
     rf"\s{{0,3}}[\[({{<]\s{{0,3}}(?:(?P<at>{AT}|@)|{DOT}|\.)\s{{0,3}}[\])}}>]\s{{0,3}}", re.IGNORECASE)
 SPOKEN = re.compile(
-    rf"(?<=[A-Za-z0-9]){GAP}(?:(?P<at>{AT}){GAP}(?={NAME}(?:{GAP}{DOT}{GAP}{NAME})+)"
+    rf"(?<=[A-Za-z0-9]){GAP}(?:(?P<at>{AT}){GAP}(?={NAME}(?:{GAP}{DOT}{GAP}{NAME})*{GAP}{DOT}{GAP}{LAST}(?![A-Za-z0-9-]))"
     rf"|(?P<maybe>at){GAP}(?={NAME}(?:\.{NAME})+)|{DOT}{GAP}(?=[A-Za-z0-9]))", re.IGNORECASE)
 #: The digits 0 to 9 as words, in English, German, French and Spanish.
 DIGITS = {
@@ -148,10 +158,12 @@ def _at_or_dot(m: re.Match) -> str:
 
 
 def _spoken(m: re.Match) -> str | None:
-    if not m["maybe"]:
-        return _at_or_dot(m)
+    if not m["maybe"] and not m["at"]:
+        return "."
     # "ask ann.lee7 at example.com" hides an address, "look at example.com" doesn't
     name = m.string[max(0, m.start() - 64) : m.start()].split()[-1:]
+    if m["at"]:
+        return None if name and name[0].lower() in NO_ADDRESSEE else "@"
     return "@" if name and re.search(r"[A-Za-z0-9][._+-]?[0-9]|[a-z0-9][._+-][a-z0-9]", name[0]) else None
 
 
@@ -168,7 +180,11 @@ def _plus_or_digits(m: re.Match) -> str:
     return "+" if m["plus"] else _digits(m)
 
 
-STEPS = ((ODD, _plain_character), (BRACKETED, _at_or_dot), (SPOKEN, _spoken))
+def _referenced(m: re.Match) -> str:
+    return unescape(m[0].lower())
+
+
+STEPS = ((REFERENCE, _referenced), (ODD, _plain_character), (BRACKETED, _at_or_dot), (SPOKEN, _spoken))
 JOINING = ((WRAPPED, _unwrapped), (SINGLE, _digits))
 
 

@@ -170,7 +170,9 @@ def test_plain_spans_match_the_patterns(letters):
     ("card", "4111 111 one 1111 1111"), ("card", "4111 one one\none one 1111 1111"), ("card", "4111\none one one one\t1111 1111"),
     ("phone", "+49 151 two\n345678"), ("phone", "plus\nfour nine one five one\r\ntwo three four\n  five six seven"),
     ("ip", "one nine two dot one six\neight dot\nzero dot one"), ("email", "ann at\nmail dot example\n  dot\torg"),
-    ("email", "ann.lee7\nat example.com"), ("email", "INFO@EXAMPLE.\N{CYRILLIC CAPITAL LETTER ES}OM")])
+    ("email", "ann.lee7\nat example.com"), ("email", "INFO@EXAMPLE.\N{CYRILLIC CAPITAL LETTER ES}OM"),
+    ("email", "ann&#64;example.com"), ("email", "ann&#X40;example&period;com"), ("email", "&#97;&#110;n&commat;example.com"),
+    ("email", "info at example dot com"), ("email", "ANN AT EXAMPLE DOT COM")])
 def test_disguises_lead_back_to_the_source(kind, hidden):
     text = f"\N{FULLWIDTH LATIN SMALL LETTER A}\N{SOFT HYPHEN} see: {hidden}, ok"
     found = [(s["kind"], text[s["start"] : s["end"]]) for s in personal_data.spans_of(text) if not s["plain"]]
@@ -205,6 +207,8 @@ def test_an_address_with_a_lookalike_is_found_whole(letter):
 
 def test_ordinary_text_has_no_spans():
     assert personal_data.spans_of("Look at example.com: one, two dots at noon. Ein Punkt, un point, 1.2.3 and +1.") == []
+    assert personal_data.spans_of("Meet me at noon dot Then we left. Lunch at noon dot Then we left.") == []
+    assert personal_data.spans_of("They looked at example dot com &amp; &#8211; nothing else.") == []
     assert personal_data.spans_of(None) == []
 
 
