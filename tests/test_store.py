@@ -84,6 +84,15 @@ def test_merge_rewrites_only_touched_buckets(spark, sf0001):
     assert changed == touched and len(touched) == 1
 
 
+def test_merge_finds_a_fact_that_the_catalog_lacks(spark, sf0001):
+    """As in a process other than the one that stored it."""
+    fact = Shop(spark, sf0001).fact
+    mart.store_mergeable_fact(fact, name="fact_unlisted_test", buckets=3)
+    spark.sql("DROP TABLE mart.fact_unlisted_test")
+    merged = mart.merge_into_fact(spark, fact.limit(0), name="fact_unlisted_test")
+    assert merged.count() == fact.count()
+
+
 def test_merge_of_one_month_leaves_the_others(spark, sf0001):
     fact = Shop(spark, sf0001).fact
     mart.store_mergeable_fact(fact, name="fact_month_test", buckets=2)
