@@ -288,7 +288,8 @@ def buyer_rfm_segments(
     zero tolerance until no centre moves, so every person's point is nearest
     to the mean of its own segment.
     """
-    feats = buyer_rfm_features(distinct_orders, customers, payment_rollup)
+    # Read for the statistics, the fit and the assignment.
+    feats = materialized(buyer_rfm_features(distinct_orders, customers, payment_rollup), "rfm-features")
     names = ["recency_days", "frequency", "monetary"]
     stats = feats.agg(*[
         x for n in names for x in (F.avg(n).alias(f"_m_{n}"), F.stddev_pop(n).alias(f"_s_{n}"))

@@ -137,3 +137,8 @@ def test_buyers_of_any_range_from_daily_sketches(spark, sf001):
         shop.customers, "customer_id").select("customer_unique_id").distinct().count()
     assert found["1999-01-01"] == 0 and abs(found["2020-03-05"] - exact) <= 0.03 * exact
     assert all(r.buyers_estimate > 0 for r in jobs.approx_buyers_by_quarter(spark, sf001).collect())
+
+
+def test_rfm_segments_come_from_stored_features(spark, sf0001):
+    files = jobs.buyer_rfm_segments(spark, sf0001).inputFiles()
+    assert files and all("rfm-features" in f for f in files)
