@@ -29,9 +29,21 @@ def delivery_days(orders: DataFrame) -> DataFrame:
     return orders.withColumn("days", F.when(days >= 0, days))
 
 
+def orders_of_people(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders of known customers, with the person behind the account and the state."""
+    c = unique_customers(customers).select("customer_id", "customer_unique_id", "customer_state")
+    return orders.select("order_id", "customer_id", "order_purchase_ts", "order_delivered_customer_ts").join(
+        c, "customer_id").drop("customer_id")
+
+
 def state_totals(
     distinct_orders: DataFrame, customers: DataFrame, payment_rollup: DataFrame
 ) -> DataFrame:
+    """`state_totals_of` the orders of known customers."""
+    return state_totals_of(orders_of_people(distinct_orders, customers), payment_rollup)
+
+
+def state_totals_of(placed: DataFrame, payment_rollup: DataFrame) -> DataFrame:
     """Per raw customer state: revenue, orders, distinct people, average order
     value and mean delivery days, rounded to 2 decimals (halves away from
     zero), by revenue descending (NULL last) then state.
@@ -42,15 +54,13 @@ def state_totals(
     that rounding sees true halves whatever the order of partial sums.
     """
     delivered, bought = F.col("order_delivered_customer_ts"), F.col("order_purchase_ts")
-    o = distinct_orders.select(
-        "order_id", "customer_id",
+    o = placed.select(
+        "order_id", "customer_unique_id", "customer_state",
         F.when(delivered >= bought, elapsed_micros(delivered, bought)).alias("_us"),
     )
-    c = unique_customers(customers).select("customer_id", "customer_unique_id", "customer_state")
     pay = payment_rollup.select("order_id", "payment_total")
     per_state = (
-        o.join(c, "customer_id")
-        .join(pay, "order_id", "left")
+        o.join(pay, "order_id", "left")
         .groupBy("customer_state")
         .agg(
             F.sum(exact_money(F.col("payment_total"))).alias("_revenue"),
@@ -99,11 +109,12 @@ def person_cohort_counts(
 ) -> DataFrame:
     """(cohort month, offset, distinct people) at order grain, keyed by
     customer_unique_id: the person behind possibly several accounts."""
-    c = unique_customers(customers).select("customer_id", "customer_unique_id")
+    return _cohort_counts(orders_of_people(orders, customers), max_month)
+
+
+def _cohort_counts(placed: DataFrame, max_month: int) -> DataFrame:
     active = (
-        orders.where(F.col("order_purchase_ts").isNotNull())
-        .select("customer_id", "order_purchase_ts")
-        .join(c, "customer_id")
+        placed.where(F.col("order_purchase_ts").isNotNull())
         .select(
             F.col("customer_unique_id").alias("_who"),
             month_start(F.col("order_purchase_ts")).alias("month"),
@@ -118,6 +129,11 @@ def person_cohort_counts(
 
 
 def cohort_matrix(orders: DataFrame, customers: DataFrame, max_month: int = 12) -> DataFrame:
+    """`cohort_matrix_of` the orders of known customers."""
+    return cohort_matrix_of(orders_of_people(orders, customers), max_month)
+
+
+def cohort_matrix_of(placed: DataFrame, max_month: int = 12) -> DataFrame:
     """Dense cohort x months-since-first-purchase grid of distinct people as
     one record: cohort_months (ascending 'YYYY-MM-DD'), months_since 0..max,
     and matrix[i][j], 0 where nobody was active.
@@ -125,7 +141,7 @@ def cohort_matrix(orders: DataFrame, customers: DataFrame, max_month: int = 12)
     Only the final grid (cohorts x offsets, bounded by the calendar) is
     gathered into one row; the counting itself is distributed.
     """
-    counts = person_cohort_counts(orders, customers, max_month)
+    counts = _cohort_counts(placed, max_month)
     offsets = list(range(max_month + 1))
     rows = counts.groupBy("cohort").agg(
         F.array(*[

@@ -293,6 +293,17 @@ def export_folder(spark: SparkSession, folder: str | None) -> str:
     return folder.rstrip("/") if folder else f"{store.storage_root(spark)}/exports/{spark.sparkContext.applicationId}"
 
 
+def dashboard_inputs(shop: Shop) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the dashboard documents share: distinct orders and those of known
+    customers, both stored, and the fact's rows with product and price only, which
+    need no payments or reviews."""
+    orders = store.materialized(shop.distinct_orders.select(
+        "order_id", "customer_id", "order_purchase_ts", "order_delivered_customer_ts"), "dashboard-orders")
+    placed = store.materialized(dashboard.orders_of_people(orders, shop.customers), "dashboard-buyers")
+    sold = shop.items.join(shop.orders.select("order_id"), "order_id").select("product_id", F.col("price").alias("item_price"))
+    return orders, placed, sold
+
+
 def dashboard_export(spark: SparkSession, raw_root: str, folder: str | None = None) -> DataFrame:
     """Write the four dashboard documents as JSON files with fixed names into
     `folder` and return (document, records): the number of top-level elements
@@ -305,17 +316,18 @@ def dashboard_export(spark: SparkSession, raw_root: str, folder: str | None = No
     """
     shop = Shop(spark, raw_root)
     base = export_folder(spark, folder)
+    orders, placed, sold = dashboard_inputs(shop)
     writes = [
         lambda: store.write_json_document(
-            dashboard.state_totals(shop.distinct_orders, shop.customers, shop.payment_rollup),
+            dashboard.state_totals_of(placed, shop.payment_rollup),
             f"{base}/state_totals.json"),
         lambda: store.write_json_document(
-            dashboard.delivery_histogram(spark, shop.distinct_orders),
+            dashboard.delivery_histogram(spark, orders),
             f"{base}/delivery_hist.json", order_by=[F.col("bin_start")]),
         lambda: store.write_json_record(
-            dashboard.cohort_matrix(shop.orders, shop.customers), f"{base}/cohort_matrix.json"),
+            dashboard.cohort_matrix_of(placed), f"{base}/cohort_matrix.json"),
         lambda: store.write_json_value(
-            dashboard.top_category_names(shop.fact, shop.dim_product), "categories",
+            dashboard.top_category_names(sold, shop.dim_product), "categories",
             f"{base}/top_categories.json"),
     ]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -575,9 +587,12 @@ def merge_into_fact(
     batch = store.materialized(with_merge_partition(updates.select(*columns), buckets), "merge-batch")
     new_keys = batch.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
     same_key = reduce(Column.__and__, [current[k].eqNullSafe(new_keys[f"_u_{k}"]) for k in keys])
-    replaced = _within_range(current, batch, keys).join(new_keys, same_key, "left_semi").select(*partition)
-    # At most months x buckets rows reach the driver.
-    touched = {tuple(r) for r in batch.select(*partition).union(replaced).distinct().collect()}
+    near = _within_range(current, batch, keys)
+    landing = batch.select(*partition)
+    if not near.isEmpty():
+        landing = landing.union(near.join(new_keys, same_key, "left_semi").select(*partition))
+    # At most months x buckets rows, for each value set apart, reach the driver.
+    touched = {tuple(r) for r in landing.distinct().collect()}
     if not touched:
         return current
     months = sorted({m for m, _ in touched})

@@ -132,3 +132,10 @@ def test_seller_ranking_is_salted(spark, sf0001):
     keys = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
     assert any("seller_state" in k and "_salt" in k for k in keys)
     assert any(k.startswith("seller_state") and "_salt" not in k for k in keys)
+
+
+def test_dashboard_documents_share_their_inputs(spark, sf0001):
+    orders, placed, sold = mart.dashboard_inputs(Shop(spark, sf0001))
+    assert all("dashboard-orders" in f for f in orders.inputFiles())
+    assert all("dashboard-buyers" in f for f in placed.inputFiles())
+    assert not any("order_payments" in f or "order_reviews" in f for f in sold.inputFiles())
