@@ -292,9 +292,9 @@ def daily_item_revenue(spark: SparkSession, source_dir: str, output: str, checkp
     per purchase date, as order lines arrive, joined to the static orders.
     Money is summed as decimals, so the order of arrival doesn't matter."""
     lines = staging.typed(raw_stream(spark, source_dir, "order_lines", max_files_per_trigger), "order_lines")
-    o = distinct_orders.where(F.col("order_purchase_ts").isNotNull()).select(
-        "order_id", F.col("order_purchase_ts").cast("date").alias("purchase_date")
-    )
+    # Every batch reads them.
+    o = store.materialized(distinct_orders.where(F.col("order_purchase_ts").isNotNull()).select(
+        "order_id", F.col("order_purchase_ts").cast("date").alias("purchase_date")), "order-dates")
     money = lambda name: F.col(name).cast("decimal(24,6)")
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
     daily = (
