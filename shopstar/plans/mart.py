@@ -433,18 +433,6 @@ CLUSTER_KEYS = ("purchase_date_key", "seller_id", "product_id")
 CLUSTER_BITS = 6
 
 
-def curve_position(df: DataFrame, keys: tuple[str, ...], bits: int = CLUSTER_BITS) -> Column:
-    """Place of each row of `df` on a curve through the ranges of all `keys`
-    (Z-order): rows close on it are close in every key. NULL keys come first.
-
-    Dates and the first six bytes of texts are compared as numbers. A value that
-    holds many rows takes up as many ranges, which sets it apart from the others.
-    Only the cuts between ranges, fewer than 2 ** `bits` per key, are gathered.
-    """
-    kinds = dict(df.dtypes)
-    numbers = {
-        k: F.unix_date(k) if kinds[k] == "date" else F.conv(F.hex(F.rpad(F.substring(k, 1, 6), 6, "\0")), 16, 10).cast("long")
-        for k in keys}
 def _cuts_up_to(number: Column, cuts: list[int], bits: int) -> Column:
     """How many of the sorted `cuts`, none or 2 ** `bits` - 1, are at most `number`;
     0 for NULL. Halves the range `bits` times."""
@@ -460,6 +448,18 @@ def _cuts_up_to(number: Column, cuts: list[int], bits: int) -> Column:
     return F.transform(F.array(number), search)[0]
 
 
+def curve_position(df: DataFrame, keys: tuple[str, ...], bits: int = CLUSTER_BITS) -> Column:
+    """Place of each row of `df` on a curve through the ranges of all `keys`
+    (Z-order): rows close on it are close in every key. NULL keys come first.
+
+    Dates and the first six bytes of texts are compared as numbers. A value that
+    holds many rows takes up as many ranges, which sets it apart from the others.
+    Only the cuts between ranges, fewer than 2 ** `bits` per key, are gathered.
+    """
+    kinds = dict(df.dtypes)
+    numbers = {
+        k: F.unix_date(k) if kinds[k] == "date" else F.conv(F.hex(F.rpad(F.substring(k, 1, 6), 6, "\0")), 16, 10).cast("long")
+        for k in keys}
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = df.agg(*[F.percentile_approx(number, shares, 10_000).alias(k) for k, number in numbers.items()]).first()
     place = F.lit(0).cast("long")
@@ -511,8 +511,9 @@ def benchmark_rollup_with_layout(spark: SparkSession, raw_root: str, year: int =
 # ------------------------------------------------------ incremental merge
 
 MERGE_MONTH, MERGE_BUCKET = "purchase_month", "order_bucket"
-#: The number of buckets, as it is kept with the stored fact.
-MERGE_BUCKETS = "merge_buckets"
+#: The number of buckets, and a merge key that is a partition of its own, as they
+#: are kept with the stored fact.
+MERGE_BUCKETS, MERGE_APART = "merge_buckets", "merge_apart"
 
 
 def with_merge_partition(fact: DataFrame, buckets: int) -> DataFrame:
@@ -535,17 +536,20 @@ def _by_merge_partition(df: DataFrame) -> DataFrame:
 
 
 def store_mergeable_fact(fact: DataFrame, layer: str = MART, name: str = "fact_order_item",
-                         buckets: int = 4, facts: dict[str, str] | None = None) -> DataFrame:
+                         buckets: int = 4, facts: dict[str, str] | None = None, apart: str | None = None) -> DataFrame:
     """Store the fact partitioned by purchase month and a hash bucket of order
     id, so later merges rewrite only the partitions their rows fall into.
     Choose `buckets` so that a month's bucket is a few GB. `facts` are kept with
-    the table."""
+    the table. Rows with different values in `apart`, a column that every merge has
+    among its keys, are in partitions of their own: no merge rewrites rows of
+    values that it doesn't bring."""
     spark = fact.sparkSession
     path = store.new_version_path(spark, layer, name)
     laid = _by_merge_partition(with_merge_partition(fact, buckets))
-    laid.write.partitionBy(MERGE_MONTH, MERGE_BUCKET).parquet(path)
-    return store.publish_partitioned(
-        spark, layer, name, path, [MERGE_MONTH, MERGE_BUCKET], laid.schema, {MERGE_BUCKETS: str(buckets)} | (facts or {}))
+    partition = [*([apart] if apart else []), MERGE_MONTH, MERGE_BUCKET]
+    laid.write.partitionBy(*partition).parquet(path)
+    known = {MERGE_BUCKETS: str(buckets)} | ({MERGE_APART: apart} if apart else {})
+    return store.publish_partitioned(spark, layer, name, path, partition, laid.schema, known | (facts or {}))
 
 
 def _within_range(stored: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -580,10 +584,11 @@ def merge_into_fact(
     (stored rows without the batch's keys) + (batch rows).
     """
     qualified = f"{layer}.{name}"
-    partition = [MERGE_MONTH, MERGE_BUCKET]
     current = store.stored_table(spark, layer, name)
-    buckets = int(store.facts_about(spark, layer, name)[MERGE_BUCKETS])
-    columns = [c for c in current.columns if c not in partition]
+    facts = store.facts_about(spark, layer, name)
+    buckets, apart = int(facts[MERGE_BUCKETS]), facts.get(MERGE_APART)
+    partition = [*([apart] if apart else []), MERGE_MONTH, MERGE_BUCKET]
+    columns = [c for c in current.columns if c not in (MERGE_MONTH, MERGE_BUCKET)]
     batch = store.materialized(with_merge_partition(updates.select(*columns), buckets), "merge-batch")
     new_keys = batch.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
     same_key = reduce(Column.__and__, [current[k].eqNullSafe(new_keys[f"_u_{k}"]) for k in keys])
@@ -595,23 +600,29 @@ def merge_into_fact(
     touched = {tuple(r) for r in landing.distinct().collect()}
     if not touched:
         return current
-    months = sorted({m for m, _ in touched})
+    folders: dict[tuple, list[int]] = {}
+    for *outer, bucket in touched:
+        folders.setdefault(tuple(outer), []).append(bucket)
     affected = reduce(Column.__or__, [
-        (F.col(MERGE_MONTH) == m) & F.col(MERGE_BUCKET).isin([b for month, b in touched if month == m]) for m in months])
-    kept = current.where(affected).join(new_keys, same_key, "left_anti")
-    merged = store.materialized(kept.unionByName(batch), "merged-partitions")
+        reduce(Column.__and__, [F.col(c) == v for c, v in zip(partition, outer)]) & F.col(MERGE_BUCKET).isin(own)
+        for outer, own in sorted(folders.items())])
+    stored = current.where(affected)
+    # The merged rows can't take the place of files that they are still read from.
+    merged = batch if stored.isEmpty() else store.materialized(
+        stored.join(new_keys, same_key, "left_anti").unionByName(batch), "merged-partitions")
     mode = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(mode)
-    spark.conf.set(mode, "dynamic")  # partitions that get no rows stay as they are
+    writing = merged.sparkSession.conf  # a stream's batch has a session of its own
+    before = writing.get(mode)
+    writing.set(mode, "dynamic")  # partitions that get no rows stay as they are
     try:
         _by_merge_partition(merged).select(*current.columns).write.insertInto(qualified, overwrite=True)
     finally:
-        spark.conf.set(mode, before)
-    for month, bucket in touched - {tuple(r) for r in merged.select(*partition).distinct().collect()}:
+        writing.set(mode, before)
+    for emptied in touched - {tuple(r) for r in merged.select(*partition).distinct().collect()}:
         # All of its rows moved to other months.
-        nothing = ", ".join(f"CAST(NULL AS {current.schema[c].dataType.simpleString()})" for c in columns)
-        spark.sql(f"INSERT OVERWRITE {qualified} PARTITION ({MERGE_MONTH} = '{month}', {MERGE_BUCKET} = {bucket}) "
-                  f"SELECT {nothing} WHERE false")
+        nothing = ", ".join(f"CAST(NULL AS {current.schema[c].dataType.simpleString()})" for c in columns if c != apart)
+        folder = ", ".join(f"{c} = {v!r}" for c, v in zip(partition, emptied))
+        spark.sql(f"INSERT OVERWRITE {qualified} PARTITION ({folder}) SELECT {nothing} WHERE false")
     spark.catalog.refreshTable(qualified)
     return spark.table(qualified)
 

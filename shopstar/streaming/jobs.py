@@ -121,11 +121,11 @@ def build_fact_stream(spark: SparkSession, source_dir: str, checkpoint: str,
 
     A line that arrives again adds a row, as it does in the batch fact. Rows are
     therefore merged by key and batch: a batch that runs again after a failure
-    replaces what it had written. The table belongs to its checkpoint folder; with
+    replaces what it had written, and no batch rewrites the rows of another. The table belongs to its checkpoint folder; with
     an unused one, the stream and the table start over.
 
-    Orders are laid out in `order_buckets` folders by a hash of their id before
-    the stream starts, and a batch reads only the folders of its own orders.
+    Orders, with their payment totals and review scores, are laid out in
+    `order_buckets` folders by a hash of their id before the stream starts, and a batch reads only the folders of its own orders.
     Choose as many as there are GB of orders.
     """
     if store.facts_about(spark, "mart", name).get("checkpoint") != checkpoint:
@@ -133,19 +133,18 @@ def build_fact_stream(spark: SparkSession, source_dir: str, checkpoint: str,
             raise ValueError(f"mart.{name} isn't the table that {checkpoint} has filled; choose an unused folder")
         no_lines = staging.typed(spark.createDataFrame([], raw_schema("order_lines")), "order_lines")
         nothing = mart.fact_from_batch(orders, no_lines, payments, reviews).limit(0)
-        mart.store_mergeable_fact(nothing.withColumn(ARRIVED_IN, F.lit(0).cast("long")), name=name, facts={"checkpoint": checkpoint})
+        mart.store_mergeable_fact(
+            nothing.withColumn(ARRIVED_IN, F.lit(0).cast("long")), name=name, facts={"checkpoint": checkpoint}, apart=ARRIVED_IN)
 
     bucket = mart.order_bucket(order_buckets)
-    by_order = [
-        store.materialized(df.withColumn(mart.MERGE_BUCKET, bucket), what, mart.MERGE_BUCKET)
-        for what, df in (("stream-orders", orders), ("payment-rollup", model.order_payment_rollup(payments)),
-                         ("review-rollup", model.order_review_rollup(reviews)))]
+    rated = model.rated_orders(orders, model.order_payment_rollup(payments), model.order_review_rollup(reviews))
+    by_order = store.materialized(rated.withColumn(mart.MERGE_BUCKET, bucket), "stream-orders", mart.MERGE_BUCKET)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = store.materialized(staging.typed(batch, "order_lines"), "arrived-lines")
+        lines = staging.typed(batch, "order_lines")
         own = [row[0] for row in lines.select(bucket).distinct().collect()]
-        known = [df.where(F.col(mart.MERGE_BUCKET).isin(own)).drop(mart.MERGE_BUCKET) for df in by_order]
-        rows = model.fact_order_item(lines, *known).withColumn(ARRIVED_IN, F.lit(batch_id).cast("long"))
+        known = by_order.where(F.col(mart.MERGE_BUCKET).isin(own))
+        rows = model.fact_of_rated_orders(lines, known).withColumn(ARRIVED_IN, F.lit(batch_id).cast("long"))
         mart.merge_into_fact(spark, rows, name=name, keys=("order_id", "order_item_id", ARRIVED_IN))
 
     q = (

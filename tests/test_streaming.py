@@ -119,3 +119,19 @@ def test_replayed_batch_counts_once(spark, tmp_path):
         spark.createDataFrame([("2020-01-01", revenue, epoch, attempt)], "day string, revenue double, epoch long, attempt long") \
             .write.mode("append").partitionBy("epoch", "attempt").parquet(out)
     assert [tuple(r) for r in jobs.read_latest_epoch(spark, out).collect()] == [("2020-01-01", 0.3)]
+
+
+def test_a_batch_leaves_the_files_of_earlier_batches_alone(spark, sf0001, tmp_path):
+    shop = Shop(spark, sf0001)
+    source = f"{tmp_path}/source"
+
+    def first_batch_files():
+        jobs.build_fact_stream(
+            spark, source, f"{tmp_path}/checkpoint", shop.orders, shop.payments, shop.reviews, name="fact_files_test")
+        return set(spark.table("mart.fact_files_test").where(F.col(jobs.ARRIVED_IN) == 0).inputFiles())
+
+    for lines in ("substring(order_id, 1, 1) < '8'", "substring(order_id, 1, 1) >= '8'"):
+        shop.raw("order_lines").where(lines).write.mode("append").parquet(source)
+        if lines.endswith("< '8'"):
+            before = first_batch_files()
+    assert before and first_batch_files() == before
